@@ -77,6 +77,11 @@ def job_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/vitrine/{name}"
 
 
+def warehouse_dir(spark: SparkSession) -> str:
+    """The session's table warehouse, where jobs land tables by default."""
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python file APIs can use the path."""
     if path.startswith("file:"):
