@@ -25,8 +25,8 @@ from vitrine.operators.versions import latest_per_key
 BUCKET = "_bucket"
 
 
-def bucket_of(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def bucket_of(keys: list[str], buckets: int):
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -37,18 +37,22 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def merge_into(spark: SparkSession, table: str, batch: DataFrame, key: str, order: list[str],
+def merge_into(spark: SparkSession, table: str, batch: DataFrame, key: str | list[str], order: list[str],
                columns: list[str], staging: str, buckets: int = 64) -> None:
     """Upsert ``batch`` into the keyed table at ``table``.
 
     Per key the row with the greatest ``order`` values (nulls lowest) wins
-    among the stored row and the batch rows.  ``columns`` are the stored
-    columns (key included).  ``staging`` is a folder for this batch, on the
-    same shared file system.
+    among the stored row and the batch rows.  ``key`` is one column or a
+    list; ``columns`` are the stored columns (keys included).  ``staging`` is
+    a folder for this batch, on the same shared file system.
     """
-    rest = [c for c in columns if c != key and c not in order]
-    winners = latest_per_key(batch.where(F.col(key).isNotNull()), [key], order[0], order[1:] + rest)
-    winners = winners.select(*columns).withColumn(BUCKET, bucket_of(key, buckets))
+    keys = [key] if isinstance(key, str) else list(key)
+    rest = [c for c in columns if c not in keys and c not in order]
+    not_null = F.lit(True)
+    for k in keys:
+        not_null = not_null & F.col(k).isNotNull()
+    winners = latest_per_key(batch.where(not_null), keys, order[0], order[1:] + rest)
+    winners = winners.select(*columns).withColumn(BUCKET, bucket_of(keys, buckets))
 
     if table_exists(spark, table):
         touched = [r[0] for r in winners.select(BUCKET).distinct().collect()]
@@ -56,7 +60,7 @@ def merge_into(spark: SparkSession, table: str, batch: DataFrame, key: str, orde
             return
         stored = spark.read.parquet(table).where(F.col(BUCKET).isin(touched)).select(*columns, BUCKET)
         combined = stored.unionByName(winners)
-        merged = latest_per_key(combined, [key, BUCKET], order[0], order[1:] + rest)
+        merged = latest_per_key(combined, [*keys, BUCKET], order[0], order[1:] + rest)
         merged.select(*columns, BUCKET).write.mode("overwrite").parquet(staging)
         (spark.read.parquet(staging).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(table))

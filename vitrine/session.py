@@ -51,14 +51,15 @@ def get_session(master: str | None = None, app_name: str = "vitrine",
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared working folder (``spark.checkpoint.dir``)."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared working folder.
+
+    This is ``spark.checkpoint.dir`` when the cluster names one; otherwise a
+    folder inside the table warehouse, which a cluster also keeps on shared
+    storage.
+    """
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that land tables or keep "
-            "stream progress need a shared folder")
+        root = f"{warehouse_dir(spark)}/_vitrine_work"
     return root.rstrip("/")
 
 
