@@ -138,3 +138,32 @@ def subtree_sales(purchases: DataFrame, item_versions: DataFrame, categories: Da
 def category_subtree_sales(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return subtree_sales(t.purchases, t.item_versions, t.categories)
+
+
+CATEGORY_SUBTREE_SALES_SQL = """
+WITH RECURSIVE current_items AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY updated_at DESC,
+      item_name DESC NULLS LAST, brand DESC NULLS LAST, description DESC NULLS LAST,
+      quantity DESC NULLS LAST, price DESC NULLS LAST, status DESC NULLS LAST,
+      withdrawn_at DESC NULLS LAST, category_id DESC NULLS LAST) AS rn
+    FROM item_versions WHERE item_id IS NOT NULL AND updated_at IS NOT NULL)
+  WHERE rn = 1),
+orders AS (SELECT DISTINCT order_id, item_id, seller_id, ordered_at FROM purchases WHERE item_id IS NOT NULL),
+po AS (SELECT o.order_id, c.category_id, c.price FROM orders o JOIN current_items c ON o.item_id = c.item_id
+       WHERE c.category_id IN (SELECT category_id FROM categories)),
+up(category_id, ancestor_id, visited) AS (
+  SELECT category_id, category_id, [category_id] FROM categories
+  UNION ALL
+  SELECT u.category_id, k.parent_id, list_append(u.visited, k.parent_id)
+  FROM up u JOIN categories k ON k.category_id = u.ancestor_id
+  JOIN categories p ON p.category_id = k.parent_id
+  WHERE NOT list_contains(u.visited, k.parent_id)),
+sub AS (SELECT u.ancestor_id AS category_id, count(DISTINCT po.order_id) AS subtree_orders,
+               CAST(sum(po.price) AS DECIMAL(28,2)) AS subtree_revenue
+        FROM up u JOIN po ON po.category_id = u.category_id GROUP BY 1),
+dir AS (SELECT category_id, count(DISTINCT order_id) AS direct_orders FROM po GROUP BY 1)
+SELECT c.category_id, coalesce(d.direct_orders, 0) AS direct_orders, coalesce(s.subtree_orders, 0) AS subtree_orders,
+       s.subtree_revenue
+FROM categories c LEFT JOIN dir d ON d.category_id = c.category_id LEFT JOIN sub s ON s.category_id = c.category_id
+"""

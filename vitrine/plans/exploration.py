@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from vitrine.functions.cleaning import percent, zero_as_null
 from vitrine.operators.stats import exact_quantiles, least_squares, pearson
+from vitrine.sources.schemas import LISTING_EXPORT
 from vitrine.sources.tables import Tables
 
 
@@ -282,3 +283,26 @@ def export_head(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
 
 
 EXPORT_HEAD_SQL = f"SELECT {', '.join(HEAD_COLUMNS)} FROM listing_exports ORDER BY row_index LIMIT 5"
+
+
+def _export_fields():
+    return LISTING_EXPORT.fields
+
+
+NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{f.name}' AS column_name, count(*) FILTER (WHERE {f.name} IS NULL"
+    f"{' OR isnan(' + f.name + ')' if _is_float(f.dataType) else ''}) AS null_count FROM listing_exports"
+    for f in _export_fields())
+
+COLUMN_INFO_SQL = " UNION ALL ".join(
+    f"SELECT CAST({i + 1} AS INTEGER) AS position, '{f.name}' AS column_name, "
+    f"'{f.dataType.simpleString()}' AS data_type, count({f.name}) AS non_null_count FROM listing_exports"
+    for i, f in enumerate(_export_fields()))
+
+LISTING_PROFILE_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{f.name}' AS column_name, '{f.dataType.simpleString()}' AS data_type, count(*) AS row_count, "
+    f"count({f.name}) AS non_null_count, count(*) - count({f.name}) AS null_count, "
+    f"count(DISTINCT {f.name}) AS distinct_count, "
+    f"{'avg(CAST(' + f.name + ' AS DOUBLE))' if _numeric(f.dataType) else 'CAST(NULL AS DOUBLE)'} AS mean "
+    f"FROM listing_exports"
+    for f in _export_fields())

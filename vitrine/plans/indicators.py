@@ -215,3 +215,19 @@ def year_coverage(typed: DataFrame) -> DataFrame:
 
 def indicator_year_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return year_coverage(parse_values(Tables(spark, folder).indicator_values))
+
+
+INDICATOR_YEAR_COVERAGE_SQL = f"""
+WITH t AS ({PARSE_INDICATOR_VALUES_SQL}),
+y AS (SELECT country_code, indicator_code, year, count(*) AS n, sum(value) AS v FROM t GROUP BY ALL),
+s AS (SELECT country_code, indicator_code, min(year) FILTER (WHERE v IS NOT NULL) AS first_year,
+             max(year) FILTER (WHERE v IS NOT NULL) AS last_year,
+             count(*) FILTER (WHERE v IS NOT NULL) AS years_present, sum(n - 1) AS duplicate_rows,
+             list(year) FILTER (WHERE v IS NOT NULL) AS present
+      FROM y GROUP BY ALL)
+SELECT country_code, indicator_code, CAST(first_year AS INTEGER) AS first_year, CAST(last_year AS INTEGER) AS last_year,
+       years_present, CAST(duplicate_rows AS BIGINT) AS duplicate_rows,
+       CAST(list_filter(range(first_year, last_year + 1), lambda x: NOT list_contains(present, x)) AS INTEGER[])
+         AS missing_years
+FROM s WHERE years_present > 0
+"""

@@ -366,3 +366,13 @@ def approx_top_items(spark: SparkSession, folder: str, phi: float = 0.01) -> Dat
     total = p.select(F.count_distinct("order_id")).scalar()
     counts = p.groupBy("item_id").agg(F.count_distinct("order_id").alias("order_count"))
     return counts.where(F.col("order_count") >= F.lit(phi) * total).select("item_id", "order_count")
+
+
+# Top-level column counts of the tables as landed.
+_SHAPE_COLUMNS = {"shoppers": 15, "categories": 4, "item_versions": 10, "purchases": 8, "search_specs": 4,
+                  "search_responses": 4, "detail_responses": 4, "listings": 9, "listing_exports": 20,
+                  "indicator_values": 6}
+
+TABLE_SHAPE_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count, CAST({n} AS INTEGER) AS column_count FROM {t}"
+    for t, n in _SHAPE_COLUMNS.items())

@@ -39,11 +39,23 @@ DETAIL_RESPONSES = T.StructType([
 ])
 
 
-def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
-    """A Parquet file stream with a fixed schema."""
+def file_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType,
+                files_per_batch: int | None = None) -> DataFrame:
+    """A Parquet file stream of one table of ``folder``, with a fixed schema.
+
+    A table is either a folder of part files (new files are new batches) or
+    a single file; the file stream source only watches folders, so a
+    single-file table is watched through its parent folder with a file-name
+    filter.
+    """
+    path = table_path(folder, name)
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    single_file = len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/"))
+    if single_file:
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
     return reader.parquet(path)
 
 
@@ -100,7 +112,7 @@ def seller_monthly_counts_stream(spark: SparkSession, purchases: DataFrame, targ
 def seller_sales_stream(spark: SparkSession, folder: str, target: str | None = None,
                         checkpoint: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     target, checkpoint = _locations(spark, "seller_sales", folder, target, checkpoint)
-    stream = file_stream(spark, table_path(folder, "purchases"), PURCHASES, files_per_batch)
+    stream = file_stream(spark, folder, "purchases", PURCHASES, files_per_batch)
     return seller_monthly_counts_stream(spark, stream, target, checkpoint)
 
 
@@ -116,7 +128,7 @@ def purchase_dedup_stream(spark: SparkSession, folder: str, target: str | None =
                           checkpoint: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Land the purchase stream holding each order once."""
     target, checkpoint = _locations(spark, "purchases_once", folder, target, checkpoint)
-    stream = file_stream(spark, table_path(folder, "purchases"), PURCHASES, files_per_batch)
+    stream = file_stream(spark, folder, "purchases", PURCHASES, files_per_batch)
     return land_distinct_orders_stream(spark, stream, target, checkpoint)
 
 
@@ -136,7 +148,7 @@ def item_snapshot_stream(spark: SparkSession, folder: str, target: str | None =
                          checkpoint: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Maintain the current-item table from the stream of item versions."""
     target, checkpoint = _locations(spark, "current_items_stream", folder, target, checkpoint)
-    stream = file_stream(spark, table_path(folder, "item_versions"), ITEM_VERSIONS, files_per_batch)
+    stream = file_stream(spark, folder, "item_versions", ITEM_VERSIONS, files_per_batch)
     return current_items_stream(spark, stream, target, checkpoint)
 
 
@@ -160,6 +172,24 @@ def listing_landing_stream(spark: SparkSession, folder: str, target: str | None
                            checkpoint: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Continuously land listing documents, latest good fetch per listing."""
     target, checkpoint = _locations(spark, "listing_landing", folder, target, checkpoint)
-    stream = file_stream(spark, table_path(folder, "detail_responses"), DETAIL_RESPONSES, files_per_batch)
+    stream = file_stream(spark, folder, "detail_responses", DETAIL_RESPONSES, files_per_batch)
     landed = landed_documents_stream(spark, stream, target, checkpoint)
     return landed.select("listing_id", "requested_at", "id", "title", "price", "attributes")
+
+
+SELLER_SALES_STREAM_SQL = """
+SELECT seller_id, CAST(year(ordered_at) AS INTEGER) AS year, CAST(month(ordered_at) AS INTEGER) AS month,
+       count(DISTINCT order_id) AS order_count,
+       count(DISTINCT CASE WHEN lower(trim(status)) = 'cancelled' THEN order_id END) AS cancelled_count
+FROM purchases GROUP BY ALL
+"""
+
+PURCHASE_DEDUP_STREAM_SQL = "SELECT DISTINCT * FROM purchases"
+
+ITEM_SNAPSHOT_STREAM_SQL = """
+SELECT item_id, item_name, brand, description, quantity, price, status, withdrawn_at, category_id, updated_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY updated_at DESC, item_name DESC NULLS LAST,
+    brand DESC NULLS LAST, description DESC NULLS LAST, quantity DESC NULLS LAST, price DESC NULLS LAST,
+    status DESC NULLS LAST, withdrawn_at DESC NULLS LAST, category_id DESC NULLS LAST) AS rn
+  FROM item_versions WHERE item_id IS NOT NULL AND updated_at IS NOT NULL) WHERE rn = 1
+"""
