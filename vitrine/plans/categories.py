@@ -2,10 +2,10 @@
 
 Categories form a tree through ``parent_id``; the stored ``category_path``
 may be stale, a parent may be missing and links may form a cycle.  The walk
-up the tree is an iterative join: every step joins the still-climbing rows
-with the parent links, so the number of steps is the depth of the tree,
-and each step is a distributed join.  ``categories`` is a fixed-size
-dimension, so its link table is broadcast.
+up the tree is a recursive query: every step joins the still-climbing rows
+with the parent links, so the number of steps is the depth of the tree.
+``categories`` is a fixed-size dimension, so the walk's joins are broadcast
+joins.
 """
 
 from __future__ import annotations
@@ -17,48 +17,44 @@ from vitrine.plans.sales import priced_orders
 from vitrine.sources.tables import Tables
 
 
-def ancestor_walk(categories: DataFrame, max_steps: int | None = None) -> DataFrame:
-    """Walk every category up to its root.
+# One step of the walk climbs from ``cur`` to its parent.  A walk ends at a
+# root (no parent), at a missing parent ('broken') or when the parent is
+# already in the chain ('cycle'); the chain never holds a category twice, so
+# the recursion ends after at most as many steps as there are categories.
+_WALK_SQL = """
+WITH RECURSIVE walk(category_id, cur, chain, names, status) AS (
+  SELECT category_id, category_id, array(category_id), array(category_name), CAST(NULL AS STRING)
+  FROM {cats}
+  UNION ALL
+  SELECT w.category_id, c.parent_id,
+         CASE WHEN p.category_id IS NOT NULL AND NOT array_contains(w.chain, c.parent_id)
+              THEN concat(w.chain, array(c.parent_id)) ELSE w.chain END,
+         CASE WHEN p.category_id IS NOT NULL AND NOT array_contains(w.chain, c.parent_id)
+              THEN concat(w.names, array(p.category_name)) ELSE w.names END,
+         CASE WHEN p.category_id IS NULL THEN 'broken'
+              WHEN array_contains(w.chain, c.parent_id) THEN 'cycle' END
+  FROM walk w
+  JOIN {cats} c ON c.category_id = w.cur
+  LEFT JOIN {cats} p ON p.category_id = c.parent_id
+  WHERE w.status IS NULL AND c.parent_id IS NOT NULL)
+SELECT w.category_id, w.chain, w.names, coalesce(w.status, 'ok') AS status
+FROM walk w LEFT JOIN {cats} c ON c.category_id = w.cur
+WHERE w.status IS NOT NULL OR c.parent_id IS NULL
+"""
+
+
+def ancestor_walk(categories: DataFrame) -> DataFrame:
+    """Walk every category up to its root with a recursive query.
 
     Returns one row per category_id with ``chain`` (ids from the category up
     to the last category reached, itself first), ``names`` (their names, same
     order) and ``status``: 'ok' when a root was reached, 'broken' when a
     parent is missing, 'cycle' when the walk came back to a visited category.
+    ``categories`` is a fixed-size dimension, so every step's joins are
+    broadcast joins.
     """
     cats = categories.select("category_id", "parent_id", "category_name").where(F.col("category_id").isNotNull())
-    links = F.broadcast(cats.select(F.col("category_id").alias("_cur"), F.col("parent_id").alias("_parent"))
-                        .join(cats.select(F.col("category_id").alias("_parent"),
-                                          F.col("category_name").alias("_pname"),
-                                          F.lit(True).alias("_exists")), "_parent", "left"))
-    state = cats.select("category_id", F.col("category_id").alias("_cur"),
-                        F.array("category_id").alias("chain"), F.array("category_name").alias("names"))
-    finished: list[DataFrame] = []
-    step = 0
-    while True:
-        step += 1
-        nxt = state.join(links, "_cur", "left")
-        done_root = nxt.where(F.col("_parent").isNull()).select(
-            "category_id", "chain", "names", F.lit("ok").alias("status"))
-        done_broken = nxt.where(F.col("_parent").isNotNull() & F.col("_exists").isNull()).select(
-            "category_id", "chain", "names", F.lit("broken").alias("status"))
-        climbing = nxt.where(F.col("_exists"))
-        done_cycle = climbing.where(F.array_contains("chain", F.col("_parent"))).select(
-            "category_id", "chain", "names", F.lit("cycle").alias("status"))
-        state = (climbing.where(~F.array_contains("chain", F.col("_parent")))
-                 .select("category_id", F.col("_parent").alias("_cur"),
-                         F.concat("chain", F.array("_parent")).alias("chain"),
-                         F.concat("names", F.array("_pname")).alias("names")))
-        finished += [done_root, done_broken, done_cycle]
-        # Each step shortens every remaining walk; the loop ends after as many
-        # steps as the deepest path (or cycle) has links.
-        if state.isEmpty() or (max_steps is not None and step >= max_steps):
-            break
-        if step % 8 == 0:
-            state = state.checkpoint()
-    out = finished[0]
-    for f in finished[1:]:
-        out = out.unionByName(f)
-    return out
+    return categories.sparkSession.sql(_WALK_SQL, cats=cats)
 
 
 def category_paths(categories: DataFrame) -> DataFrame:

@@ -323,14 +323,20 @@ EXACT_CARDINALITY_SQL = " UNION ALL ".join(
 
 
 def approx_cardinality(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct non-null values per purchase column, exact null counts."""
+    """HyperLogLog estimate of distinct non-null values per purchase column, exact null counts.
+
+    The columns are unpivoted into (column, 64-bit hash of the value) rows so
+    a single sketch per column is updated by one narrow aggregation; a sketch
+    per column side by side in one wide buffer is much slower to update.
+    """
     p = Tables(spark, folder).purchases
     cols = p.columns
-    row = p.agg(*[F.approx_count_distinct(c, rsd).alias(f"_d_{c}") for c in cols],
-                *[F.count_if(F.col(c).isNull()).alias(f"_n_{c}") for c in cols])
-    entries = [F.struct(F.lit(c).alias("column_name"), F.col(f"_d_{c}").alias("approx_distinct"),
-                        F.col(f"_n_{c}").alias("null_count")) for c in cols]
-    return row.select(F.explode(F.array(*entries)).alias("_e")).select("_e.*")
+    entries = [F.struct(F.lit(c).alias("column_name"),
+                        F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))).alias("h")) for c in cols]
+    long = p.select(F.explode(F.array(*entries)).alias("_e")).select("_e.*")
+    return (long.groupBy("column_name")
+            .agg(F.approx_count_distinct("h", rsd).alias("approx_distinct"),
+                 F.count_if(F.col("h").isNull()).alias("null_count")))
 
 
 def approx_buyers_per_seller_month(spark: SparkSession, folder: str, rsd: float = 0.02) -> DataFrame:

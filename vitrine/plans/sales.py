@@ -31,6 +31,7 @@ from vitrine.functions.dates import in_period, is_anniversary, resolve_as_of, wh
 from vitrine.operators.asof import asof_lookup
 from vitrine.operators.dedup import distinct_rows, one_row_per_key
 from vitrine.operators.ordering import ordered_index
+from vitrine.operators.stats import exact_quantiles
 from vitrine.operators.versions import ITEM_TIE_BREAK, item_snapshot
 from vitrine.sources.tables import Tables
 
@@ -473,24 +474,32 @@ FROM people p LEFT JOIN b ON b.customer_id = p.customer_id LEFT JOIN s ON s.cust
 
 
 def seller_monthly_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly seller scorecard: volume, reach, fulfilment and cancellations."""
+    """Monthly seller scorecard: volume, reach, fulfilment and cancellations.
+
+    Purchases are reduced to one row per order first (rows sharing an order
+    id are copies), so the monthly counts are plain counts.  The median
+    shipping time is exact and interpolated, computed with the distributed
+    quantile operator: a very busy seller's month is not gathered into one
+    task.
+    """
     t = Tables(spark, folder)
-    orders = distinct_rows(t.purchases, ["order_id", "buyer_id", "seller_id", "ordered_at", "shipped_at",
-                                         "status", "cancelled_at"])
-    cancelled = (_status() == "cancelled") | F.col("cancelled_at").isNotNull()
-    hours = (F.unix_micros(F.col("shipped_at").cast("timestamp")) -
-             F.unix_micros(F.col("ordered_at").cast("timestamp"))) / F.lit(3600e6)
-    per_month = (orders.groupBy("seller_id", *year_month("ordered_at"))
-                 .agg(F.count_distinct("order_id").alias("order_count"),
+    orders = one_row_per_key(t.purchases, "order_id", ["order_id", "buyer_id", "seller_id", "ordered_at",
+                                                         "shipped_at", "status", "cancelled_at"])
+    orders = orders.select("*", *year_month("ordered_at"))
+    cancelled = F.coalesce(_status() == "cancelled", F.lit(False)) | F.col("cancelled_at").isNotNull()
+    keys = ["seller_id", "year", "month"]
+    per_month = (orders.groupBy(*keys)
+                 .agg(F.count(F.lit(1)).alias("order_count"),
                       F.count_distinct("buyer_id").alias("buyer_count"),
-                      F.count_distinct(F.when(cancelled, F.col("order_id"))).alias("cancelled_count"),
-                      F.count_distinct(F.when(F.col("shipped_at").isNotNull(), F.col("order_id")))
-                      .alias("shipped_count"),
-                      F.percentile(F.when(F.col("shipped_at").isNotNull(), hours), F.lit(0.5))
-                      .alias("median_ship_hours")))
+                      F.count_if(cancelled).alias("cancelled_count"),
+                      F.count_if(F.col("shipped_at").isNotNull()).alias("shipped_count")))
+    hours = F.timestamp_diff("MICROSECOND", F.col("ordered_at"), F.col("shipped_at")) / F.lit(3600e6)
+    shipped = orders.where(F.col("shipped_at").isNotNull()).select(*keys, hours.alias("hours"))
+    medians = exact_quantiles(shipped, "hours", [0.5], groups=keys).select(
+        *keys, F.col("quantile").alias("median_ship_hours"))
     known = one_row_per_key(t.shoppers, "customer_id", ["customer_id"]).select(
         F.col("customer_id").alias("seller_id"), F.lit(True).alias("seller_known"))
-    return (per_month.join(known, "seller_id", "left")
+    return (per_month.join(medians, keys, "left").join(known, "seller_id", "left")
             .select("seller_id", "year", "month", "order_count", "buyer_count", "cancelled_count",
                     "shipped_count",
                     (F.col("cancelled_count") / F.col("order_count")).cast("double").alias("cancel_rate"),
