@@ -61,7 +61,7 @@ def read_json_array_file(spark: SparkSession, path: str, element_schema: T.Struc
     file is instead read as one text value and parsed as an array, and null
     elements are dropped, so the other documents survive.
     """
-    whole = spark.read.option("wholetext", "true").text(path)
+    whole = spark.read.text(path, wholetext=True)
     docs = F.from_json(F.col("value"), T.ArrayType(element_schema))
     return (whole.select(F.explode(docs).alias("_doc")).where(F.col("_doc").isNotNull()).select("_doc.*"))
 
