@@ -5,7 +5,7 @@ import datetime as dt
 import duckdb
 import pytest
 
-from tests.helpers import rows
+from tests.helpers import rows, same
 from vitrine.plans import api, categories, exploration, indicators, listings, quality, sales, snapshots
 
 VIEWS = ("shoppers", "categories", "item_versions", "purchases", "search_specs", "search_responses",
@@ -51,4 +51,4 @@ def duck(folder):
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_sql(spark, duck, folder, name):
     job, sql = CASES[name]
-    assert rows(job(spark, folder).collect()) == rows(duck.execute(sql).fetchall())
+    assert same(rows(job(spark, folder).collect()), rows(duck.execute(sql).fetchall()))

@@ -6,6 +6,11 @@ the rows on (group, order) keys, numbers the rows inside each sorted
 partition, and adds per-(partition, group) offsets computed from a small
 table of counts (at most one row per partition and group).  Every step runs
 in parallel; only the counts table is gathered.
+
+The tagged, range-partitioned rows are read twice (for the counts and for
+the final numbering), so they are materialized once with a reliable
+checkpoint: both reads then see the same partitions, the upstream plan runs
+once, and a lost executor is recovered from the checkpoint files.
 """
 
 from __future__ import annotations
@@ -13,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.session import materialize
+
 
 def _sort_key(c: Column | str) -> Column:
     return F.col(c).asc_nulls_first() if isinstance(c, str) else c
@@ -31,12 +38,10 @@ def ordered_index(df: DataFrame, order: list[Column | str], groups: list[str] |
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g).asc_nulls_first() for g in groups] + [_sort_key(c) for c in order]
-    # An explicit partition count keeps adaptive execution from coalescing
-    # the ranges, so both reads of the shuffle below see the same partitions.
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    tagged = (ranged
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id()))
+    tagged = materialize(ranged
+                         .withColumn("_part", F.spark_partition_id())
+                         .withColumn("_pos", F.monotonically_increasing_id()), "ordered-index")
 
     counts = tagged.groupBy("_part", *groups).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))

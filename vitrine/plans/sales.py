@@ -8,7 +8,10 @@ Conventions shared by the jobs:
 
 * Exact repeated purchase rows count once.  Counting jobs use distinct
   counts, which need no de-duplication pass; jobs that sum prices per order
-  first reduce purchases to distinct rows of the columns they use.
+  first reduce purchases to distinct rows of the columns they use.  Purchase
+  rows that share an ``order_id`` are copies of one another, so distinct
+  rows of a projection that keeps ``order_id`` are exactly the distinct
+  orders, and the scan reads only the projected columns.
 * An item's current state is the latest version of the change log
   (``vitrine.operators.versions.item_snapshot``).
 * Period filters are half-open timestamp ranges so they reach the scan.
@@ -41,6 +44,15 @@ def _status(c: str = "status"):
     return F.lower(F.trim(F.col(c)))
 
 
+def distinct_orders(purchases: DataFrame, columns) -> DataFrame:
+    """Distinct purchase rows projected on ``columns`` (which include ``order_id``).
+
+    Rows sharing an order id are copies, so this equals projecting the
+    distinct purchase rows, while reading only the projected columns.
+    """
+    return purchases.select(*columns).distinct()
+
+
 def shopper_names(shoppers: DataFrame) -> DataFrame:
     """One (customer_id, first_name, last_name, birth_date) row per shopper."""
     return one_row_per_key(shoppers, "customer_id", ["customer_id", "first_name", "last_name", "birth_date"])
@@ -56,7 +68,7 @@ def priced_orders(purchases: DataFrame, item_versions: DataFrame,
     orders = purchases
     if year is not None:
         orders = orders.where(in_period("ordered_at", year))
-    orders = distinct_rows(orders, list(columns)).where(F.col("item_id").isNotNull())
+    orders = distinct_orders(orders, columns).where(F.col("item_id").isNotNull())
     current = item_snapshot(item_versions).select("item_id", "price", "category_id")
     return orders.join(current, "item_id", "inner")
 
@@ -72,8 +84,8 @@ def top_sellers_by_month(purchases: DataFrame, shoppers: DataFrame, item_version
     named = F.broadcast(categories.where(F.col("category_name") == F.lit(category)).select("category_id"))
     items = (item_snapshot(item_versions).select("item_id", "price", "category_id")
              .join(named, "category_id", "left_semi"))
-    orders = (distinct_rows(purchases.where(in_period("ordered_at", year)),
-                            ["order_id", "item_id", "seller_id", "ordered_at"])
+    orders = (distinct_orders(purchases.where(in_period("ordered_at", year)),
+                              ["order_id", "item_id", "seller_id", "ordered_at"])
               .join(items, "item_id", "inner"))
     per_month = (orders.groupBy(F.month("ordered_at").cast("int").alias("month"), "seller_id")
                  .agg(F.count_distinct("order_id").alias("order_count"),

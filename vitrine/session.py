@@ -83,6 +83,21 @@ def warehouse_dir(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
+def materialize(df, purpose: str):
+    """Cut the lineage of ``df`` so later reads all see the same rows.
+
+    Uses a reliable checkpoint when the context has a checkpoint folder, and
+    otherwise writes a Parquet table under the shared working folder and
+    reads it back.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = scratch_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python file APIs can use the path."""
     if path.startswith("file:"):
