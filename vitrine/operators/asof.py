@@ -79,3 +79,30 @@ def asof_lookup(events: DataFrame, versions: DataFrame, key: str, event_time: st
 
 def struct_field(c: str, field: str) -> Column:
     return F.col(c).getField(field)
+
+
+def previous_in_order(df: DataFrame, key: str, time_col: str, order_fields: list[str],
+                      out: str = "previous") -> DataFrame:
+    """Each distinct row with ``out``: the row just before it among rows of its key.
+
+    Rows of a key are ordered by ``time_col`` and then ``order_fields``;
+    ``out`` is a struct of those columns (null for a key's first row).  Rows
+    are compared on ``key``, ``time_col`` and ``order_fields`` only, so those
+    should cover every column (exact repeats then count once).
+
+    As in ``asof_lookup`` the work is bucketed by (key, day): within a day a
+    window gives the previous row, and the first row of a day takes the
+    greatest row of any earlier day, found with a running ``max`` over a
+    table with one row per key and day.
+    """
+    fields = [time_col] + [f for f in order_fields if f != time_col]
+    rows = (df.where(F.col(key).isNotNull() & F.col(time_col).isNotNull())
+            .select(key, F.struct(*[F.col(f) for f in fields]).alias("_v")).distinct()
+            .withColumn("_day", F.to_date(F.col(f"_v.{time_col}"))))
+    per_day = rows.groupBy(key, "_day").agg(F.max("_v").alias("_dmax"))
+    earlier = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_day.select(key, "_day", F.max("_dmax").over(earlier).alias("_carry"))
+    within = Window.partitionBy(key, "_day").orderBy("_v")
+    prev = F.coalesce(F.lag("_v").over(within), F.col("_carry"))
+    return (rows.join(carry, [key, "_day"], "inner")
+            .select(key, *[F.col(f"_v.{f}").alias(f) for f in fields], prev.alias(out)))

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.dates import in_period, is_anniversary, resolve_as_of, whole_years, year_month
-from vitrine.operators.asof import asof_lookup
+from vitrine.operators.asof import asof_lookup, previous_in_order
 from vitrine.operators.dedup import distinct_rows, one_row_per_key
 from vitrine.operators.ordering import ordered_index
 from vitrine.operators.stats import exact_quantiles
@@ -370,13 +370,13 @@ FROM item_versions GROUP BY item_id
 def latest_versions_with_ties(item_versions: DataFrame) -> DataFrame:
     """Distinct versions carrying their item's latest update time, ties kept.
 
-    The window needs no ordering and the de-duplication reuses its
-    partitioning by item, so the log is shuffled once.
+    The latest time per item is a partially aggregated ``max``; joining it
+    back on (item, time) touches only the latest versions, so an item with
+    a very long history is neither gathered into one task nor sorted.
     """
-    latest = F.max("updated_at").over(Window.partitionBy("item_id"))
-    return (item_versions.withColumn("_latest", latest)
-            .where(F.col("updated_at") == F.col("_latest"))
-            .drop("_latest").dropDuplicates())
+    latest = (item_versions.groupBy("item_id").agg(F.max("updated_at").alias("updated_at")))
+    kept = item_versions.join(latest, ["item_id", "updated_at"], "left_semi")
+    return kept.select(*item_versions.columns).dropDuplicates()
 
 
 def latest_item_versions_with_ties(spark: SparkSession, folder: str) -> DataFrame:
@@ -394,18 +394,17 @@ def item_price_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Each price change of an item between consecutive versions, in time order.
 
     Versions of one item are ordered by time and then by the snapshot's tie
-    rule; exact repeats count once.  The window is partitioned by item, and
-    items hold a bounded number of versions.
+    rule; exact repeats count once.  The previous version is found per
+    (item, day) with a carried-in version from earlier days, so an item with
+    a very long history is spread over its days.
     """
-    iv = distinct_rows(Tables(spark, folder).item_versions).where(F.col("item_id").isNotNull())
-    order = [F.col("updated_at").asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in ITEM_TIE_BREAK]
-    w = Window.partitionBy("item_id").orderBy(*order)
-    with_prev = (iv.withColumn("_n", F.row_number().over(w))
-                 .withColumn("previous_price", F.lag("price").over(w)))
-    changed = (F.col("_n") > 1) & ~F.col("price").eqNullSafe(F.col("previous_price"))
-    return (with_prev.where(changed)
-            .select("item_id", "updated_at", "previous_price", "price",
-                    (F.col("price") - F.col("previous_price")).cast("decimal(19,2)").alias("change")))
+    iv = Tables(spark, folder).item_versions
+    versions = previous_in_order(iv, "item_id", "updated_at", list(ITEM_TIE_BREAK), out="_prev")
+    previous_price = F.col("_prev.price")
+    changed = F.col("_prev").isNotNull() & ~F.col("price").eqNullSafe(previous_price)
+    return (versions.where(changed)
+            .select("item_id", "updated_at", previous_price.alias("previous_price"), "price",
+                    (F.col("price") - previous_price).cast("decimal(19,2)").alias("change")))
 
 
 ITEM_PRICE_CHANGES_SQL = """
