@@ -32,6 +32,10 @@ CASES = {
     "listing_correlation": (exploration.listing_correlation, exploration.LISTING_CORRELATION_SQL),
     "indicator_year_coverage": (indicators.indicator_year_coverage, indicators.INDICATOR_YEAR_COVERAGE_SQL),
     "indicator_percent_change": (indicators.indicator_percent_change, indicators.INDICATOR_PERCENT_CHANGE_SQL),
+    "seller_repeat_buyers": (sales.seller_repeat_buyers, sales.SELLER_REPEAT_BUYERS_SQL),
+    "category_price_bands": (categories.category_price_bands, categories.CATEGORY_PRICE_BANDS_SQL),
+    "indicator_growth_ranking": (indicators.indicator_growth_ranking, indicators.INDICATOR_GROWTH_RANKING_SQL),
+    "latest_item_versions_with_ties": (sales.latest_item_versions_with_ties, sales.LATEST_ITEM_VERSIONS_WITH_TIES_SQL),
 }
 
 

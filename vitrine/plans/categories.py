@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.operators.stats import exact_quantiles
+from vitrine.operators.versions import item_snapshot
 from vitrine.plans.sales import priced_orders
 from vitrine.sources.tables import Tables
 
@@ -163,3 +165,40 @@ SELECT c.category_id, coalesce(d.direct_orders, 0) AS direct_orders, coalesce(s.
        s.subtree_revenue
 FROM categories c LEFT JOIN dir d ON d.category_id = c.category_id LEFT JOIN sub s ON s.category_id = c.category_id
 """
+
+
+def category_price_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Quartiles of current item prices per category, to place a price within its category.
+
+    Current items come from the change log's latest versions; items of an
+    unknown category and null prices are left out.  Quartiles are exact and
+    interpolated, computed with the distributed quantile operator.
+    """
+    t = Tables(spark, folder)
+    cats = F.broadcast(t.categories.select("category_id", "category_name"))
+    items = (item_snapshot(t.item_versions).select("item_id", "category_id", "price")
+             .where(F.col("price").isNotNull()).join(cats.select("category_id"), "category_id", "left_semi"))
+    counts = items.groupBy("category_id").agg(F.count(F.lit(1)).alias("item_count"),
+                                              F.min("price").alias("min_price"), F.max("price").alias("max_price"))
+    bands = (exact_quantiles(items, "price", [0.25, 0.5, 0.75], groups=["category_id"])
+             .groupBy("category_id").pivot("p", [0.25, 0.5, 0.75]).agg(F.first("quantile"))
+             .toDF("category_id", "p25", "p50", "p75"))
+    return (counts.join(bands, "category_id", "inner").join(cats, "category_id", "inner")
+            .select("category_id", "category_name", "item_count", "min_price", "p25", "p50", "p75", "max_price"))
+
+
+CATEGORY_PRICE_BANDS_SQL = """
+WITH current_items AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY updated_at DESC,
+      item_name DESC NULLS LAST, brand DESC NULLS LAST, description DESC NULLS LAST,
+      quantity DESC NULLS LAST, price DESC NULLS LAST, status DESC NULLS LAST,
+      withdrawn_at DESC NULLS LAST, category_id DESC NULLS LAST) AS rn
+    FROM item_versions WHERE item_id IS NOT NULL AND updated_at IS NOT NULL)
+  WHERE rn = 1)
+SELECT c.category_id, k.category_name, count(*) AS item_count, min(c.price) AS min_price,
+       quantile_cont(CAST(c.price AS DOUBLE), 0.25) AS p25, quantile_cont(CAST(c.price AS DOUBLE), 0.5) AS p50,
+       quantile_cont(CAST(c.price AS DOUBLE), 0.75) AS p75, max(c.price) AS max_price
+FROM current_items c JOIN categories k ON k.category_id = c.category_id
+WHERE c.price IS NOT NULL GROUP BY c.category_id, k.category_name
+"""

@@ -231,3 +231,24 @@ SELECT country_code, indicator_code, CAST(first_year AS INTEGER) AS first_year,
          AS missing_years
 FROM s WHERE years_present > 0
 """
+
+
+def indicator_growth_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Countries ranked per indicator and year by the change since their previous present year.
+
+    The ranking window holds one row per country, so each window partition
+    is bounded by the number of countries.
+    """
+    diffs = _windows(spark, folder).where(F.col("difference").isNotNull())
+    ranking = Window.partitionBy("indicator_code", "year").orderBy(F.col("difference").desc(),
+                                                                   F.col("country_code").asc())
+    return diffs.select("indicator_code", "year", "country_code", "difference",
+                        F.row_number().over(ranking).cast("int").alias("growth_rank"))
+
+
+INDICATOR_GROWTH_RANKING_SQL = _SERIES_WINDOWS_SQL + """
+SELECT indicator_code, year, country_code, CAST(value - prev AS DECIMAL(38,9)) AS difference,
+       CAST(row_number() OVER (PARTITION BY indicator_code, year ORDER BY value - prev DESC, country_code)
+            AS INTEGER) AS growth_rank
+FROM w2 WHERE value - prev IS NOT NULL
+"""

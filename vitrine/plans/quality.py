@@ -13,10 +13,10 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.operators.dedup import distinct_rows
 from vitrine.session import warehouse_dir
 from vitrine.sources import schemas as S
 from vitrine.sources.tables import Tables, read_table
@@ -249,11 +249,15 @@ def load_sales_tables(spark: SparkSession, folder: str, target: str) -> DataFram
     for table, schema in S.SALES_SCHEMAS.items():
         src = t.get(table)
         typed = src.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-        flagged = reject_reasons(typed, table)
+        # Both outputs come from the same flagged rows; keep them for the two
+        # writes instead of repeating the key-conflict join (a lost block is
+        # recomputed from the source).
+        flagged = reject_reasons(typed, table).persist(StorageLevel.MEMORY_AND_DISK)
         accepted = flagged.where(F.size("reasons") == 0).drop("reasons").dropDuplicates()
         rejected = flagged.where(F.size("reasons") > 0).withColumn("source_table", F.lit(table))
         accepted.write.mode("overwrite").parquet(f"{target}/{table}")
         rejected.write.mode("overwrite").parquet(f"{target}/{table}_rejected")
+        flagged.unpersist()
         loaded = spark.read.parquet(f"{target}/{table}").select(F.count(F.lit(1))).scalar()
         rejects = spark.read.parquet(f"{target}/{table}_rejected").select(F.count(F.lit(1))).scalar()
         read = src.agg(F.count(F.lit(1)).alias("rows_read"))

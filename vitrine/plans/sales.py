@@ -593,3 +593,33 @@ r AS (
   UNION ALL SELECT order_id, 'status_missing', ordered_at FROM p WHERE status IS NULL)
 SELECT * FROM r
 """
+
+
+# ---------------------------------------------------------------------------
+# Loyalty
+
+def seller_repeat_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    """Buyers who come back: per seller and year, how many distinct buyers
+    ordered in at least two different months of that year.
+
+    Built from three partial aggregations ((seller, year, buyer, month) ->
+    (seller, year, buyer) -> (seller, year)), so a seller with a huge share of
+    orders is split across tasks by buyer before the last, small step.
+    """
+    p = Tables(spark, folder).purchases.where(F.col("buyer_id").isNotNull())
+    months = (p.select("seller_id", "buyer_id", F.year("ordered_at").cast("int").alias("year"),
+                       F.month("ordered_at").alias("_m")).distinct())
+    per_buyer = months.groupBy("seller_id", "year", "buyer_id").agg(F.count(F.lit(1)).alias("_months"))
+    return (per_buyer.groupBy("seller_id", "year")
+            .agg(F.count(F.lit(1)).alias("buyers"), F.count_if(F.col("_months") >= 2).alias("repeat_buyers"))
+            .withColumn("repeat_share", (F.col("repeat_buyers") / F.col("buyers")).cast("double")))
+
+
+SELLER_REPEAT_BUYERS_SQL = """
+WITH m AS (SELECT DISTINCT seller_id, buyer_id, CAST(year(ordered_at) AS INTEGER) AS year, month(ordered_at) AS m
+           FROM purchases WHERE buyer_id IS NOT NULL),
+b AS (SELECT seller_id, year, buyer_id, count(*) AS months FROM m GROUP BY ALL)
+SELECT seller_id, year, count(*) AS buyers, count(*) FILTER (WHERE months >= 2) AS repeat_buyers,
+       CAST(count(*) FILTER (WHERE months >= 2) AS DOUBLE) / count(*) AS repeat_share
+FROM b GROUP BY seller_id, year
+"""
