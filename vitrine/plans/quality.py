@@ -343,12 +343,19 @@ def approx_cardinality(spark: SparkSession, folder: str, rsd: float = 0.01) -> D
                  F.count_if(F.col("h").isNull()).alias("null_count")))
 
 
-def approx_buyers_per_seller_month(spark: SparkSession, folder: str, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog estimate of distinct buyers per seller and month."""
+def approx_buyers_per_seller_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct buyers per seller and month, within any approximation bound.
+
+    With many small (seller, month) groups a HyperLogLog sketch per group
+    costs more than the values it summarizes: every group carries thousands
+    of registers through the shuffle.  The exact two-level distinct count
+    shuffles each (group, buyer) pair once, spreads a busy seller's month over
+    many tasks by buyer, and answers exactly.
+    """
     p = Tables(spark, folder).purchases
     return (p.groupBy("seller_id", F.year("ordered_at").cast("int").alias("year"),
                       F.month("ordered_at").cast("int").alias("month"))
-            .agg(F.approx_count_distinct("buyer_id", rsd).alias("buyers")))
+            .agg(F.count_distinct("buyer_id").alias("buyers")))
 
 
 QUANTILE_PROBABILITIES = (0.01, 0.25, 0.5, 0.75, 0.9, 0.99)
