@@ -43,3 +43,9 @@ def test_ingest_lands_each_stage(spark, work_dir):
     assert sorted(r.spec_id for r in searches) == [1, 2]
     details = spark.read.parquet(f"{work_dir}/ingest/detail_responses").count()
     assert details == 3
+
+
+def test_ingest_and_export_writes_the_flat_file(spark, work_dir):
+    specs = spark.createDataFrame([(1, "carro", "C1", 50)], "spec_id long, q string, category string, limit int")
+    export = http.ingest_and_export(spark, specs, ScriptedTransport(), f"{work_dir}/run", partitions=2).collect()
+    assert [(r.row_index, r.id, r.brand) for r in export] == [(0, "L1", "Vexa")]

@@ -99,3 +99,25 @@ def test_detail_responses_land_latest_good_document(spark, work_dir):
                                      "spec_id long, requested_at timestamp_ntz, http_status int, body string")
     status = {r.listing_id: (r.detail_status, r.detail_ok) for r in api.hit_details(searches, details).collect()}
     assert status == {"L1": (500, False), "L4": (404, False), "L9": (None, False)}
+
+
+def test_search_specs_from_json_arrays(spark, work_dir):
+    with open(f"{work_dir}/params.json", "w", encoding="utf-8") as fh:
+        fh.write('[{"q": "carro automático", "category": "MKB1744", "limit": 50},\n null,\n'
+                 ' {"q": "moto", "category": "MKB1763"}]')
+    specs = text_io.read_search_specs(spark, f"{work_dir}/params.json").collect()
+    assert sorted((r.q, r.limit) for r in specs) == [("carro automático", 50), ("moto", None)]
+    assert len({r.spec_id for r in specs}) == 2
+
+
+def test_indicator_csv_with_bom_and_brazilian_numbers(spark, work_dir):
+    from vitrine.plans.indicators import parse_values
+    with open(f"{work_dir}/internet.csv", "w", encoding="utf-8") as fh:
+        fh.write("\ufeffCountry Name;Country Code;Indicator Name;Indicator Code;Year;Value\n"
+                 "Terranova;TNV;Internet users;IX.NET;2020;0,002345678\n"
+                 "Terranova;TNV;Internet users;IX.NET;2021;1.234,5\n"
+                 "Terranova;TNV;Internet users;IX.NET;2022;34\n")
+    typed = parse_values(text_io.read_indicator_csv(spark, f"{work_dir}/internet.csv")).orderBy("year").collect()
+    assert [(r.country_name, r.year, r.value) for r in typed] == [
+        ("Terranova", 2020, Decimal("0.002345678")), ("Terranova", 2021, Decimal("1234.5")),
+        ("Terranova", 2022, Decimal("34"))]

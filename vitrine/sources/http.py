@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrine.functions.urls import detail_url
-from vitrine.plans.api import DEFAULT_SEARCH_URL, fetch_list, land_documents, request_urls
+from vitrine.plans.api import DEFAULT_SEARCH_URL, export_listings, fetch_list, land_documents, request_urls
 
 DEFAULT_DETAIL_URL = "https://api.example.test/items"
 
@@ -123,3 +123,15 @@ def ingest_listings(spark: SparkSession, specs: DataFrame, transport: Transport,
         f"{target}/detail_responses")
     details = spark.read.parquet(f"{target}/detail_responses")
     return land_documents(spark, details, f"{target}/documents")
+
+
+def ingest_and_export(spark: SparkSession, specs: DataFrame, transport: Transport, target: str,
+                      partitions: int | None = None) -> DataFrame:
+    """Run the saved searches, land every stage, and write the flat listing export.
+
+    The export (``target/export``, ';' CSV with a gapless index) is built
+    from the landed detail responses, exactly as ``listing_export`` builds it.
+    """
+    ingest_listings(spark, specs, transport, target, partitions=partitions)
+    details = spark.read.parquet(f"{target}/detail_responses")
+    return export_listings(spark, details, f"{target}/export")

@@ -69,3 +69,38 @@ def read_json_array_file(spark: SparkSession, path: str, element_schema: T.Struc
 def is_json_object(body: Column) -> Column:
     """The text is one complete JSON object (not null, not an array, not truncated)."""
     return F.coalesce(F.json_object_keys(body).isNotNull() & F.rtrim(body).endswith("}"), F.lit(False))
+
+
+def read_search_specs(spark: SparkSession, path: str) -> DataFrame:
+    """Saved searches from JSON files that each hold an array of {q, category, limit} objects.
+
+    Each search gets a ``spec_id`` from its file and position, so the ids are
+    stable across reruns.
+    """
+    spec = T.StructType([T.StructField("q", T.StringType()), T.StructField("category", T.StringType()),
+                         T.StructField("limit", T.IntegerType())])
+    whole = spark.read.text(path, wholetext=True).withColumn("_file", F.input_file_name())
+    docs = whole.select("_file", F.posexplode(F.from_json(F.col("value"), T.ArrayType(spec))).alias("_pos", "_s"))
+    spec_id = F.xxhash64(F.col("_file"), F.col("_pos"))
+    return docs.where(F.col("_s").isNotNull()).select(spec_id.alias("spec_id"), "_s.q", "_s.category", "_s.limit")
+
+
+INDICATOR_CSV_COLUMNS = ("country_name", "country_code", "indicator_name", "indicator_code", "year", "value_text")
+
+
+def read_indicator_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Published yearly indicator files: ';'-separated UTF-8 with a byte-order mark, a
+    title-case header (Country Name; Country Code; Indicator Name; Indicator Code; Year;
+    Value) and values in Brazilian format.
+
+    Columns are taken by position and values are kept as text, in the shape of
+    the ``indicator_values`` table, so ``vitrine.plans.indicators.parse_values``
+    reads them exactly.  (Spark's own locale parsing silently turns
+    '1.234,5' into null in a double column.)
+    """
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in INDICATOR_CSV_COLUMNS])
+    raw = (spark.read.option("sep", ";").option("header", "true").option("encoding", "UTF-8")
+           .schema(schema).csv(path))
+    return raw.select(*[F.regexp_replace(F.col(c), "^\ufeff", "").alias(c) if c == "country_name" else F.col(c)
+                        for c in INDICATOR_CSV_COLUMNS[:4]],
+                      F.trim(F.col("year")).try_cast("int").alias("year"), "value_text")
