@@ -101,6 +101,6 @@ def read_indicator_csv(spark: SparkSession, path: str) -> DataFrame:
     schema = T.StructType([T.StructField(c, T.StringType()) for c in INDICATOR_CSV_COLUMNS])
     raw = (spark.read.option("sep", ";").option("header", "true").option("encoding", "UTF-8")
            .schema(schema).csv(path))
-    return raw.select(*[F.regexp_replace(F.col(c), "^\ufeff", "").alias(c) if c == "country_name" else F.col(c)
-                        for c in INDICATOR_CSV_COLUMNS[:4]],
-                      F.trim(F.col("year")).try_cast("int").alias("year"), "value_text")
+    # The byte-order mark sits on the header line, which the reader skips.
+    return raw.select(*INDICATOR_CSV_COLUMNS[:4], F.trim(F.col("year")).try_cast("int").alias("year"),
+                      "value_text")
