@@ -87,8 +87,10 @@ def top_sellers_by_month(purchases: DataFrame, shoppers: DataFrame, item_version
     orders = (distinct_orders(purchases.where(in_period("ordered_at", year)),
                               ["order_id", "item_id", "seller_id", "ordered_at"])
               .join(items, "item_id", "inner"))
+    # One row per order after ``distinct_orders``: a plain count is the
+    # distinct order count, leaving one distinct aggregate (items).
     per_month = (orders.groupBy(F.month("ordered_at").cast("int").alias("month"), "seller_id")
-                 .agg(F.count_distinct("order_id").alias("order_count"),
+                 .agg(F.count("order_id").alias("order_count"),
                       F.count_distinct("item_id").alias("distinct_items"),
                       F.sum("price").alias("revenue")))
     named_sellers = per_month.join(
@@ -277,7 +279,7 @@ def seller_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     orders = priced_orders(t.purchases, t.item_versions)
     return (orders.groupBy("seller_id", *year_month("ordered_at"), "category_id")
             .agg(F.sum("price").cast("decimal(28,2)").alias("revenue"),
-                 F.count_distinct("order_id").alias("order_count")))
+                 F.count("order_id").alias("order_count")))
 
 
 SELLER_MONTHLY_REVENUE_SQL = f"""
@@ -327,7 +329,7 @@ def category_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
     orders = priced_orders(t.purchases, t.item_versions)
     cats = F.broadcast(t.categories.select("category_id", "category_name", "category_path"))
     per_month = (orders.groupBy("category_id", *year_month("ordered_at"))
-                 .agg(F.count_distinct("order_id").alias("order_count"),
+                 .agg(F.count("order_id").alias("order_count"),
                       F.count_distinct("seller_id").alias("seller_count"),
                       F.sum("price").cast("decimal(28,2)").alias("revenue")))
     return (per_month.join(cats, "category_id", "inner")
