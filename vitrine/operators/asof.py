@@ -19,7 +19,7 @@ events and versions are ever formed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -77,10 +77,6 @@ def asof_lookup(events: DataFrame, versions: DataFrame, key: str, event_time: st
     return resolved.select(*[F.col(f"_e.{c}").alias(c) for c in ev_cols], F.col(out))
 
 
-def struct_field(c: str, field: str) -> Column:
-    return F.col(c).getField(field)
-
-
 def previous_in_order(df: DataFrame, key: str, time_col: str, order_fields: list[str],
                       out: str = "previous") -> DataFrame:
     """Each distinct row with ``out``: the row just before it among rows of its key.
