@@ -7,7 +7,8 @@ price (``fipe_price``) of 0 means "unknown" and is treated as missing
 wherever means or correlations use it; profiles count it as stored.
 
 Each profile is one aggregation (one scan) whose single result row is
-unpivoted into one row per column.
+unpivoted into one row per column.  Group tables come back in key order;
+they hold one row per group, so the final sort is small.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ def group_means(df: DataFrame, keys: list[str], measure: str = "price") -> DataF
     overall mean over all rows."""
     overall = df.select(F.avg(F.col(measure).cast("double"))).scalar()
     groups = df.dropna(subset=keys).groupBy(*keys).agg(F.avg(F.col(measure).cast("double")).alias("mean_price"))
-    return groups.select(*keys, "mean_price", overall.alias("overall_mean"))
+    return groups.select(*keys, "mean_price", overall.alias("overall_mean")).orderBy(*keys)
 
 
 def group_vs_overall_mean(spark: SparkSession, folder: str, keys=("brand",), measure: str = "price") -> DataFrame:
@@ -56,7 +57,8 @@ def price_guide_means(df: DataFrame) -> DataFrame:
     guide = zero_as_null("fipe_price").cast("double")
     return (df.where(F.col("brand").isNotNull()).groupBy("brand")
             .agg(F.avg(F.col("price").cast("double")).alias("mean_price"), F.avg(guide).alias("mean_guide"),
-                 F.count(F.lit(1)).alias("listing_count"), F.count(guide).alias("guide_count")))
+                 F.count(F.lit(1)).alias("listing_count"), F.count(guide).alias("guide_count"))
+            .orderBy("brand"))
 
 
 def price_vs_guide(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,7 +83,8 @@ def guide_ratio(df: DataFrame, paired: bool = False) -> DataFrame:
     means = (df.where(F.col("brand").isNotNull() & F.col("transmission_type").isNotNull())
              .groupBy("brand", "transmission_type")
              .agg(F.avg(price).alias("mean_price"), F.avg(guide).alias("mean_guide")))
-    return means.withColumn("ratio_pct", percent(F.col("mean_price"), F.col("mean_guide")))
+    return (means.withColumn("ratio_pct", percent(F.col("mean_price"), F.col("mean_guide")))
+            .orderBy("brand", "transmission_type"))
 
 
 def price_to_guide_ratio(spark: SparkSession, folder: str, paired: bool = False) -> DataFrame:
@@ -228,7 +231,8 @@ def price_mileage_trend(df: DataFrame) -> DataFrame:
     slope, intercept = least_squares("price", "kilometers")
     return (rows.groupBy("brand")
             .agg(F.count(F.lit(1)).alias("n"), slope.alias("slope"), intercept.alias("intercept"),
-                 pearson("price", "kilometers").alias("correlation")))
+                 pearson("price", "kilometers").alias("correlation"))
+            .orderBy("brand"))
 
 
 def price_kilometers_trend(spark: SparkSession, folder: str) -> DataFrame:

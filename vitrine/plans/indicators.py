@@ -64,7 +64,8 @@ def series_values(typed: DataFrame) -> DataFrame:
 
 
 def indicator_series(spark: SparkSession, folder: str) -> DataFrame:
-    return series_values(parse_values(Tables(spark, folder).indicator_values))
+    """Summed value per series and year, series in year order."""
+    return series_values(parse_values(Tables(spark, folder).indicator_values)).orderBy(*SERIES, "year")
 
 
 INDICATOR_SERIES_SQL = f"""
@@ -91,7 +92,7 @@ def indicator_comparison(spark: SparkSession, folder: str, primary: str = PRIMAR
     """Population beside the share of internet users per country and year."""
     typed = parse_values(Tables(spark, folder).indicator_values)
     return compare_series(typed, primary, secondary, start, end).select(
-        "country_code", "year", "primary_value", "secondary_value")
+        "country_code", "year", "primary_value", "secondary_value").orderBy("country_code", "year")
 
 
 INDICATOR_COMPARISON_SQL = f"""
