@@ -162,7 +162,14 @@ def _key_conflict_flag(df: DataFrame, key: str) -> DataFrame:
 
 
 def table_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
-    """One integrity summary per sales table: repeats, key, reference, null and width violations."""
+    """One integrity summary per sales table: repeats, key, reference, null and width violations.
+
+    Each table is first grouped into its distinct rows with a copy count (one
+    shuffle, with map-side merging of copies); the key, reference, null and
+    width checks then run on the distinct rows and are weighted by their
+    copies, so repeated rows are counted each time without being shuffled
+    again.
+    """
     t = Tables(spark, folder)
     parents = {}
     for child, col, parent, pcol in S.FOREIGN_KEYS:
@@ -170,26 +177,33 @@ def table_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
     out = []
     for table in S.SALES_SCHEMAS:
         df = t.get(table)
-        cols = df.columns
+        rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
         key = S.PRIMARY_KEYS.get(table)
-        flagged = _key_conflict_flag(df, key) if key else df.withColumn("_key_bad", F.lit(False))
+        if key:
+            shared = (rows.groupBy(key).agg(F.count(F.lit(1)).alias("_versions"))
+                      .where(F.col("_versions") > 1).select(key, F.lit(True).alias("_shared")))
+            rows = (rows.join(shared, key, "left")
+                    .withColumn("_key_bad", F.col(key).isNull() | F.coalesce(F.col("_shared"), F.lit(False))))
+        else:
+            rows = rows.withColumn("_key_bad", F.lit(False))
         orphan = F.lit(False)
         for i, (col, parent, pcol) in enumerate(parents.get(table, [])):
             keys = (t.get(parent).select(F.col(pcol).alias(f"_p{i}")).where(F.col(f"_p{i}").isNotNull())
                     .distinct().withColumn(f"_found{i}", F.lit(True)))
-            flagged = flagged.join(keys, F.col(col) == F.col(f"_p{i}"), "left")
+            rows = rows.join(keys, F.col(col) == F.col(f"_p{i}"), "left")
             orphan = orphan | (F.col(col).isNotNull() & F.col(f"_found{i}").isNull())
-        summary = flagged.agg(
-            F.count(F.lit(1)).alias("row_count"),
-            F.count_if(F.col("_key_bad")).alias("key_violations"),
-            F.count_if(orphan).alias("orphan_rows"),
-            F.count_if(_null_violation(table)).alias("null_violations"),
-            F.count_if(_width_violation(table)).alias("width_violations"))
-        distinct = df.select(*cols).distinct().select(F.count(F.lit(1))).scalar()
-        out.append(summary.select(
-            F.lit(table).alias("table_name"), "row_count",
-            (F.col("row_count") - distinct).alias("exact_repeats"),
-            "key_violations", "orphan_rows", "null_violations", "width_violations"))
+
+        def weighted(flag):
+            return F.coalesce(F.sum(F.when(flag, F.col("_copies"))), F.lit(0)).cast("bigint")
+        out.append(rows.agg(
+            F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("row_count"),
+            F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("bigint").alias("exact_repeats"),
+            weighted(F.col("_key_bad")).alias("key_violations"),
+            weighted(orphan).alias("orphan_rows"),
+            weighted(_null_violation(table)).alias("null_violations"),
+            weighted(_width_violation(table)).alias("width_violations"))
+            .select(F.lit(table).alias("table_name"), "row_count", "exact_repeats", "key_violations",
+                    "orphan_rows", "null_violations", "width_violations"))
     return _union_all(out)
 
 
