@@ -53,4 +53,4 @@ def test_integrity_report_and_load(spark, work_dir):
     assert load["shoppers"] == (5, 2, 2)
     assert load["purchases"] == (4, 2, 2)
     rejected = spark.read.parquet(f"{work_dir}/typed/shoppers_rejected").collect()
-    assert sorted(r.reasons[0] for r in rejected) == ["null:last_name", "too_long:first_name"]
+    assert sorted((r.reasons[0], r.copies) for r in rejected) == [("null:last_name", 1), ("too_long:first_name", 1)]

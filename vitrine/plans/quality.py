@@ -152,15 +152,6 @@ def _width_violation(table: str) -> Column:
     return reduce(lambda a, b: a | b, [F.coalesce(F.char_length(c) > w, F.lit(False)) for c, w in widths.items()])
 
 
-def _key_conflict_flag(df: DataFrame, key: str) -> DataFrame:
-    """Add ``_key_bad``: the key is null or shared with a different row."""
-    conflicted = (key_groups(df, key).where(F.col("distinct_rows") > 1)
-                  .select(key, F.lit(True).alias("_shared")))
-    return (df.join(conflicted, key, "left")
-            .withColumn("_key_bad", F.col(key).isNull() | F.coalesce(F.col("_shared"), F.lit(False)))
-            .drop("_shared"))
-
-
 def table_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
     """One integrity summary per sales table: repeats, key, reference, null and width violations.
 
@@ -237,43 +228,58 @@ TABLE_INTEGRITY_REPORT_SQL = _integrity_sql()
 # ---------------------------------------------------------------------------
 # Typed load with rejects
 
-def reject_reasons(df: DataFrame, table: str) -> DataFrame:
-    """Add ``reasons`` (array of strings, empty when the row is accepted)."""
+def distinct_rows_with_copies(df: DataFrame) -> DataFrame:
+    """Distinct rows of ``df`` with ``_copies``, the number of rows equal to each."""
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+
+
+def reject_reasons(rows: DataFrame, table: str) -> DataFrame:
+    """Add ``reasons`` (array of strings, empty when accepted) to distinct rows of a table.
+
+    ``rows`` are distinct rows (see ``distinct_rows_with_copies``); a key held
+    by more than one of them is in conflict.
+    """
     key = S.PRIMARY_KEYS.get(table)
     checks: list[tuple[str, Column]] = [
         (f"null:{c}", F.col(c).isNull()) for c in S.required_columns(table)]
     checks += [(f"too_long:{c}", F.coalesce(F.char_length(c) > w, F.lit(False)))
                for c, w in S.TEXT_WIDTHS[table].items()]
     if key:
-        df = _key_conflict_flag(df, key)
-        checks.append((f"key_conflict:{key}", F.col(key).isNotNull() & F.col("_key_bad")))
+        shared = (rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_versions"))
+                  .where(F.col("_versions") > 1).select(key, F.lit(True).alias("_shared")))
+        rows = rows.join(shared, key, "left")
+        checks.append((f"key_conflict:{key}", F.coalesce(F.col("_shared"), F.lit(False))))
     else:
-        df = df.withColumn("_key_bad", F.lit(False))
+        rows = rows.withColumn("_shared", F.lit(None).cast("boolean"))
     reasons = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]), lambda r: r.isNotNull())
-    return df.withColumn("reasons", reasons).drop("_key_bad")
+    return rows.withColumn("reasons", reasons).drop("_shared")
 
 
 def load_sales_tables(spark: SparkSession, folder: str, target: str) -> DataFrame:
     """Write one typed table per sales table under ``target`` and the rejected
-    rows (with the source table and every reason) beside it; return the load
-    summary.  A rerun replaces both outputs.
+    rows (with the source table, every reason and their number of copies)
+    beside it; return the load summary.  A rerun replaces both outputs.
+
+    Rows are grouped into distinct rows first, so accepted rows are written
+    once each and the checks run on distinct rows only.
     """
     t = Tables(spark, folder)
     summaries = []
     for table, schema in S.SALES_SCHEMAS.items():
         src = t.get(table)
         typed = src.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        cols = typed.columns
         # Both outputs come from the same flagged rows; keep them for the two
-        # writes instead of repeating the key-conflict join (a lost block is
-        # recomputed from the source).
-        flagged = reject_reasons(typed, table).persist(StorageLevel.MEMORY_AND_DISK)
-        accepted = flagged.where(F.size("reasons") == 0).drop("reasons").dropDuplicates()
-        rejected = flagged.where(F.size("reasons") > 0).withColumn("source_table", F.lit(table))
-        accepted.write.mode("overwrite").parquet(f"{target}/{table}")
-        rejected.write.mode("overwrite").parquet(f"{target}/{table}_rejected")
+        # writes (a lost block is recomputed from the source).
+        flagged = reject_reasons(distinct_rows_with_copies(typed), table).persist(StorageLevel.MEMORY_AND_DISK)
+        flagged.where(F.size("reasons") == 0).select(*cols).write.mode("overwrite").parquet(f"{target}/{table}")
+        (flagged.where(F.size("reasons") > 0)
+         .select(*cols, "reasons", F.col("_copies").alias("copies"), F.lit(table).alias("source_table"))
+         .write.mode("overwrite").parquet(f"{target}/{table}_rejected"))
         flagged.unpersist()
         loaded = spark.read.parquet(f"{target}/{table}").select(F.count(F.lit(1))).scalar()
-        rejects = spark.read.parquet(f"{target}/{table}_rejected").select(F.count(F.lit(1))).scalar()
+        rejects = (spark.read.parquet(f"{target}/{table}_rejected")
+                   .select(F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint")).scalar())
         read = src.agg(F.count(F.lit(1)).alias("rows_read"))
         summaries.append(read.select(F.lit(table).alias("table_name"), "rows_read",
                                      loaded.alias("rows_loaded"), rejects.alias("rows_rejected")))
