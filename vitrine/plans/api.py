@@ -202,3 +202,49 @@ def listing_csv_round_trip(spark: SparkSession, folder: str, target: str | None
 
 
 LISTING_CSV_ROUND_TRIP_SQL = f"SELECT {', '.join(ROUND_TRIP_COLUMNS)} FROM listing_exports"
+
+
+# A body is usable when it is one valid JSON object.
+_DUCK_GOOD_BODY = ("coalesce(CASE WHEN json_valid(body) THEN json_type(CAST(body AS JSON)) = 'OBJECT' END, false)")
+
+HIT_DETAIL_STATUS_SQL = f"""
+WITH hits AS ({SEARCH_HITS_SQL}),
+d AS (SELECT listing_id, http_status, http_status = 200 AND {_DUCK_GOOD_BODY} AS ok,
+             row_number() OVER (PARTITION BY listing_id ORDER BY requested_at DESC, http_status DESC,
+                                (http_status = 200 AND {_DUCK_GOOD_BODY}) DESC) AS rn
+      FROM detail_responses)
+SELECT h.spec_id, h.position, h.listing_id, d.http_status AS detail_status, coalesce(d.ok, false) AS detail_ok
+FROM hits h LEFT JOIN d ON d.listing_id = h.listing_id AND d.rn = 1
+"""
+
+FETCH_FAILURE_REPORT_SQL = f"""
+WITH calls AS (
+  SELECT 'search' AS stage, CAST(spec_id AS VARCHAR) AS key, http_status, NOT {_DUCK_GOOD_BODY} AS bad,
+         http_status = 200 AND {_DUCK_GOOD_BODY} AS good FROM search_responses
+  UNION ALL
+  SELECT 'detail', listing_id, http_status, NOT {_DUCK_GOOD_BODY}, http_status = 200 AND {_DUCK_GOOD_BODY}
+  FROM detail_responses),
+ever AS (SELECT stage, key, bool_or(good) AS ever_good FROM calls GROUP BY stage, key)
+SELECT c.stage, c.http_status, count(*) AS attempts, count(*) FILTER (WHERE c.bad) AS bad_bodies,
+       count(DISTINCT c.key) AS distinct_keys, count(DISTINCT c.key) FILTER (WHERE NOT e.ever_good) AS never_succeeded
+FROM calls c JOIN ever e ON e.stage = c.stage AND e.key = c.key
+GROUP BY c.stage, c.http_status
+"""
+
+_DUCK_DOCUMENT_TYPE = (
+    '{"id": "VARCHAR", "site_id": "VARCHAR", "title": "VARCHAR", "category_id": "VARCHAR", '
+    '"price": "DECIMAL(18,2)", "base_price": "DECIMAL(18,2)", "original_price": "DECIMAL(18,2)", '
+    '"location": {"city": {"name": "VARCHAR"}, "state": {"name": "VARCHAR"}, "country": {"name": "VARCHAR"}}, '
+    '"attributes": [{"id": "VARCHAR", "name": "VARCHAR", "value_name": "VARCHAR"}]}')
+
+LAND_LISTING_DOCUMENTS_SQL = f"""
+WITH good AS (
+  SELECT listing_id, requested_at, body,
+         row_number() OVER (PARTITION BY listing_id ORDER BY requested_at DESC, body DESC) AS rn
+  FROM detail_responses WHERE http_status = 200 AND {_DUCK_GOOD_BODY}),
+d AS (SELECT listing_id, requested_at, json_transform(body, '{_DUCK_DOCUMENT_TYPE}') AS doc FROM good WHERE rn = 1)
+SELECT listing_id, requested_at, doc.id AS id, doc.site_id AS site_id, doc.title AS title,
+       doc.category_id AS category_id, doc.price AS price, doc.base_price AS base_price,
+       doc.original_price AS original_price, doc.location AS location, doc.attributes AS attributes
+FROM d
+"""
