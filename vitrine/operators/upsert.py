@@ -62,10 +62,12 @@ def merge_into(spark: SparkSession, table: str, batch: DataFrame, key: str | lis
         combined = stored.unionByName(winners)
         merged = latest_per_key(combined, [*keys, BUCKET], order[0], order[1:] + rest)
         merged.select(*columns, BUCKET).write.mode("overwrite").parquet(staging)
-        (spark.read.parquet(staging).write.mode("overwrite")
+        # Rows are clustered by bucket before the partitioned write, so each
+        # bucket folder gets one file per write instead of one per task.
+        (spark.read.parquet(staging).repartition(BUCKET).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(table))
     else:
-        winners.write.mode("overwrite").partitionBy(BUCKET).parquet(table)
+        winners.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(table)
 
 
 def read_keyed(spark: SparkSession, table: str, columns: list[str]) -> DataFrame:
