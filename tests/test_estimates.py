@@ -132,3 +132,16 @@ def test_fetch_failures_match_pandas(spark, data_root):
     got = {(r.stage, r.http_status): (r.attempts, r.bad_bodies, r.distinct_keys, r.never_succeeded)
            for r in api.fetch_failure_report(spark, folder).collect()}
     assert got == expected
+
+
+def test_price_outlier_scores_match_pandas(spark, data_root):
+    exports = spark.read.parquet(f"{data_root}/sf0.01/listing_exports.parquet")
+    scored = models.price_residuals(exports).toPandas()
+    for brand, g in scored.groupby("brand"):
+        med = np.median(g.residual)
+        mad = np.median(np.abs(g.residual - med))
+        assert abs(g.brand_median.iloc[0] - med) < 1e-9 and abs(g.brand_mad.iloc[0] - mad) < 1e-9
+        if mad > 0:
+            assert np.allclose(g.robust_z, (g.residual - med) / (1.4826 * mad))
+    flagged = set(models.listing_price_outliers(spark, f"{data_root}/sf0.01").toPandas().row_index)
+    assert flagged == set(scored[scored.robust_z.abs() > 3.5].row_index)

@@ -12,6 +12,8 @@
   vehicle year, mileage and transmission, fitted with Spark ML (the normal
   equations are aggregated across the cluster; only the small coefficient
   vector lives on the driver).
+* ``listing_price_outliers``: listings far from that model's estimate,
+  judged against the spread of their own brand.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.operators.stats import exact_quantiles
 from vitrine.sources.tables import Tables
 
 RATIO_LEVELS = (("brand", "vehicle_year"), ("brand",), ())
@@ -99,3 +102,38 @@ def listing_price_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the price model on the export and score every training row."""
     rows = price_training_rows(Tables(spark, folder).listing_exports)
     return fit_and_score(rows, rows)
+
+
+def price_residuals(exports: DataFrame) -> DataFrame:
+    """Every training row with its model estimate and a robust score of how far it is.
+
+    ``residual`` is log(price) minus log(estimate); within each brand it is
+    centred on the brand's median residual and scaled by 1.4826 times the
+    median absolute deviation (a robust standard deviation).  Medians are
+    exact, computed with the distributed quantile operator.
+    """
+    rows = price_training_rows(exports)
+    scored = (fit_and_score(rows, rows).join(rows.select("row_index", "brand", "log_price"), "row_index")
+              .withColumn("residual", F.col("log_price") - F.log("predicted_price")))
+    center = (exact_quantiles(scored, "residual", [0.5], groups=["brand"])
+              .select("brand", F.col("quantile").alias("brand_median")))
+    spread = scored.join(center, "brand").withColumn("_dev", F.abs(F.col("residual") - F.col("brand_median")))
+    mad = (exact_quantiles(spread, "_dev", [0.5], groups=["brand"])
+           .select("brand", F.col("quantile").alias("brand_mad")))
+    scale = F.lit(1.4826) * F.col("brand_mad")
+    return (spread.join(mad, "brand")
+            .select("row_index", "brand", F.exp("log_price").alias("price"), "predicted_price", "residual",
+                    "brand_median", "brand_mad",
+                    F.try_divide(F.col("residual") - F.col("brand_median"), F.nullif(scale, F.lit(0.0)))
+                    .alias("robust_z")))
+
+
+def listing_price_outliers(spark: SparkSession, folder: str, threshold: float = 3.5) -> DataFrame:
+    """Listings whose asking price is far from the model's estimate for comparable cars.
+
+    A listing is reported when its robust score (see ``price_residuals``) is
+    above ``threshold`` in absolute value.
+    """
+    scored = price_residuals(Tables(spark, folder).listing_exports)
+    return scored.where(F.abs(F.col("robust_z")) > threshold).select(
+        "row_index", "brand", "price", "predicted_price", "residual", "robust_z")
