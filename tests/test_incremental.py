@@ -70,3 +70,24 @@ def test_purchase_dedup_stream_holds_each_order_once(spark, data_root, work_dir)
                                      files_per_batch=2)
     expected = spark.read.parquet(f"{data_root}/odd/purchases.parquet").distinct()
     assert _sorted(got) == _sorted(expected)
+
+
+def test_streams_resume_after_a_stop(spark, data_root, work_dir):
+    purchases = spark.read.parquet(f"{data_root}/odd/purchases.parquet")
+    src = f"{work_dir}/src/purchases.parquet"
+    early = purchases.where(F.col("ordered_at") < F.lit(dt.datetime(2020, 6, 1)).cast("timestamp_ntz"))
+    early.repartition(3).write.parquet(src)
+    counts = dict(target=f"{work_dir}/counts", checkpoint=f"{work_dir}/counts_ckpt", files_per_batch=1)
+    orders = dict(target=f"{work_dir}/orders", checkpoint=f"{work_dir}/orders_ckpt", files_per_batch=1)
+    jobs.seller_sales_stream(spark, f"{work_dir}/src", **counts)
+    jobs.purchase_dedup_stream(spark, f"{work_dir}/src", **orders)
+    # After the stop, every purchase arrives: later rows, and the early ones sent again.
+    purchases.repartition(4).write.mode("append").parquet(src)
+    got_counts = jobs.seller_sales_stream(spark, f"{work_dir}/src", **counts)
+    got_orders = jobs.purchase_dedup_stream(spark, f"{work_dir}/src", **orders)
+    cancelled = F.lower(F.trim("status")) == "cancelled"
+    expected = (purchases.groupBy("seller_id", F.year("ordered_at").cast("int").alias("year"),
+                                  F.month("ordered_at").cast("int").alias("month"))
+                .agg(F.count_distinct("order_id"), F.count_distinct(F.when(cancelled, F.col("order_id")))))
+    assert _sorted(got_counts) == _sorted(expected)
+    assert _sorted(got_orders) == _sorted(purchases.distinct())

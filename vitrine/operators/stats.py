@@ -41,7 +41,9 @@ def exact_quantiles(df: DataFrame, value: str, probabilities: list[float],
     """Exact interpolated quantiles of ``value`` per group.
 
     Returns one row per (group, p) that has at least one non-null value, with
-    column ``quantile`` (double).
+    column ``quantile`` (double).  Group columns are matched with equality,
+    so rows whose group columns are null are left out; filter or fill them
+    first when they form a group of their own.
     """
     groups = list(groups)
     vals = df.select(*groups, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
