@@ -48,7 +48,8 @@ def exact_quantiles(df: DataFrame, value: str, probabilities: list[float],
     groups = list(groups)
     vals = df.select(*groups, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     numbered = ordered_index(vals, [F.col("_v").asc()], groups=groups, name="_i", start=0)
-    counts = vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
+    # The numbered rows are checkpointed; counting them does not rerun the input.
+    counts = numbered.groupBy(*groups).agg((F.max("_i") + 1).alias("_n"))
     probs = F.array(*[F.lit(float(p)) for p in probabilities])
     wanted = (counts.select(*groups, "_n", F.explode(probs).alias("p"))
               .withColumn("_pos", (F.col("_n") - 1) * F.col("p"))
