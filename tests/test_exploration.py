@@ -95,3 +95,15 @@ def test_exact_quantiles_match_numpy(spark):
         arr = np.array(values[g::3])
         for p in (0.25, 0.5, 0.9):
             assert abs(got[(g, p)] - np.quantile(arr, p)) < 1e-12
+
+
+def test_exact_quantiles_large_group_path_agrees(spark):
+    values = [float(x) for x in np.random.default_rng(3).normal(size=600)]
+    df = spark.createDataFrame([(i % 2, v) for i, v in enumerate(values)], "g int, v double")
+    small = {(r.g, r.p): r.quantile for r in exact_quantiles(df, "v", [0.1, 0.5, 0.99], groups=["g"]).collect()}
+    large = {(r.g, r.p): r.quantile
+             for r in exact_quantiles(df, "v", [0.1, 0.5, 0.99], groups=["g"], group_limit=250).collect()}
+    whole = exact_quantiles(df, "v", [0.5], group_limit=10).first().quantile
+    assert small.keys() == large.keys()
+    assert all(abs(small[k] - large[k]) < 1e-12 for k in small)
+    assert abs(whole - np.quantile(values, 0.5)) < 1e-12
