@@ -3,6 +3,7 @@
 from decimal import Decimal
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from vitrine.operators.ordering import ordered_index
@@ -77,11 +78,14 @@ def test_year_coverage_gaps(spark):
     assert (r.first_year, r.last_year, r.years_present, r.duplicate_rows, r.missing_years) == (2000, 2003, 3, 1, [2001])
 
 
-def test_ordered_index_matches_row_number(spark):
+@pytest.mark.parametrize("limit", [None, 600, 1_000_000])
+def test_ordered_index_matches_row_number(spark, limit):
     df = spark.range(0, 5000).select((F.col("id") % 7).alias("g"), (F.col("id") * 7919 % 5003).alias("v"),
                                      F.col("id"))
-    got = ordered_index(df, [F.col("v").desc(), F.col("id")], groups=["g"], name="i", start=1, num_partitions=6)
+    got = ordered_index(df, [F.col("v").desc(), F.col("id")], groups=["g"], name="i", start=1, num_partitions=6,
+                        group_limit=limit)
     pdf = got.toPandas()
+    assert len(pdf) == 5000
     for _, grp in pdf.groupby("g"):
         expected = grp.sort_values(["v", "id"], ascending=[False, True])
         assert list(expected.i) == list(range(1, len(grp) + 1))

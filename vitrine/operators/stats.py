@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.operators.ordering import ordered_index
+from vitrine.operators.ordering import range_index
 
 
 def pearson(y: Column | str, x: Column | str) -> Column:
@@ -38,7 +38,7 @@ def least_squares(y: Column | str, x: Column | str) -> tuple[Column, Column]:
 
 def _quantiles_by_rank(vals: DataFrame, probabilities: list[float], groups: list[str]) -> DataFrame:
     """Exact quantiles of ``_v`` from the distributed ordered index (any group size)."""
-    numbered = ordered_index(vals, [F.col("_v").asc()], groups=groups, name="_i", start=0)
+    numbered = range_index(vals, [F.col("_v").asc()], groups=groups, name="_i", start=0)
     # The numbered rows are checkpointed; counting them does not rerun the input.
     counts = numbered.groupBy(*groups).agg((F.max("_i") + 1).alias("_n"))
     probs = F.array(*[F.lit(float(p)) for p in probabilities])
