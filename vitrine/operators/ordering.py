@@ -17,6 +17,7 @@ once, and a lost executor is recovered from the checkpoint files.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +42,9 @@ def ordered_index(df: DataFrame, order: list[Column | str], groups: list[str] |
     groups = list(groups)
     if group_limit is None:
         return range_index(df, order, groups, name, start, num_partitions)
+    # The input is read by the size check and again by the numbering; keep it
+    # (a lost block is recomputed from its lineage).
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     sizes = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_rows"))
     large = sizes.where(F.col("_rows") > group_limit).select(*[F.col(g).alias(f"_L_{g}") for g in groups])
     window = Window.partitionBy(*groups).orderBy(*[_sort_key(c) for c in order])

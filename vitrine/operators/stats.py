@@ -12,6 +12,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,6 +83,9 @@ def exact_quantiles(df: DataFrame, value: str, probabilities: list[float],
     """
     groups = list(groups)
     vals = df.select(*groups, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    # The values are read by the size check and again by the quantiles; keep
+    # them (a lost block is recomputed from its lineage).
+    vals = vals.persist(StorageLevel.MEMORY_AND_DISK)
     sizes = vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
     large = sizes.where(F.col("_n") > group_limit).select(*groups)
     if large.isEmpty():
