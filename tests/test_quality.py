@@ -10,6 +10,7 @@ T0 = dt.datetime(2020, 1, 1)
 
 
 def _tables(spark, folder):
+    # People, ids and contact details below are made up for the test.
     person = ("f", "Silva", "f", dt.date(1990, 1, 1), "12345678901", "a@b.c", "5511", "Rua", "ap 1", "Centro",
               "01000000", "Cidade", "SP", "vendedor")
     shoppers = [(1,) + person, (1,) + person, (2,) + person,                 # exact copy of 1

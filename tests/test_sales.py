@@ -14,7 +14,7 @@ T0 = dt.datetime(2020, 1, 15, 10, 0)
 
 
 def shoppers(spark, rows):
-    """rows: (customer_id, first_name, birth_date)."""
+    """rows: (customer_id, first_name, birth_date); the other fields are made up for the test."""
     full = [(cid, name, "Silva", "f", bd, "12345678901", None, None, "Rua A", None, "Centro", "01000000",
              "Cidade", "SP", "vendedor") for cid, name, bd in rows]
     return spark.createDataFrame(full, S.SHOPPERS)
