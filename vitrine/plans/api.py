@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from vitrine.functions.urls import search_url
 from vitrine.operators.ordering import ordered_index
 from vitrine.operators.versions import latest_per_key
-from vitrine.plans.listings import flatten_documents
+from vitrine.plans.listings import flatten_documents, flatten_sql
 from vitrine.session import warehouse_dir
 from vitrine.sources.schemas import FLAT_LISTING, LISTING_DOCUMENT, LISTING_EXPORT
 from vitrine.sources.tables import Tables
@@ -248,3 +248,20 @@ SELECT listing_id, requested_at, doc.id AS id, doc.site_id AS site_id, doc.title
        doc.original_price AS original_price, doc.location AS location, doc.attributes AS attributes
 FROM d
 """
+
+
+LISTING_EXPORT_SQL = f"""
+WITH docs AS ({LAND_LISTING_DOCUMENTS_SQL}),
+flat AS ({flatten_sql("docs")})
+SELECT row_number() OVER (ORDER BY {', '.join(f.name + ' NULLS FIRST' for f in FLAT_LISTING.fields)}) - 1
+         AS row_index, *
+FROM flat
+"""
+
+SEARCH_REQUEST_URLS_SQL = f"""
+SELECT spec_id, '{DEFAULT_SEARCH_URL}' || '?' || concat_ws('&',
+         'q=' || replace(url_encode(q), '%20', '+'),
+         'category=' || replace(url_encode(category), '%20', '+'),
+         'limit=' || CAST("limit" AS VARCHAR)) AS url
+FROM search_specs
+"""

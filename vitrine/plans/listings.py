@@ -99,7 +99,12 @@ def duck_transmission(x: str) -> str:
             f"WHEN starts_with(lower({x}), 'manual') THEN 'Manual' ELSE {x} END")
 
 
-LISTING_FLATTEN_SQL = f"""
+def flatten_sql(source: str) -> str:
+    """DuckDB statement flattening the listing documents of relation ``source``."""
+    return _FLATTEN_SQL_TEMPLATE.replace("{source}", source)
+
+
+_FLATTEN_SQL_TEMPLATE = f"""
 SELECT DISTINCT id, site_id, title, category_id,
   CAST(coalesce(price, 0) AS DECIMAL(18,2)) AS price, CAST(coalesce(base_price, 0) AS DECIMAL(18,2)) AS base_price,
   CAST(coalesce(original_price, 0) AS DECIMAL(18,2)) AS original_price,
@@ -110,10 +115,12 @@ SELECT DISTINCT id, site_id, title, category_id,
   {_duck_first('MODEL')} AS model, {_duck_first('TRANSMISSION')} AS transmission,
   {_duck_first('VEHICLE_YEAR')} AS vehicle_year,
   {duck_transmission(_duck_first('TRANSMISSION'))} AS transmission_type
-FROM listings
+FROM {{source}}
 WHERE len(list_filter(attributes, lambda a: a.id IN ({', '.join(repr(a) for a in WANTED_ATTRIBUTES)}))) > 0
 """
 
+LISTING_FLATTEN_SQL = flatten_sql("listings")
+
 
 # ---------------------------------------------------------------------------
 # Attribute rows

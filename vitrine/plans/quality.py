@@ -413,3 +413,16 @@ _SHAPE_COLUMNS = {"shoppers": 15, "categories": 4, "item_versions": 10, "purchas
 TABLE_SHAPE_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS row_count, CAST({n} AS INTEGER) AS column_count FROM {t}"
     for t, n in _SHAPE_COLUMNS.items())
+
+
+APPROX_BUYERS_PER_SELLER_MONTH_SQL = """
+SELECT seller_id, CAST(year(ordered_at) AS INTEGER) AS year, CAST(month(ordered_at) AS INTEGER) AS month,
+       count(DISTINCT buyer_id) AS buyers
+FROM purchases GROUP BY ALL
+"""
+
+APPROX_TOP_ITEMS_SQL = """
+WITH p AS (SELECT order_id, item_id FROM purchases WHERE item_id IS NOT NULL)
+SELECT item_id, count(DISTINCT order_id) AS order_count FROM p GROUP BY item_id
+HAVING count(DISTINCT order_id) >= 0.01 * (SELECT count(DISTINCT order_id) FROM p)
+"""

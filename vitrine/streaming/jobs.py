@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrine.operators.upsert import merge_into, read_keyed
-from vitrine.plans.api import good_documents
+from vitrine.plans.api import LAND_LISTING_DOCUMENTS_SQL, good_documents
 from vitrine.plans.snapshots import CURRENT_COLUMNS, upsert_item_versions
 from vitrine.session import job_dir, scratch_dir
 from vitrine.sources.schemas import ITEM_VERSIONS, LISTING_DOCUMENT, PURCHASES
@@ -193,3 +193,6 @@ SELECT item_id, item_name, brand, description, quantity, price, status, withdraw
     status DESC NULLS LAST, withdrawn_at DESC NULLS LAST, category_id DESC NULLS LAST) AS rn
   FROM item_versions WHERE item_id IS NOT NULL AND updated_at IS NOT NULL) WHERE rn = 1
 """
+
+LISTING_LANDING_STREAM_SQL = ("SELECT listing_id, requested_at, id, title, price, attributes FROM ("
+                              + LAND_LISTING_DOCUMENTS_SQL + ")")
