@@ -285,3 +285,18 @@ def listing_conflicts(spark: SparkSession, folder: str) -> DataFrame:
                          lambda x: x.isNotNull())
     return grouped.select("id", "row_count", "distinct_rows", (F.col("distinct_rows") > 1).alias("conflicting"),
                           differing.alias("differing_fields"))
+
+
+_CONFLICT_FIELDS = ("attributes", "base_price", "category_id", "location", "original_price", "price", "site_id",
+                    "title")
+
+# A field differs when it has two different values, or a value and a null.
+LISTING_CONFLICTS_SQL = f"""
+SELECT id, count(*) AS row_count,
+       count(DISTINCT ({', '.join(('id',) + _CONFLICT_FIELDS)})) AS distinct_rows,
+       count(DISTINCT ({', '.join(('id',) + _CONFLICT_FIELDS)})) > 1 AS conflicting,
+       list_filter([{', '.join(f"CASE WHEN count(DISTINCT {c}) > 1 OR (count({c}) > 0 AND count({c}) < count(*)) "
+                                f"THEN '{c}' END" for c in _CONFLICT_FIELDS)}], lambda x: x IS NOT NULL)
+         AS differing_fields
+FROM listings GROUP BY id HAVING count(*) > 1
+"""
