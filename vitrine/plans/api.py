@@ -40,6 +40,7 @@ def request_urls(specs: DataFrame, base_url: str = DEFAULT_SEARCH_URL) -> DataFr
 
 
 def search_request_urls(spark: SparkSession, folder: str, base_url: str = DEFAULT_SEARCH_URL) -> DataFrame:
+    """The request URL of every saved search."""
     return request_urls(Tables(spark, folder).search_specs, base_url)
 
 
@@ -53,6 +54,7 @@ def hits_of(responses: DataFrame) -> DataFrame:
 
 
 def search_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per listing hit of every usable landed search response, repeats kept."""
     return hits_of(Tables(spark, folder).search_responses)
 
 
@@ -75,6 +77,7 @@ def fetch_list(responses: DataFrame) -> DataFrame:
 
 
 def detail_fetch_list(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct listing ids to fetch, with how often and by how many searches they were found."""
     return fetch_list(Tables(spark, folder).search_responses)
 
 
@@ -155,6 +158,7 @@ def fetch_failures(search: DataFrame, details: DataFrame) -> DataFrame:
 
 
 def fetch_failure_report(spark: SparkSession, folder: str) -> DataFrame:
+    """API call outcomes per stage and status: attempts, unusable bodies, keys, keys never fetched."""
     t = Tables(spark, folder)
     return fetch_failures(t.search_responses, t.detail_responses)
 

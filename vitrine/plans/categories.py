@@ -134,6 +134,7 @@ def subtree_sales(purchases: DataFrame, item_versions: DataFrame, categories: Da
 
 
 def category_subtree_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Direct and subtree orders and revenue of every category, rolled up through parent links."""
     t = Tables(spark, folder)
     return subtree_sales(t.purchases, t.item_versions, t.categories)
 

@@ -43,6 +43,7 @@ def group_means(df: DataFrame, keys: list[str], measure: str = "price") -> DataF
 
 
 def group_vs_overall_mean(spark: SparkSession, folder: str, keys=("brand",), measure: str = "price") -> DataFrame:
+    """Mean asking price per brand beside the overall mean price."""
     return group_means(_exports(spark, folder), list(keys), measure)
 
 
@@ -88,6 +89,7 @@ def guide_ratio(df: DataFrame, paired: bool = False) -> DataFrame:
 
 
 def price_to_guide_ratio(spark: SparkSession, folder: str, paired: bool = False) -> DataFrame:
+    """Mean asking price as a percentage of mean guide price, by brand and transmission type."""
     return guide_ratio(_exports(spark, folder), paired)
 
 
@@ -122,6 +124,7 @@ def describe(df: DataFrame, columns=DESCRIBED) -> DataFrame:
 
 
 def listing_describe(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, sample std, extremes and interpolated quartiles of price, guide price and mileage."""
     return describe(_exports(spark, folder))
 
 
@@ -148,6 +151,7 @@ def null_counts(df: DataFrame) -> DataFrame:
 
 
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Null (or NaN) count of every column of the flat export."""
     return null_counts(_exports(spark, folder))
 
 
@@ -161,6 +165,7 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 
 def column_info(spark: SparkSession, folder: str) -> DataFrame:
+    """Position, name, Spark type and non-null count of every column of the flat export."""
     return column_profile(_exports(spark, folder))
 
 
@@ -188,6 +193,7 @@ def profile_report(df: DataFrame) -> DataFrame:
 
 
 def listing_profile_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Type, counts, distinct values and numeric mean of every column of the flat export."""
     return profile_report(_exports(spark, folder))
 
 
@@ -208,6 +214,7 @@ def correlation_matrix(df: DataFrame, columns=CORRELATED, zero_is_missing=("fipe
 
 
 def listing_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson correlation of every pair of price, guide price and mileage."""
     return correlation_matrix(_exports(spark, folder))
 
 
@@ -265,6 +272,7 @@ def top_priced(df: DataFrame, k: int = 5) -> DataFrame:
 
 
 def top_priced_listings(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The ``k`` most expensive listings of the export, ranked."""
     return top_priced(_exports(spark, folder), k)
 
 

@@ -28,6 +28,7 @@ def parse_values(raw: DataFrame) -> DataFrame:
 
 
 def parse_indicator_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Indicator rows with their published text parsed into exact decimals."""
     return parse_values(Tables(spark, folder).indicator_values)
 
 
@@ -51,6 +52,7 @@ def write_extract(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame
 
 
 def indicator_extract(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the typed indicator rows as a Parquet extract (rerun replaces it) and read it back."""
     target = target or f"{warehouse_dir(spark)}/indicator_extract"
     return write_extract(spark, Tables(spark, folder).indicator_values, target)
 
@@ -144,26 +146,32 @@ def _windows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def indicator_running_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Cumulative sum of each yearly series."""
     return _windows(spark, folder).select(*SERIES, "year", "value", "running_total")
 
 
 def indicator_percent_of_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Each year's value as a percentage of its series total."""
     return _windows(spark, folder).select(*SERIES, "year", "pct_of_total")
 
 
 def indicator_period_difference(spark: SparkSession, folder: str) -> DataFrame:
+    """Change of each value from the previous present year of its series."""
     return _windows(spark, folder).select(*SERIES, "year", "difference")
 
 
 def indicator_percent_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Relative change, in percent, from the previous present year of its series."""
     return _windows(spark, folder).select(*SERIES, "year", "pct_change")
 
 
 def indicator_cumulative_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Running total of each series as a percentage of the series total."""
     return _windows(spark, folder).select(*SERIES, "year", "cumulative_share")
 
 
 def indicator_running_total_difference(spark: SparkSession, folder: str) -> DataFrame:
+    """Change of the running total from the previous present year."""
     return _windows(spark, folder).select(*SERIES, "year", "running_difference")
 
 
@@ -215,6 +223,7 @@ def year_coverage(typed: DataFrame) -> DataFrame:
 
 
 def indicator_year_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Years each series covers, repeated source rows, and the years missing inside its span."""
     return year_coverage(parse_values(Tables(spark, folder).indicator_values))
 
 

@@ -134,6 +134,7 @@ def explode_wanted(docs: DataFrame, attributes=WANTED_ATTRIBUTES) -> DataFrame:
 
 
 def wanted_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per wanted attribute element of every listing, with its position in the array."""
     return explode_wanted(Tables(spark, folder).listings)
 
 
@@ -165,6 +166,7 @@ def first_values(docs: DataFrame) -> DataFrame:
 
 
 def attribute_first_value(spark: SparkSession, folder: str) -> DataFrame:
+    """One value per listing and attribute id: the first non-null value in array order."""
     return first_values(Tables(spark, folder).listings)
 
 
@@ -207,6 +209,7 @@ def pivot_attributes(docs: DataFrame, max_columns: int = 10000) -> DataFrame:
 
 
 def attribute_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """Every attribute id found in the listings as its own column, one row per listing id."""
     return pivot_attributes(Tables(spark, folder).listings)
 
 
@@ -220,16 +223,19 @@ def attribute_texts(docs: DataFrame, attribute_id: str) -> DataFrame:
 
 
 def clean_money_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct guide-price text beside the amount it cleans to (0 when unreadable)."""
     texts = attribute_texts(Tables(spark, folder).listings, "FIPE_PRICE")
     return texts.select("raw_text", clean_money(F.col("raw_text")).alias("amount"))
 
 
 def clean_kilometers_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct mileage text beside the number it cleans to (null when unreadable)."""
     texts = attribute_texts(Tables(spark, folder).listings, "KILOMETERS")
     return texts.select("raw_text", clean_kilometers(F.col("raw_text")).alias("kilometers"))
 
 
 def canonical_transmission_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct transmission text beside its canonical label."""
     texts = attribute_texts(Tables(spark, folder).listings, "TRANSMISSION")
     return texts.select("raw_text", canonical_transmission(F.col("raw_text")).alias("transmission_type"))
 

@@ -162,6 +162,7 @@ def sellers_with_birthday(purchases: DataFrame, shoppers: DataFrame, year: int =
 
 def birthday_sellers(spark: SparkSession, folder: str, year: int = 2020, month: int = 1,
                      more_than: int = 1500, as_of: dt.date | None = None) -> DataFrame:
+    """Sellers whose birthday is ``as_of`` (default today) with more than ``more_than`` orders in the month."""
     t = Tables(spark, folder)
     return sellers_with_birthday(t.purchases, t.shoppers, year, month, more_than, as_of)
 
@@ -382,6 +383,7 @@ def latest_versions_with_ties(item_versions: DataFrame) -> DataFrame:
 
 
 def latest_item_versions_with_ties(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct version carrying its item's latest update time; tied versions all stay."""
     return latest_versions_with_ties(Tables(spark, folder).item_versions)
 
 

@@ -111,6 +111,7 @@ def seller_monthly_counts_stream(spark: SparkSession, purchases: DataFrame, targ
 
 def seller_sales_stream(spark: SparkSession, folder: str, target: str | None = None,
                         checkpoint: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Keep monthly order and cancellation counts per seller up to date from the purchase stream."""
     target, checkpoint = _locations(spark, "seller_sales", folder, target, checkpoint)
     stream = file_stream(spark, folder, "purchases", PURCHASES, files_per_batch)
     return seller_monthly_counts_stream(spark, stream, target, checkpoint)
