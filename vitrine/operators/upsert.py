@@ -44,7 +44,9 @@ def merge_into(spark: SparkSession, table: str, batch: DataFrame, key: str | lis
     Per key the row with the greatest ``order`` values (nulls lowest) wins
     among the stored row and the batch rows.  ``key`` is one column or a
     list; ``columns`` are the stored columns (keys included).  ``staging`` is
-    a folder for this batch, on the same shared file system.
+    a folder for this batch, on the same shared file system.  ``buckets``
+    fixes the table's layout and must stay the same for the life of the
+    table.
     """
     keys = [key] if isinstance(key, str) else list(key)
     rest = [c for c in columns if c not in keys and c not in order]
