@@ -121,3 +121,11 @@ def test_indicator_csv_with_bom_and_brazilian_numbers(spark, work_dir):
     assert [(r.country_name, r.year, r.value) for r in typed] == [
         ("Terranova", 2020, Decimal("0.002345678")), ("Terranova", 2021, Decimal("1234.5")),
         ("Terranova", 2022, Decimal("34"))]
+
+
+def test_export_index_is_gapless_and_ordered(spark, data_root, work_dir):
+    details = spark.read.parquet(f"{data_root}/sf0.001/detail_responses.parquet")
+    export = api.export_listings(spark, details, f"{work_dir}/export").toPandas()
+    assert sorted(export.row_index) == list(range(len(export)))
+    ids = list(export.sort_values("row_index").id)
+    assert ids == sorted(ids)
