@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from vitrine.operators.versions import item_snapshot
@@ -91,3 +92,11 @@ def test_streams_resume_after_a_stop(spark, data_root, work_dir):
                 .agg(F.count_distinct("order_id"), F.count_distinct(F.when(cancelled, F.col("order_id")))))
     assert _sorted(got_counts) == _sorted(expected)
     assert _sorted(got_orders) == _sorted(purchases.distinct())
+
+
+def test_upsert_refuses_a_different_bucket_count(spark, data_root, work_dir):
+    versions = spark.read.parquet(f"{data_root}/odd/item_versions.parquet")
+    table = f"{work_dir}/current"
+    seed_current_items(spark, versions, table, buckets=8)
+    with pytest.raises(ValueError):
+        upsert_item_versions(spark, table, versions, buckets=4)

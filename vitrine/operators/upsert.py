@@ -57,6 +57,11 @@ def merge_into(spark: SparkSession, table: str, batch: DataFrame, key: str | lis
     winners = winners.select(*columns).withColumn(BUCKET, bucket_of(keys, buckets))
 
     if table_exists(spark, table):
+        # The bucket column is a partition column, so this reads folder names only.
+        stored_max = spark.read.parquet(table).agg(F.max(BUCKET)).first()[0]
+        if stored_max is not None and stored_max >= buckets:
+            raise ValueError(f"{table} was written with more than {buckets} buckets; "
+                             "merge with the table's own bucket count")
         touched = [r[0] for r in winners.select(BUCKET).distinct().collect()]
         if not touched:
             return
