@@ -17,24 +17,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrine.session import scratch_dir
 
 MAX_DEPTH = 16  # at most 65,536 directory entries, whatever the corpus holds
-
-
-def _signed_key(digest: bytes) -> int:
-    return int.from_bytes(digest[:8], "big", signed=True)
-
-
-def key_column(text: Column) -> Column:
-    """The index key: the first 64 bits of the text's SHA-256, as a signed number."""
-    digest = F.sha2(F.coalesce(text, F.lit("")), 256)
-    high, low = (F.conv(F.substring(digest, start, 8), 16, 10).cast("long") for start in (1, 9))
-    return F.shiftleft(high, 32).bitwiseOR(low)
+SLICE = 500  # entries that a task hands on at a time
 
 
 def split_directory(loads: dict[int, int], capacity: int, max_depth: int = MAX_DEPTH) -> tuple[int, np.ndarray]:
@@ -79,49 +69,55 @@ def build_index(docs: DataFrame, folder: str | None = None, id_col: str = "doc_i
     """
     spark = docs.sparkSession
     folder = folder or scratch_dir(spark, "text-index")
+    key = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
     prefix = F.shiftrightunsigned("key", 64 - MAX_DEPTH)
-    loads = (docs.select(key_column(F.col(text_col)).alias("key")).distinct()
+    loads = (docs.select(key.alias("key")).distinct()
              .groupBy(prefix.alias("prefix")).count().collect())
     depth, directory = split_directory({r["prefix"]: r["count"] for r in loads}, capacity)
 
+    def whole_texts(documents: pa.StructArray) -> pa.Array:
+        return documents.field(text_col).cast(pa.large_binary()).fill_null(b"")
+
     def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            documents = batch.column(0)
-            texts = documents.field(text_col).cast(pa.large_binary()).fill_null(b"").to_pylist()
-            ids = documents.field(id_col).to_pylist()
-            found: dict[bytes, list[int]] = {}
-            for row, text in enumerate(texts):
-                found.setdefault(text, []).append(row)
-            groups = [sorted(rows, key=lambda r: (ids[r] is not None, ids[r] or 0), reverse=True)
-                      for rows in found.values()]
-            digests = [hashlib.sha256(text).digest() for text in found]
-            keys = np.array([_signed_key(d) for d in digests], np.int64)
-            places = keys.view(np.uint64) >> np.uint64(64 - depth) if depth else np.zeros(len(keys), np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(directory[places.astype(np.int64)], pa.int32()), pa.array(keys),
-                 pa.array([ids[g[0]] for g in groups], pa.int64()),
-                 pa.array([[ids[r] for r in g] for g in groups], pa.list_(pa.int64())),
-                 pa.array([d.hex() for d in digests], pa.string()),
-                 documents.take(pa.array([g[0] for g in groups], pa.int64()))],
-                names=["bucket", "key", "top_id", "ids", "text_sha256", "document"])
+            documents = batch.column("document")
+            texts, ids = whole_texts(documents), documents.field(id_col).to_pylist()
+            found: dict[int, list[list[int]]] = {}  # key -> texts under it -> rows
+            for row, key in enumerate(batch.column("key").to_pylist()):
+                same = found.setdefault(key, [])
+                rows = next((x for x in same if texts[x[0]].as_buffer().equals(texts[row].as_buffer())), None)
+                same.append([row]) if rows is None else rows.append(row)
+            entries = [(key, sorted(rows, key=lambda r: (ids[r] is not None, ids[r] or 0), reverse=True))
+                       for key, same in found.items() for rows in same]
+            for start in range(0, len(entries), SLICE):
+                part = entries[start:start + SLICE]
+                keys = np.array([k for k, _ in part], np.int64)
+                places = (keys.view(np.uint64) >> np.uint64(64 - depth)).astype(np.int64) if depth else keys * 0
+                digests = [hashlib.sha256(texts[rows[0]].as_buffer()).hexdigest() for _, rows in part]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(directory[places], pa.int32()), pa.array(keys),
+                     pa.array([ids[rows[0]] for _, rows in part], pa.int64()),
+                     pa.array([[ids[r] for r in rows] for _, rows in part], pa.list_(pa.int64())),
+                     pa.array(digests, pa.string()), documents.take(pa.array([rows[0] for _, rows in part], pa.int64()))],
+                    names=["bucket", "key", "top_id", "ids", "text_sha256", "document"])
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, texts = None, []  # texts under the current key: (bytes, id that stays)
-        for batch in batches:
+        key, chained = None, []  # texts under the current key: (bytes, id that stays)
+        for batch in (b.slice(start, SLICE) for b in batches for start in range(0, b.num_rows, SLICE)):
             documents = batch.column("document")
-            contents = documents.field(text_col).cast(pa.large_binary()).fill_null(b"").to_pylist()
+            texts = whole_texts(documents)
             chains, keeps, rows = [], [], []
-            for row, (own, top, text) in enumerate(zip(batch.column("key").to_pylist(),
-                                                       batch.column("top_id").to_pylist(), contents)):
+            for row, (own, top) in enumerate(zip(batch.column("key").to_pylist(), batch.column("top_id").to_pylist())):
                 if own != key:
-                    key, texts = own, []
-                place = next((i for i, (other, _) in enumerate(texts) if other == text), None)
+                    key, chained = own, []
+                text = texts[row].as_buffer()
+                place = next((i for i, (other, _) in enumerate(chained) if other.equals(text)), None)
                 rows.append(row if place is None else None)
                 if place is None:  # entries come by falling id: the first of a text is the one that stays
-                    place = len(texts)
-                    texts.append((text, top))
+                    place = len(chained)
+                    chained.append((text, top))
                 chains.append(place)
-                keeps.append(texts[place][1])
+                keeps.append(chained[place][1])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("bucket"), batch.column("key"), pa.array(chains, pa.int32()), pa.array(keeps, pa.int64()),
                  batch.column("ids"), batch.column("text_sha256"), documents.take(pa.array(rows, pa.int64()))],
@@ -131,7 +127,7 @@ def build_index(docs: DataFrame, folder: str | None = None, id_col: str = "doc_i
     entry = T.StructType.fromDDL("bucket int, key long, top_id long, ids array<long>, text_sha256 string").add(document)
     index = T.StructType.fromDDL(
         "bucket int, key long, chain int, keep_id long, ids array<long>, text_sha256 string").add(document)
-    (docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
+    (docs.select(key.alias("key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
      .mapInArrow(merge_copies, entry)
      .repartition("bucket")
      .sortWithinPartitions("bucket", "key", F.desc_nulls_last("top_id"))
