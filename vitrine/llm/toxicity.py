@@ -48,8 +48,8 @@ def features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(owners), (np.concatenate(slots) % np.uint64(SLOTS)).astype(np.int64)
 
 
-def fit(examples: list[tuple[np.ndarray, int]], epochs: int = 3, alpha: float = 0.1, beta: float = 1.0,
-        l1: float = 1.0, l2: float = 1.0, seed: int = 5) -> Model:
+def fit(examples: list[tuple[np.ndarray, int]], epochs: int = 3, alpha: float = 1.0, beta: float = 1.0,
+        l1: float = 4.0, l2: float = 0.0, seed: int = 5) -> Model:
     """Train on (distinct slots, label) pairs; without both labels only the intercept is learned."""
     z, n = np.zeros(SLOTS + 1), np.zeros(SLOTS + 1)  # the last coordinate is the intercept
 
