@@ -134,24 +134,29 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
     members = owner[np.argsort(place, kind="stable")]
     ends = np.concatenate([[0], np.cumsum(counts)])
     starts = np.concatenate([[0], np.cumsum(sizes[order])])
-    group = list(range(len(sets)))
-
-    def root(x: int) -> int:
-        while group[x] != x:
-            group[x] = group[group[x]]
-            x = group[x]
-        return x
-
-    links = []
+    group = np.arange(len(sets))
+    links: list[tuple[int, int]] = []
     for q in range(len(sets)):
+        if len(links) == len(sets) - 1:
+            break  # everything here is connected
+        least = required(int(sizes[order[q]]), percent)
         own = place[starts[q]:starts[q + 1]]
-        least = required(len(own), percent)
         own = own[counts[own] > 1]
-        if not least or len(own) < least:
+        apart = group != group[q]  # partners that would connect something new
+        apart[:q] = False
+        if not least or len(own) < least or not apart.any():
+            continue
+        lengths = counts[own]
+        stops = np.cumsum(lengths)
+        found = members[np.repeat(ends[own] - stops + lengths, lengths) + np.arange(stops[-1])]
+        new = apart[found]
+        lengths = np.add.reduceat(new, stops - lengths, dtype=np.int64)
+        lengths = lengths[lengths > 0]
+        if len(lengths) < least:
             continue
-        for other, shared in divide_skip([members[ends[v]:ends[v + 1]] for v in own], least):
-            if other > q and root(other) != root(q) and linked(shared, sizes[order[q]], sizes[order[other]], percent):
-                group[root(other)] = root(q)
+        for other, shared in divide_skip(np.split(found[new], np.cumsum(lengths)[:-1]), least):
+            if group[other] != group[q] and linked(shared, int(sizes[order[q]]), int(sizes[order[other]]), percent):
+                group[group == group[other]] = group[q]
                 links.append((int(order[q]), int(order[other])))
     return links
 
@@ -199,11 +204,12 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     """
     texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
     counts = shingle_counts(texts, words)
-    signed = materialize(signatures(texts, words, percent, counts), "shingle-sets")
+    signatures_now = signatures(texts, words, percent, counts)
+    signed = materialize(signatures_now.select("id", "n", "digest"), "shingle-sets")
 
     # Equal sets are one class, named by its smallest id.
     classes = signed.where("n > 0 AND id IS NOT NULL").groupBy("digest").agg(F.min("id").alias("class"))
-    posts = (signed.join(classes.select(F.col("class").alias("id")).distinct(), "id", "left_semi")
+    posts = (signatures_now.select("id", "n", "posts").join(classes.select(F.col("class").alias("id")).distinct(), "id", "left_semi")
              .select("id", "n", F.explode("posts").alias("post")))
     by_size = Window.partitionBy("post").orderBy("n", "id")
     apart = F.coalesce(F.lag("n").over(by_size) * 100 < F.col("n") * percent, F.lit(True))
