@@ -12,6 +12,7 @@ from __future__ import annotations
 import itertools
 import json
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -39,14 +40,26 @@ def byte_letters() -> list[str]:
     return [chr(b if b in plain else next(spare)) for b in range(256)]
 
 
+class _Words(dict):
+    """Token ids of words as bytes of 32-bit integers, encoded at first sight."""
+
+    def __init__(self, encoder: BytePairEncoder):
+        super().__init__()
+        self.encoder = encoder
+
+    def __missing__(self, word: str) -> bytes:
+        ids = array("i", self.encoder.encode_word(word)).tobytes()
+        if len(self) < REMEMBERED and len(word) < 64:
+            self[word] = ids
+        return ids
+
+
 class BytePairEncoder:
     """A byte-level BPE vocabulary read from a ``tokenizers`` JSON file."""
 
     def __init__(self, definition: str):
         model = json.loads(definition)
-        letters = byte_letters()
-        self.to_letters = {b: c for b, c in enumerate(letters)}
-        to_bytes = {c: b for b, c in enumerate(letters)}
+        to_bytes = {c: b for b, c in enumerate(byte_letters())}
         vocab = model["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in model["added_tokens"]}
         self.merged: dict[tuple[int, int], tuple[int, int]] = {}  # pair -> (rank, merged token)
@@ -59,7 +72,7 @@ class BytePairEncoder:
         self.matches = ahocorasick.Automaton()
         for text, token in vocab.items():
             if len(text) == 1 or token in self.parts:
-                self.matches.add_word(text, (len(text), token))
+                self.matches.add_word("".join(chr(to_bytes[c]) for c in text), (len(text), token))
         self.matches.make_automaton()
         contents = {token: bytes(to_bytes[c] for c in text) for text, token in vocab.items()}
         contents |= {token: text.encode() for text, token in self.special.items()}
@@ -72,7 +85,7 @@ class BytePairEncoder:
         self.split_special = (regex.compile("(" + "|".join(map(regex.escape, sorted(
             self.special, key=len, reverse=True))) + ")") if self.special else None)
         self.compatible = lru_cache(1 << 18)(self._compatible)
-        self.words: dict[str, bytes] = {}
+        self.words = _Words(self)
 
     def edge(self, token: int, side: int) -> list[tuple[int, float, float]]:
         """The tokens at one edge of ``token`` over time: (token, rank that makes it, rank that absorbs it)."""
@@ -98,7 +111,7 @@ class BytePairEncoder:
         return True
 
     def encode_word(self, word: str) -> list[int]:
-        letters = "".join(map(self.to_letters.__getitem__, word.encode()))
+        letters = word.encode().decode("latin-1")  # one character for each byte
         starts: list[list[tuple[int, int]]] = [[] for _ in letters]
         for end, match in self.matches.iter(letters):
             starts[end - match[0] + 1].append(match)  # shorter matches end earlier, so the longest comes last
@@ -122,22 +135,15 @@ class BytePairEncoder:
                 tried.pop()
         return tokens
 
-    def _remember(self, word: str) -> bytes:
-        ids = np.array(self.encode_word(word), np.int32).tobytes()
-        if len(self.words) < REMEMBERED and len(word) < 64:
-            self.words[word] = ids
-        return ids
-
     def encode(self, text: str) -> bytes:
         """The text's token ids as little 32-bit integers; special tokens' strings become their ids."""
-        words, found, remember = self.words, self.words.get, self._remember
         parts = self.split_special.split(text) if self.split_special else [text]
         ids = []
         for part in parts:
             if part in self.special:
                 ids.append(np.int32(self.special[part]).tobytes())
             else:
-                ids += [found(w) or remember(w) for w in self.split.findall(part)]
+                ids += map(self.words.__getitem__, self.split.findall(part))
         return b"".join(ids)
 
     def decode(self, ids: np.ndarray) -> bytes:

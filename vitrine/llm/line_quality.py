@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.session import materialize
+
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[^#*$%&|<>]"
 
@@ -89,9 +91,10 @@ def quality_verdicts(docs: DataFrame, max_documents: int = 1000, least_left: flo
     lines = F.transform(F.filter(F.transform(F.split(text, "\n"), normal), lambda line: line != ""),
                         lambda line: F.struct(F.xxhash64(line).alias("line"),
                                               (F.length(line) - F.length(F.translate(line, " ", "")) + 1).alias("words")))
-    exploded = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.xxhash64(F.col(host_col)), F.lit(0)).alias("host"),
-                           F.xxhash64(text).alias("content"), F.explode(lines).alias("l")).select(
-        "doc_id", "host", "content", "l.line", "l.words")
+    host = F.coalesce(F.xxhash64(F.col(host_col)), F.lit(0))
+    exploded = materialize(
+        docs.select(F.col(id_col).alias("doc_id"), host.alias("host"), F.xxhash64(text).alias("content"),
+                    F.explode(lines).alias("l")).select("doc_id", "host", "content", "l.line", "l.words"), "document-lines")
     frequent = (exploded.groupBy("host", "line", "content").agg(F.lit(1).alias("one"))
                 .groupBy("host", "line").agg(F.count("*").alias("documents"))
                 .where(F.col("documents") > max_documents).select("host", "line"))
