@@ -82,7 +82,7 @@ def signatures(texts: DataFrame, words: int, percent: int, counts: np.ndarray) -
                     sizes.append(n)
                     digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if n else None)
                     order = np.argsort(shared.value[(found % np.uint64(COUNTERS)).astype(np.int64)], kind="stable")
-                    posts.append(found[order[:n - required(n, percent) + 1]].view(np.int64) if n else found[:0])
+                    posts.append(found[order[:n - required(n, percent) + (n > 0)]].view(np.int64))
             ends = np.concatenate([[0], np.cumsum([len(p) for p in posts])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),

@@ -41,9 +41,8 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
     before, everything = capped.rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy()
     level = ((F.sum("source_size").over(everything) * float(share) - F.coalesce(F.sum("most").over(before), F.lit(0.0)))
              / (F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(before), F.lit(0.0))))
-    levels = sources.withColumn("level", level)
-    fits = F.min(F.when(F.col("level") * F.col("weight") <= F.col("most"), F.struct(F.col("most") / F.col("weight"),
-                 F.col("level")))).over(everything)
+    levels = sources.withColumns({"level": level, "turn": F.row_number().over(capped)})
+    fits = F.min(F.when(F.col("level") * F.col("weight") <= F.col("most"), F.struct("turn", "level"))).over(everything)
     return (levels.withColumn("fits", fits["level"])
             .select("source", "source_size", F.least("most", F.coalesce(F.col("fits") * F.col("weight"), F.col("most")))
                     .alias("target")))
@@ -95,13 +94,13 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     same = F.col("l.source").eqNullSafe(F.col("t.source"))
     rates = materialize(
         levels.withColumn("above", above).withColumn("rest", rest).alias("l").join(targets.alias("t"), same)
-        .select("t.*", "level", ((F.col("target") - max_copies * F.col("above")) / F.col("rest")).alias("rate"))
+        .select("t.*", "level", F.try_divide(F.col("target") - max_copies * F.col("above"), F.col("rest")).alias("rate"))
         .groupBy("source", "source_size", "target")
         .agg(F.max_by("rate", F.when(F.col("rate") * F.col("level") <= max_copies * (1 + 1e-12), F.col("level")))
              .alias("rate")), "mix-rates")
     copies = F.least(F.lit(float(max_copies)), F.coalesce(F.col("rate"), F.lit(float(max_copies))) * step)
     chance = F.col("expected") - F.floor("expected")
-    odds = (F.col("random") / (1 - F.col("random"))) / (F.col("chance") / (1 - F.col("chance")))
+    odds = F.try_divide(F.col("random") * (1 - F.col("chance")), (1 - F.col("random")) * F.col("chance"))
     ranked = (sizes.alias("d").join(rates.alias("r"), F.col("d.source").eqNullSafe(F.col("r.source")), "left")
               .select("d.doc_id", "d.source", "size", "source_size", "target", copies.alias("expected"), "random")
               .withColumn("chance", chance).withColumn("whole", F.floor("expected"))

@@ -80,7 +80,8 @@ class PieceCounter:
         if not text:
             return 0
         found, remember = self.words.get, self._remember
-        return sum([found(word) or remember(word) for word in text.replace(SPACE, " ").split(" ")])
+        words = text.replace(SPACE, " ").removeprefix(" ").split(" ")  # a leading space is the mark of the start
+        return sum([found(word) or remember(word) for word in words])
 
 
 _loaded: dict[int, PieceCounter] = {}

@@ -72,18 +72,20 @@ def fit(examples: list[tuple[np.ndarray, int]], epochs: int = 3, alpha: float =
     return Model(used, dense[used].astype(np.float32), float(dense[SLOTS]))
 
 
-def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", id_col: str = "doc_id",
+def train(docs: DataFrame, labels: DataFrame, text_col: str = "text", label_col: str = "toxic", id_col: str = "doc_id",
           max_rows: int = 10_000) -> Model:
-    """Fit the model on at most ``max_rows`` labelled rows, chosen by a hash of their ids.
+    """Fit the model on the texts of at most ``max_rows`` rows of ``labels``, chosen by a hash of their ids.
 
-    The bound keeps training in one task of fixed size.  Rows with a null
-    label are left out; a null text has no features.  Without labelled rows
+    The bound keeps training in one task of fixed size, and lets the chosen
+    ids go to where the texts are.  Rows with a null label or without a text in
+    ``docs`` are left out; a null text has no features.  Without labelled rows
     every document scores one half.
     """
-    sample = (labelled.where(F.col(label_col).isNotNull())
-              .select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"),
-                      F.xxhash64(F.col(id_col), F.lit(max_rows)).alias("draw"), F.col(id_col).alias("id"))
-              .orderBy("draw", "id").limit(max_rows).select("text", "label"))
+    chosen = (labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
+              .select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+              .withColumn("draw", F.xxhash64("id", F.lit(max_rows))).orderBy("draw", "id", "label").limit(max_rows))
+    sample = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+              .join(F.broadcast(chosen), "id").repartition(1).sortWithinPartitions("draw", "id", "label", "text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples = []
@@ -99,7 +101,7 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
                                           pa.array([*model.weights, model.intercept], pa.float64())],
                                          names=["slot", "weight"])
 
-    table = sample.coalesce(1).mapInArrow(run, "slot long, weight double").toArrow()
+    table = sample.select("text", "label").mapInArrow(run, "slot long, weight double").toArrow()
     slots, weights = table["slot"].to_numpy(), table["weight"].to_numpy()
     inner = slots < SLOTS
     return Model(slots[inner], weights[inner].astype(np.float32), float(weights[~inner].sum()))
@@ -139,7 +141,7 @@ def held_out(id_col: str = "doc_id"):
 def train_on_folder(spark: SparkSession, sf_dir: str) -> Model:
     """Fit the model on a folder's labelled documents outside the held-out quarter."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out()).select("doc_id", "toxic")
-    return train(spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text").join(labels, "doc_id"))
+    return train(spark.read.parquet(f"{sf_dir}/documents.parquet"), labels)
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
