@@ -3,7 +3,6 @@
 from decimal import Decimal
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from vitrine.operators.ordering import ordered_index
@@ -78,12 +77,10 @@ def test_year_coverage_gaps(spark):
     assert (r.first_year, r.last_year, r.years_present, r.duplicate_rows, r.missing_years) == (2000, 2003, 3, 1, [2001])
 
 
-@pytest.mark.parametrize("limit", [None, 600, 1_000_000])
-def test_ordered_index_matches_row_number(spark, limit):
+def test_ordered_index_matches_row_number(spark):
     df = spark.range(0, 5000).select((F.col("id") % 7).alias("g"), (F.col("id") * 7919 % 5003).alias("v"),
                                      F.col("id"))
-    got = ordered_index(df, [F.col("v").desc(), F.col("id")], groups=["g"], name="i", start=1, num_partitions=6,
-                        group_limit=limit)
+    got = ordered_index(df, [F.col("v").desc(), F.col("id")], groups=["g"], name="i", start=1, num_partitions=6)
     pdf = got.toPandas()
     assert len(pdf) == 5000
     for _, grp in pdf.groupby("g"):
@@ -101,13 +98,7 @@ def test_exact_quantiles_match_numpy(spark):
             assert abs(got[(g, p)] - np.quantile(arr, p)) < 1e-12
 
 
-def test_exact_quantiles_large_group_path_agrees(spark):
-    values = [float(x) for x in np.random.default_rng(3).normal(size=600)]
-    df = spark.createDataFrame([(i % 2, v) for i, v in enumerate(values)], "g int, v double")
-    small = {(r.g, r.p): r.quantile for r in exact_quantiles(df, "v", [0.1, 0.5, 0.99], groups=["g"]).collect()}
-    large = {(r.g, r.p): r.quantile
-             for r in exact_quantiles(df, "v", [0.1, 0.5, 0.99], groups=["g"], group_limit=250).collect()}
-    whole = exact_quantiles(df, "v", [0.5], group_limit=10).first().quantile
-    assert small.keys() == large.keys()
-    assert all(abs(small[k] - large[k]) < 1e-12 for k in small)
-    assert abs(whole - np.quantile(values, 0.5)) < 1e-12
+def test_exact_quantiles_leave_null_groups_out(spark):
+    df = spark.createDataFrame([(None, 1.0), (1, 2.0), (1, None), (1, 4.0)], "g int, v double")
+    assert [(r.g, r.quantile) for r in exact_quantiles(df, "v", [0.5], groups=["g"]).collect()] == [(1, 3.0)]
+    assert exact_quantiles(df, "v", [0.5]).first().quantile == 2.0

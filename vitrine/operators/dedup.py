@@ -17,7 +17,10 @@ def distinct_rows(df: DataFrame, keep: list[str] | tuple[str, ...] | None = None
     if keep is None or list(keep) == list(df.columns):
         return df.dropDuplicates()
     keep = list(keep)
-    fingerprint = F.xxhash64(*[F.col(c) for c in df.columns]).alias("_row_fp")
+    # The hash passes over nulls, so what is null is hashed too; JSON shows it inside arrays and structs.
+    nested = [c for c, kind in df.dtypes if kind.startswith(("array", "struct"))]
+    nulls = [F.col(c).isNull() for c in df.columns] + [F.to_json(F.col(c)) for c in nested]
+    fingerprint = F.xxhash64(*[F.col(c) for c in df.columns], *nulls).alias("_row_fp")
     return (df.select(*keep, fingerprint)
             .dropDuplicates([*keep, "_row_fp"])
             .drop("_row_fp"))

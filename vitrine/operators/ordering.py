@@ -1,13 +1,11 @@
 """Gapless ordered numbering without gathering a large group into one task.
 
 ``row_number()`` over a window without (or with very coarse) partition keys
-moves every row of a group into one task.  ``ordered_index`` keeps that
-plain window for groups of bounded size and sends larger groups to
-``range_index``, which range-partitions the rows on (group, order) keys,
-numbers the rows inside each sorted partition, and adds per-(partition,
-group) offsets computed from a small table of counts (at most one row per
-partition and group).  Every step runs in parallel; only the counts table
-is gathered.
+moves every row of a group into one task.  ``ordered_index`` instead
+range-partitions the rows on (group, order) keys, numbers the rows inside each
+sorted partition, and adds per-(partition, group) offsets computed from a small
+table of counts (at most one row per partition and group).  Every step runs in
+parallel; only the counts table is gathered.
 
 The tagged, range-partitioned rows are read twice (for the counts and for
 the final numbering), so they are materialized once with a reliable
@@ -17,7 +15,6 @@ once, and a lost executor is recovered from the checkpoint files.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,42 +26,6 @@ def _sort_key(c: Column | str) -> Column:
 
 
 def ordered_index(df: DataFrame, order: list[Column | str], groups: list[str] | tuple[str, ...] = (),
-                  name: str = "row_index", start: int = 0, num_partitions: int | None = None,
-                  group_limit: int | None = 1_000_000) -> DataFrame:
-    """Number the rows ``start, start+1, ...`` within each group, in ``order``.
-
-    Groups of at most ``group_limit`` rows are numbered with ``row_number``
-    over a window (one group per task, bounded in size); larger groups use
-    the range-partitioned numbering of ``range_index``.  Finding the large
-    groups is one small aggregation and a check on the driver.  Pass
-    ``group_limit=None`` to always use the range-partitioned numbering.
-    """
-    groups = list(groups)
-    if group_limit is None:
-        return range_index(df, order, groups, name, start, num_partitions)
-    # The input is read by the size check and again by the numbering; keep it
-    # (a lost block is recomputed from its lineage).
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    sizes = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_rows"))
-    large = sizes.where(F.col("_rows") > group_limit).select(*[F.col(g).alias(f"_L_{g}") for g in groups])
-    window = Window.partitionBy(*groups).orderBy(*[_sort_key(c) for c in order])
-
-    def by_window(rows: DataFrame) -> DataFrame:
-        return rows.select(*rows.columns, (F.row_number().over(window) - 1 + start).cast("bigint").alias(name))
-
-    if large.isEmpty():
-        return by_window(df)
-    if not groups:
-        return range_index(df, order, groups, name, start, num_partitions)
-    cond = F.lit(True)
-    for g in groups:
-        cond = cond & F.col(g).eqNullSafe(F.col(f"_L_{g}"))
-    small_rows = df.join(large, cond, "left_anti")
-    large_rows = df.join(large, cond, "left_semi")
-    return by_window(small_rows).unionByName(range_index(large_rows, order, groups, name, start, num_partitions))
-
-
-def range_index(df: DataFrame, order: list[Column | str], groups: list[str] | tuple[str, ...] = (),
                 name: str = "row_index", start: int = 0,
                 num_partitions: int | None = None) -> DataFrame:
     """Number the rows within each group by range partitioning, for groups of any size.

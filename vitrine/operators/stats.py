@@ -5,18 +5,17 @@
   zero variance gives null instead of an error or NaN.
 * Exact quantiles with linear interpolation (position ``(n - 1) * p`` of the
   ascending values, counted from 0).  Spark's exact ``percentile`` aggregate
-  keeps every distinct value of a group in one task, so it is used only for
-  groups of bounded size; larger groups are numbered with the distributed
-  ordered index and the (at most two) rows around each position are kept.
+  keeps every distinct value of a group in one task; here the values are
+  numbered with the distributed ordered index and the (at most two) rows around
+  each position are kept.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.operators.ordering import range_index
+from vitrine.operators.ordering import ordered_index
 
 
 def pearson(y: Column | str, x: Column | str) -> Column:
@@ -39,7 +38,7 @@ def least_squares(y: Column | str, x: Column | str) -> tuple[Column, Column]:
 
 def _quantiles_by_rank(vals: DataFrame, probabilities: list[float], groups: list[str]) -> DataFrame:
     """Exact quantiles of ``_v`` from the distributed ordered index (any group size)."""
-    numbered = range_index(vals, [F.col("_v").asc()], groups=groups, name="_i", start=0)
+    numbered = ordered_index(vals, [F.col("_v").asc()], groups=groups, name="_i", start=0)
     # The numbered rows are checkpointed; counting them does not rerun the input.
     counts = numbered.groupBy(*groups).agg((F.max("_i") + 1).alias("_n"))
     probs = F.array(*[F.lit(float(p)) for p in probabilities])
@@ -58,41 +57,15 @@ def _quantiles_by_rank(vals: DataFrame, probabilities: list[float], groups: list
     return out.select(*groups, "p", (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * frac).alias("quantile"))
 
 
-def _quantiles_in_group(vals: DataFrame, probabilities: list[float], groups: list[str]) -> DataFrame:
-    """Exact quantiles of ``_v`` with Spark's ``percentile`` (one group's values in one task)."""
-    ps = [float(p) for p in probabilities]
-    agg = vals.groupBy(*groups).agg(F.percentile("_v", F.array(*[F.lit(p) for p in ps])).alias("_q"))
-    zipped = F.arrays_zip(F.array(*[F.lit(p) for p in ps]).alias("p"), F.col("_q").alias("quantile"))
-    return agg.select(*groups, F.explode(zipped).alias("_e")).select(*groups, "_e.p", "_e.quantile")
-
-
 def exact_quantiles(df: DataFrame, value: str, probabilities: list[float],
-                    groups: list[str] | tuple[str, ...] = (), group_limit: int = 1_000_000) -> DataFrame:
+                    groups: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group.
 
     Returns one row per (group, p) that has at least one non-null value, with
     column ``quantile`` (double).  Group columns are matched with equality,
     so rows whose group columns are null are left out; filter or fill them
     first when they form a group of their own.
-
-    Groups of at most ``group_limit`` values use Spark's ``percentile``
-    aggregate, which keeps one group's values in one task; larger groups
-    (a very busy seller's month, a whole column) are numbered with the
-    distributed ordered index instead.  Finding the large groups is one
-    small aggregation and a check on the driver.
     """
     groups = list(groups)
-    vals = df.select(*groups, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    # The values are read by the size check and again by the quantiles; keep
-    # them (a lost block is recomputed from its lineage).
-    vals = vals.persist(StorageLevel.MEMORY_AND_DISK)
-    sizes = vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
-    large = sizes.where(F.col("_n") > group_limit).select(*groups)
-    if large.isEmpty():
-        return _quantiles_in_group(vals, probabilities, groups)
-    if not groups:
-        return _quantiles_by_rank(vals, probabilities, groups)
-    small_rows = vals.join(large, groups, "left_anti")
-    large_rows = vals.join(large, groups, "left_semi")
-    return (_quantiles_in_group(small_rows, probabilities, groups)
-            .unionByName(_quantiles_by_rank(large_rows, probabilities, groups)))
+    vals = df.select(*groups, F.col(value).cast("double").alias("_v")).dropna("any", subset=["_v", *groups])
+    return _quantiles_by_rank(vals, probabilities, groups)

@@ -17,12 +17,14 @@ part-way is finished by applying the same batch again.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators.versions import latest_per_key
 
 BUCKET = "_bucket"
+LAYOUT = "_layout"  # a text in the table's folder that holds its number of buckets; table reads pass over it
 
 
 def bucket_of(keys: list[str], buckets: int):
@@ -30,11 +32,14 @@ def bucket_of(keys: list[str], buckets: int):
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether the table's folder exists; any other trouble in reading it is raised."""
     try:
-        spark.read.parquet(path).schema
+        spark.read.format("binaryFile").load(path).schema
         return True
-    except Exception:  # an absent or empty folder has no schema to read
-        return False
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
 
 
 def merge_into(spark: SparkSession, table: str, batch: DataFrame, key: str | list[str], order: list[str],
@@ -45,8 +50,8 @@ def merge_into(spark: SparkSession, table: str, batch: DataFrame, key: str | lis
     among the stored row and the batch rows.  ``key`` is one column or a
     list; ``columns`` are the stored columns (keys included).  ``staging`` is
     a folder for this batch, on the same shared file system.  ``buckets``
-    fixes the table's layout and must stay the same for the life of the
-    table.
+    fixes the table's layout; it is stored with the table, and a merge with
+    another number is refused.
     """
     keys = [key] if isinstance(key, str) else list(key)
     rest = [c for c in columns if c not in keys and c not in order]
@@ -57,11 +62,9 @@ def merge_into(spark: SparkSession, table: str, batch: DataFrame, key: str | lis
     winners = winners.select(*columns).withColumn(BUCKET, bucket_of(keys, buckets))
 
     if table_exists(spark, table):
-        # The bucket column is a partition column, so this reads folder names only.
-        stored_max = spark.read.parquet(table).agg(F.max(BUCKET)).first()[0]
-        if stored_max is not None and stored_max >= buckets:
-            raise ValueError(f"{table} was written with more than {buckets} buckets; "
-                             "merge with the table's own bucket count")
+        stored_buckets = int(spark.read.text(f"{table}/{LAYOUT}").first()[0])
+        if stored_buckets != buckets:
+            raise ValueError(f"{table} has {stored_buckets} buckets, not {buckets}")
         touched = [r[0] for r in winners.select(BUCKET).distinct().collect()]
         if not touched:
             return
@@ -74,7 +77,8 @@ def merge_into(spark: SparkSession, table: str, batch: DataFrame, key: str | lis
         (spark.read.parquet(staging).repartition(BUCKET).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(table))
     else:
-        winners.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(table)
+        winners.repartition(BUCKET).write.partitionBy(BUCKET).parquet(table)
+        spark.range(1).select(F.lit(str(buckets)).alias("value")).write.text(f"{table}/{LAYOUT}")
 
 
 def read_keyed(spark: SparkSession, table: str, columns: list[str]) -> DataFrame:

@@ -186,26 +186,19 @@ SELECT DISTINCT id, attribute_id, value FROM per_lower
 """
 
 
-def pivot_attributes(docs: DataFrame, max_columns: int = 10000) -> DataFrame:
+def pivot_attributes(docs: DataFrame) -> DataFrame:
     """Every attribute id found in the documents as its own column, one row per listing id.
 
-    The distinct ids are found first (a small aggregation) and passed to
-    ``pivot`` explicitly.  Each cell is the first non-null value of that id in
-    the listing's array; copies of a listing that disagree resolve to the
-    smallest value.
+    Ids that differ only in case are one column, named in lower case, as in
+    ``first_values``; copies of a listing that disagree resolve to the smallest
+    value.  Listings without attributes keep a row of nulls.  The columns
+    follow the ids, so their number is the number of distinct ids.
     """
-    ids_df = (docs.select(F.explode("attributes.id").alias("attribute_id"))
-              .where(F.col("attribute_id").isNotNull()).distinct())
-    ids = sorted(r[0] for r in ids_df.limit(max_columns + 1).collect())
-    if len(ids) > max_columns:
-        raise ValueError(f"more than {max_columns} distinct attribute ids; refusing to pivot")
-    attrs = F.col("attributes")
-    cells = (docs.select("id", F.explode(F.array_distinct(attrs["id"])).alias("attribute_id"), "attributes")
-             .where(F.col("attribute_id").isNotNull())
-             .select("id", "attribute_id",
-                     F.get(F.filter(attrs, lambda a: (a["id"] == F.col("attribute_id")) & a["value_name"].isNotNull()),
-                           0)["value_name"].alias("value")))
-    return cells.groupBy("id").pivot("attribute_id", ids).agg(F.min("value"))
+    cells = first_values(docs)
+    names = sorted(r[0] for r in cells.select("attribute_id").distinct().collect())
+    listed = docs.select("id").distinct()
+    wide = cells.groupBy("id").pivot("attribute_id", names).agg(F.min("value"))
+    return listed.join(wide, "id", "left")
 
 
 def attribute_pivot(spark: SparkSession, folder: str) -> DataFrame:

@@ -234,14 +234,14 @@ def purchases_in_period(purchases: DataFrame, year: int, month: int | None = Non
     return distinct_rows(purchases.where(in_period("ordered_at", year, month)))
 
 
-def orders_in_period(spark: SparkSession, folder: str, year: int = 2020, month: int | None = 1) -> DataFrame:
+def orders_in_period(spark: SparkSession, folder: str, year: int = 2020, month: int | None = None) -> DataFrame:
     """Distinct purchase rows placed in the calendar month (or whole year)."""
     return purchases_in_period(Tables(spark, folder).purchases, year, month)
 
 
 ORDERS_IN_PERIOD_SQL = """
 SELECT DISTINCT * FROM purchases
-WHERE ordered_at >= TIMESTAMP '2020-01-01' AND ordered_at < TIMESTAMP '2020-02-01'
+WHERE ordered_at >= TIMESTAMP '2020-01-01' AND ordered_at < TIMESTAMP '2021-01-01'
 """
 
 

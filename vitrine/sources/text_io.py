@@ -44,13 +44,17 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
             .schema(schema).csv(path))
 
 
+# Spark writes milliseconds by default.
+JSON_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
+
+
 def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Land rows as UTF-8 JSON Lines (rerun replaces the folder)."""
-    df.write.mode(mode).option("encoding", "UTF-8").json(path)
+    df.write.mode(mode).option("encoding", "UTF-8").options(**JSON_TIMES).json(path)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
+    return spark.read.schema(schema).option("mode", "PERMISSIVE").options(**JSON_TIMES).json(path)
 
 
 def read_json_array_file(spark: SparkSession, path: str, element_schema: T.StructType) -> DataFrame:
@@ -67,8 +71,14 @@ def read_json_array_file(spark: SparkSession, path: str, element_schema: T.Struc
 
 
 def is_json_object(body: Column) -> Column:
-    """The text is one complete JSON object (not null, not an array, not truncated)."""
-    return F.coalesce(F.json_object_keys(body).isNotNull() & F.rtrim(body).endswith("}"), F.lit(False))
+    """The text is one complete JSON object (not null, not an array, not truncated) and nothing else.
+
+    Spark's JSON functions stop reading after the first value.  Text behind the
+    object breaks the array or the object that is put around it here.
+    """
+    alone = ((F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1)
+             & F.json_object_keys(F.concat(F.lit('{"body":'), body, F.lit("}"))).isNotNull())
+    return F.coalesce(F.json_object_keys(body).isNotNull() & alone, F.lit(False))
 
 
 def read_search_specs(spark: SparkSession, path: str) -> DataFrame:
