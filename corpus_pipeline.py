@@ -28,10 +28,15 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares at least 80% of its five-word shingles, the one with the smallest id."""
-    groups = jaccard_join.similar_groups(docs, words=5, percent=80)
-    others = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group that shares at least 80% of its five-word shingles.
+
+    Rows are told apart by id and text together, so a row without an id, or
+    with one that other texts share, stays or goes by its own text.
+    """
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text")
+    groups = jaccard_join.similar_groups(rows, words=5, percent=80)
+    others = groups.where("doc_id != component_id")
+    return docs.alias("d").join(others.alias("o"), F.xxhash64("d.doc_id", "d.text") == F.col("o.doc_id"), "left_anti")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,9 +44,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A document that the mix takes twice is two rows.
     """
-    copies = mixing.mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    return (docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies")))
-            .select(*docs.columns))
+    return mixing.mixed_documents(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from vitrine.llm.mixing import mix_sources
+from vitrine.llm.mixing import mix_sources, mixed_documents
 
 SCHEMA = "doc_id long, text string, source string, size long"
 
@@ -61,3 +61,15 @@ def test_empty_table_and_documents_without_words(spark):
     assert mix_sources(_rows(spark).limit(0)).count() == 0
     got = mix_sources(spark.createDataFrame([(1, None, None, 0), (2, "", "a", 0)], SCHEMA)).collect()
     assert [(r["size"], r.copies, r.taken) for r in got] == [(0, 1, 0)] * 2
+
+
+def test_mixed_rows_match_their_copies_despite_null_and_shared_ids(spark):
+    docs = _rows(spark).select(F.when(F.col("doc_id") % 5 > 0, F.floor(F.col("doc_id") / 3)).cast("long").alias("doc_id"),
+                               F.concat_ws(" ", F.col("doc_id").cast("string"), "text").alias("text"), "source",
+                               F.col("size").alias("copies"))
+    taken = {}
+    for r in mix_sources(docs).collect():
+        taken[r.source] = taken.get(r.source, 0) + r.copies
+    got = mixed_documents(docs)
+    assert got.columns == docs.columns
+    assert {r.source: r["count"] for r in got.groupBy("source").count().collect()} == {s: n for s, n in taken.items() if n}

@@ -54,6 +54,12 @@ def _cumulative(df: DataFrame, order: list[Column]) -> Column:
     return F.coalesce(F.sum("size").over(w), F.lit(0))
 
 
+def random_draw(id_col: str, text_col: str, seed: int) -> Column:
+    """A number between 0 and 1 that depends on a row's id and text alone."""
+    draw = F.xxhash64(F.lit(seed), F.col(f"`{id_col}`"), F.col(f"`{text_col}`"))
+    return (F.shiftrightunsigned(draw, 11) + 0.5) / float(1 << 53)
+
+
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.0, max_copies: int = 3,
                 id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 importance: Column | None = None, seed: int = 17) -> DataFrame:
@@ -61,7 +67,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
 
     Returns one row per input row: ``doc_id``, ``size`` (words in the text),
     ``source``, ``source_size``, ``target`` (words its source should give),
-    ``copies`` and ``taken`` (``size * copies``).
+    ``random`` (its draw), ``copies`` and ``taken`` (``size * copies``).
 
     ``importance`` is a positive column that raises a document's expected
     copies within its source; null and values that are not positive count as 1.
@@ -74,11 +80,10 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     share one draw.  An empty table gives an empty result.
     """
     text = F.col(f"`{text_col}`")
-    draw = F.xxhash64(F.lit(seed), F.col(f"`{id_col}`"), text)
     sizes = materialize(docs.select(
         F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{source_col}`").alias("source"),
         F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        ((F.shiftrightunsigned(draw, 11) + 0.5) / float(1 << 53)).alias("random"),
+        random_draw(id_col, text_col, seed).alias("random"),
         (F.greatest(F.coalesce(importance, F.lit(1.0)).cast("double"), F.lit(0.0)) if importance is not None
          else F.lit(1.0)).alias("importance")), "mix-sizes")
     sizes = sizes.withColumn("importance", F.when(F.col("importance") > 0, F.col("importance")).otherwise(1.0))
@@ -154,7 +159,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     closes = F.coalesce(F.array_contains("c.used", F.struct("d.size", "d.rank", "d.doc_id")), F.lit(False))
     copies = F.when(F.col("d.size") == 0, 1).otherwise(F.col("d.whole") + (F.col("d.extra") | closes).cast("int"))
     return (drawn.alias("d").join(closing.alias("c"), F.col("d.source").eqNullSafe(F.col("c.source")), "left")
-            .select("d.doc_id", "d.size", "d.source", "d.source_size", "d.target", copies.cast("int").alias("copies"))
+            .select("d.doc_id", "d.size", "d.source", "d.source_size", "d.target", "d.random",
+                    copies.cast("int").alias("copies"))
             .withColumn("taken", F.col("size") * F.col("copies")))
 
 
@@ -168,6 +174,24 @@ def _meeting_cell(cells: DataFrame, open_words: DataFrame) -> DataFrame:
             .select("source", "c.at", "c.open"))
 
 
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                    seed: int = 17, **settings) -> DataFrame:
+    """The rows of ``docs`` that a mix takes, each as often as the mix takes it.
+
+    ``settings`` are those of ``mix_sources``.  All columns stay as they are,
+    whatever their names.  Rows are told apart by id, source and text, so rows
+    without an id or with one that other texts share get their own copies.
+    """
+    mixed = mix_sources(docs, id_col=id_col, text_col=text_col, source_col=source_col, seed=seed, **settings)
+    copies = mixed.where("copies > 0").groupBy("doc_id", "source", "random").agg(F.max("copies").alias("copies"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"),
+                       random_draw(id_col, text_col, seed).alias("random"))
+    same = ((F.col("r.random") == F.col("c.random")) & F.col("r.document")[id_col].eqNullSafe(F.col("c.doc_id"))
+            & F.col("r.document")[source_col].eqNullSafe(F.col("c.source")))
+    return (rows.alias("r").join(copies.alias("c"), same)
+            .select("document", F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).select("document.*"))
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words every document gives to a mix of all sources weighted 5, 2, 1."""
     mixed = mix_sources(spark.read.parquet(f"{sf_dir}/documents.parquet"))
