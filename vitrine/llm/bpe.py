@@ -24,9 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitrine.llm.words import slices
+
 # How byte-level vocabularies split a text before merging.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 400_000  # words a worker keeps; the rest is encoded anew each time
+REMEMBERED = 200_000  # words a worker keeps; the rest is encoded anew each time
 
 
 def byte_letters() -> list[str]:
@@ -84,7 +86,7 @@ class BytePairEncoder:
         self.split = regex.compile(PIECES)
         self.split_special = (regex.compile("(" + "|".join(map(regex.escape, sorted(
             self.special, key=len, reverse=True))) + ")") if self.special else None)
-        self.compatible = lru_cache(1 << 18)(self._compatible)
+        self.compatible = lru_cache(1 << 16)(self._compatible)
         self.words = _Words(self)
 
     def edge(self, token: int, side: int) -> list[tuple[int, float, float]]:
@@ -183,7 +185,7 @@ def encode(docs: DataFrame, vocabulary: str, text_col: str = "text", ids_col: st
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
-        for batch in batches:
+        for batch in slices(batches):
             ids = [encoder.encode(text.as_py() or "") for text in batch.column(at)]
             ends = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])]).astype(np.int32)
             column = pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(ids), np.int32)))
@@ -204,7 +206,7 @@ def decode(encoded: DataFrame, vocabulary: str, ids_col: str = "token_ids", text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
-        for batch in batches:
+        for batch in slices(batches):
             texts = [encoder.decode(x.values.to_numpy(zero_copy_only=False)).decode("utf-8", "replace") if x.is_valid
                      else "" for x in batch.column(at)]
             columns = [c for i, c in enumerate(batch.columns) if i != at]

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitrine.llm.words import Words, batch_words, mix
+from vitrine.llm.words import Words, batch_words, mix, slices
 
 SLOTS = 1 << 22
 # Added to a word's hash by the feature it takes part in: alone, before its neighbour, before the word after that.
@@ -67,9 +67,8 @@ def fit(examples: list[tuple[np.ndarray, int]], epochs: int = 3, alpha: float =
             rate = (np.sqrt(n[at] + gradient ** 2) - np.sqrt(n[at])) / alpha
             z[at] += gradient - rate * w
             n[at] += gradient ** 2
-    dense = weights(np.arange(SLOTS + 1))
-    used = np.flatnonzero(dense[:SLOTS])
-    return Model(used, dense[used].astype(np.float32), float(dense[SLOTS]))
+    used = np.flatnonzero(np.abs(z[:SLOTS]) > l1)
+    return Model(used, weights(used).astype(np.float32), float(weights(np.array([SLOTS]))[0]))
 
 
 def train(docs: DataFrame, labels: DataFrame, text_col: str = "text", label_col: str = "toxic", id_col: str = "doc_id",
@@ -95,7 +94,8 @@ def train(docs: DataFrame, labels: DataFrame, text_col: str = "text", label_col:
                 rows, slots = features(words)
                 own = np.unique(rows * SLOTS + slots)
                 ends = np.searchsorted(own, np.arange(len(words.bounds)) * SLOTS)
-                examples += [(own[a:b] % SLOTS, labels[words.first + i]) for i, (a, b) in enumerate(zip(ends, ends[1:]))]
+                slots = (own % SLOTS).astype(np.int32)  # half the memory, as all examples are held at once
+                examples += [(slots[a:b], labels[words.first + i]) for i, (a, b) in enumerate(zip(ends, ends[1:]))]
         model = fit(examples)
         yield pa.RecordBatch.from_arrays([pa.array([*model.slots, SLOTS], pa.int64()),
                                           pa.array([*model.weights, model.intercept], pa.float64())],
@@ -119,7 +119,7 @@ def score(docs: DataFrame, model: Model, text_col: str = "text", score_col: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = shared.value.table()
-        for batch in batches:
+        for batch in slices(batches):
             totals = np.full(batch.num_rows, shared.value.intercept)
             for words in batch_words(batch.column(at)):
                 rows, slots = features(words)

@@ -44,6 +44,13 @@ def _power_tables(n: int) -> list[np.ndarray]:
     return _powers
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces of few rows, so that what a task makes of them at a time stays small."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 class Words(NamedTuple):
     """The words of consecutive rows ``first .. first + len(bounds) - 2`` of a batch.
 
