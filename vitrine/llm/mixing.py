@@ -17,6 +17,7 @@ from vitrine.llm.words import WORD
 from vitrine.session import materialize
 
 CELLS = 4096
+PARTS = 64  # of a source, when its documents are joined with its figures
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, max_copies: float) -> DataFrame:
@@ -106,7 +107,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     copies = F.least(F.lit(float(max_copies)), F.coalesce(F.col("rate"), F.lit(float(max_copies))) * step)
     chance = F.col("expected") - F.floor("expected")
     odds = F.try_divide(F.col("random") * (1 - F.col("chance")), (1 - F.col("random")) * F.col("chance"))
-    ranked = (sizes.alias("d").join(rates.alias("r"), F.col("d.source").eqNullSafe(F.col("r.source")), "left")
+    ranked = (sizes.alias("d").join(_spread(rates).alias("r"), _same_part("d", "r"), "left")
               .select("d.doc_id", "d.source", "size", "source_size", "target", copies.alias("expected"), "random")
               .withColumn("chance", chance).withColumn("whole", F.floor("expected"))
               .withColumn("rank", F.when((F.col("chance") > 0) & (F.col("size") > 0), odds)))
@@ -140,7 +141,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
              & (F.col("c.at").isNull() | (F.col("d.cell") < F.col("c.at"))
                 | ((F.col("d.cell") == F.col("c.at")) & (F.col("c.cut").isNull() | (own < F.col("c.cut"))))))
     drawn = materialize(ranked.alias("d")
-                        .join(cuts.alias("c"), F.col("d.source").eqNullSafe(F.col("c.source")), "left")
+                        .join(_spread(cuts).alias("c"), _same_part("d", "c"), "left")
                         .select("d.*", extra.alias("extra")), "mix-drawn")
 
     # The document that did not fit leaves a gap.  Behind it, the best rank of each quarter octave of sizes is a
@@ -158,12 +159,23 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
                .select("s.source", F.aggregate("spares", start, fits)["used"].alias("used")))
     closes = F.coalesce(F.array_contains("c.used", F.struct("d.size", "d.rank", "d.doc_id")), F.lit(False))
     copies = F.when(F.col("d.size") == 0, 1).otherwise(F.col("d.whole") + (F.col("d.extra") | closes).cast("int"))
-    return (drawn.alias("d").join(closing.alias("c"), F.col("d.source").eqNullSafe(F.col("c.source")), "left")
+    return (drawn.alias("d").join(_spread(closing).alias("c"), _same_part("d", "c"), "left")
             .select("d.doc_id", "d.size", "d.source", "d.source_size", "d.target", "d.random",
                     copies.cast("int").alias("copies"))
             .withColumn("taken", F.col("size") * F.col("copies")))
 
 
+def _spread(figures: DataFrame) -> DataFrame:
+    """A source's figures once for each of its parts, so that a source with most documents joins them in many tasks."""
+    return figures.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+
+
+def _same_part(docs: str, figures: str) -> Column:
+    """The figures of a document's source, for the part that its draw puts it in."""
+    part = F.floor(F.col(f"{docs}.random") * PARTS) % PARTS
+    return F.col(f"{docs}.source").eqNullSafe(F.col(f"{figures}.source")) & (part == F.col(f"{figures}.part"))
+
+
 def _meeting_cell(cells: DataFrame, open_words: DataFrame) -> DataFrame:
     """Per source, the first cell whose running sum passes the open words, and what is open before it."""
     running = cells.withColumn("before", _cumulative(cells, [F.col("at")]))
