@@ -87,8 +87,9 @@ def test_pivot_and_conflicts_match_pandas(spark, data_root):
         for a in attrs:
             if a is None or a["id"] is None:
                 continue
-            if first.get(a["id"]) is None:
-                first[a["id"]] = a["value_name"]
+            name = a["id"].lower()  # ids that differ only in case share a column
+            if first.get(name) is None:
+                first[name] = a["value_name"]
         for k, v in first.items():
             cell = expected.setdefault((r.id, k), [])
             if v is not None:

@@ -6,6 +6,7 @@ import sys
 from pyspark import cloudpickle
 
 from vitrine.sources import http
+from vitrine.sources.published import read_published
 
 # Python workers cannot import this test module, so its transport travels by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -39,9 +40,9 @@ def test_ingest_lands_each_stage(spark, work_dir):
                                   "spec_id long, q string, category string, limit int")
     docs = http.ingest_listings(spark, specs, ScriptedTransport(), f"{work_dir}/ingest", partitions=2)
     assert [(r.listing_id, r.title) for r in docs.collect()] == [("L1", "carro")]
-    searches = spark.read.parquet(f"{work_dir}/ingest/search_responses").collect()
+    searches = read_published(spark, f"{work_dir}/ingest/search_responses").collect()
     assert sorted(r.spec_id for r in searches) == [1, 2]
-    details = spark.read.parquet(f"{work_dir}/ingest/detail_responses").count()
+    details = read_published(spark, f"{work_dir}/ingest/detail_responses").count()
     assert details == 3
 
 

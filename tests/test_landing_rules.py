@@ -9,6 +9,7 @@ from vitrine.operators.dedup import distinct_rows
 from vitrine.operators.upsert import merge_into, read_keyed
 from vitrine.plans.listings import pivot_attributes
 from vitrine.plans.sales import orders_in_period
+from vitrine.sources.published import newest, publish, read_published
 from vitrine.sources.text_io import is_json_object, read_json_lines, write_json_lines
 
 ATTRIBUTES = "id string, attributes array<struct<id: string, name: string, value_name: string>>"
@@ -48,18 +49,44 @@ def test_a_year_without_a_month_is_the_whole_year(spark, data_root):
 
 def test_upserts_refuse_unreadable_tables_and_other_bucket_counts(spark, work_dir):
     rows = lambda ids: spark.createDataFrame([(i, 1) for i in ids], "k long, v long")
-    table, n = f"{work_dir}/table", iter(range(9))
-    merge = lambda df, buckets=4: merge_into(spark, table, df, "k", ["v"], ["k", "v"], f"{work_dir}/staging{next(n)}", buckets)
+    table = f"{work_dir}/table"
+    merge = lambda df, buckets=4: merge_into(spark, table, df, "k", ["v"], ["k", "v"], buckets)
     merge(rows(range(70)))
     merge(rows([70]))
     with pytest.raises(ValueError):
         merge(rows([71]), buckets=8)
     assert read_keyed(spark, table, ["k", "v"]).count() == 71
-    folder = next(f"{table}/{d}" for d in sorted(os.listdir(table)) if d.startswith("_bucket="))
-    broken = f"{folder}/part-broken.parquet"
+    broken = f"{table}/{newest(spark, table).folders[0]}/part-broken.parquet"
     with open(broken, "w") as file:
         file.write("not a table file")
     with pytest.raises(Exception):
         merge(rows(range(70, 90)))
     os.remove(broken)
     assert read_keyed(spark, table, ["k", "v"]).count() == 71
+
+
+def test_a_stopped_write_leaves_the_last_version(spark, work_dir):
+    table = f"{work_dir}/table"
+
+    def stop_half_way(folder):
+        spark.range(5).write.parquet(folder)
+        raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError):
+        publish(spark, table, stop_half_way)
+    assert newest(spark, table) is None
+    publish(spark, table, spark.range(3).write.parquet)
+    with pytest.raises(RuntimeError):
+        publish(spark, table, stop_half_way)
+    assert read_published(spark, table).count() == 3
+    publish(spark, table, spark.range(4).write.parquet)
+    assert read_published(spark, table).count() == 4
+
+
+def test_an_empty_first_batch_makes_an_empty_table(spark, work_dir):
+    table = f"{work_dir}/table"
+    rows = spark.createDataFrame([(1, 2), (None, 3)], "k long, v long")
+    merge_into(spark, table, rows.where("k IS NULL"), "k", ["v"], ["k", "v"])
+    assert read_keyed(spark, table, ["k", "v"]).collect() == []
+    merge_into(spark, table, rows, "k", ["v"], ["k", "v"])
+    assert [tuple(r) for r in read_keyed(spark, table, ["k", "v"]).collect()] == [(1, 2)]

@@ -20,6 +20,7 @@ from vitrine.operators.ordering import ordered_index
 from vitrine.operators.versions import latest_per_key
 from vitrine.plans.listings import flatten_documents, flatten_sql
 from vitrine.session import warehouse_dir
+from vitrine.sources.published import publish
 from vitrine.sources.schemas import FLAT_LISTING, LISTING_DOCUMENT, LISTING_EXPORT
 from vitrine.sources.tables import Tables
 from vitrine.sources.text_io import is_json_object, read_csv, read_json_lines, write_csv, write_json_lines
@@ -128,9 +129,9 @@ LANDED_SCHEMA = T.StructType([T.StructField("listing_id", T.StringType()),
 
 
 def land_documents(spark: SparkSession, details: DataFrame, target: str) -> DataFrame:
-    """Land the latest good document of each listing as JSON Lines at ``target``."""
-    write_json_lines(good_documents(details), target)
-    return read_json_lines(spark, target, LANDED_SCHEMA)
+    """Land the latest good document of each listing as JSON Lines, the newest version of ``target``."""
+    landed = publish(spark, target, lambda folder: write_json_lines(good_documents(details), folder))
+    return read_json_lines(spark, landed, LANDED_SCHEMA)
 
 
 def land_listing_documents(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -180,8 +181,8 @@ def export_rows(flat: DataFrame) -> DataFrame:
 def export_listings(spark: SparkSession, details: DataFrame, target: str) -> DataFrame:
     """Landed detail responses -> documents -> flat rows -> ';' CSV export at ``target``."""
     flat = flatten_documents(good_documents(details).drop("listing_id", "requested_at"))
-    write_csv(export_rows(flat), target)
-    return read_csv(spark, target, LISTING_EXPORT)
+    written = publish(spark, target, lambda folder: write_csv(export_rows(flat), folder))
+    return read_csv(spark, written, LISTING_EXPORT)
 
 
 def listing_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -195,8 +196,9 @@ ROUND_TRIP_COLUMNS = ("row_index", "id", "title", "price", "fipe_price", "kilome
 
 
 def csv_round_trip(spark: SparkSession, exports: DataFrame, target: str) -> DataFrame:
-    write_csv(exports.select(*[f.name for f in LISTING_EXPORT.fields]), target)
-    return read_csv(spark, target, LISTING_EXPORT).select(*ROUND_TRIP_COLUMNS)
+    rows = exports.select(*[f.name for f in LISTING_EXPORT.fields])
+    written = publish(spark, target, lambda folder: write_csv(rows, folder))
+    return read_csv(spark, written, LISTING_EXPORT).select(*ROUND_TRIP_COLUMNS)
 
 
 def listing_csv_round_trip(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -24,7 +24,7 @@ from vitrine.sources.tables import Tables
 # already in the chain ('cycle'); the chain never holds a category twice, so
 # the recursion ends after at most as many steps as there are categories.
 _WALK_SQL = """
-WITH RECURSIVE walk(category_id, cur, chain, names, status) AS (
+WITH RECURSIVE walk(category_id, cur, chain, names, status) MAX RECURSION LEVEL {steps} AS (
   SELECT category_id, category_id, array(category_id), array(category_name), CAST(NULL AS STRING)
   FROM {cats}
   UNION ALL
@@ -53,10 +53,10 @@ def ancestor_walk(categories: DataFrame) -> DataFrame:
     order) and ``status``: 'ok' when a root was reached, 'broken' when a
     parent is missing, 'cycle' when the walk came back to a visited category.
     ``categories`` is a fixed-size dimension, so every step's joins are
-    broadcast joins.
+    broadcast joins.  The walk may take as many steps as there are categories.
     """
     cats = categories.select("category_id", "parent_id", "category_name").where(F.col("category_id").isNotNull())
-    return categories.sparkSession.sql(_WALK_SQL, cats=cats)
+    return categories.sparkSession.sql(_WALK_SQL, cats=cats, steps=cats.count() + 1)
 
 
 def category_paths(categories: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.cleaning import parse_br_decimal, percent
 from vitrine.session import warehouse_dir
+from vitrine.sources.published import publish
 from vitrine.sources.tables import Tables
 
 SERIES = ("country_code", "indicator_code")
@@ -46,9 +47,8 @@ FROM indicator_values
 
 
 def write_extract(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:
-    """Materialize the typed indicator rows as a Parquet table (rerun replaces it)."""
-    parse_values(raw).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    """Write the typed indicator rows as the newest version of a Parquet table and read it back."""
+    return spark.read.parquet(publish(spark, target, parse_values(raw).write.parquet))
 
 
 def indicator_extract(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -90,11 +90,11 @@ def compare_series(typed: DataFrame, primary: str = PRIMARY, secondary: str = SE
 
 
 def indicator_comparison(spark: SparkSession, folder: str, primary: str = PRIMARY, secondary: str = SECONDARY,
-                         start: int = 1992, end: int = 2022) -> DataFrame:
-    """Population beside the share of internet users per country and year."""
+                         start: int = 1992, end: int = 2022, on=("country_code", "year")) -> DataFrame:
+    """Population beside the share of internet users per country and year, or per other link keys ``on``."""
     typed = parse_values(Tables(spark, folder).indicator_values)
-    return compare_series(typed, primary, secondary, start, end).select(
-        "country_code", "year", "primary_value", "secondary_value").orderBy("country_code", "year")
+    return compare_series(typed, primary, secondary, start, end, on).select(
+        *on, "primary_value", "secondary_value").orderBy(*on)
 
 
 INDICATOR_COMPARISON_SQL = f"""
@@ -130,12 +130,12 @@ def series_windows(series: DataFrame) -> DataFrame:
            .withColumn("_total", F.sum("value").over(by_series))
            .withColumn("_prev", F.lag("value").over(ordered))
            .withColumn("_prev_running", F.lag("running_total").over(ordered)))
-    prev = F.col("_prev").cast("double")
+    change, prev = _exact_difference("value", "_prev"), F.col("_prev").cast("double")
     return out.select(
         *SERIES, "year", "value", "running_total",
         percent(F.col("value"), F.col("_total")).alias("pct_of_total"),
-        _exact_difference("value", "_prev").alias("difference"),
-        (F.lit(100.0) * F.try_divide(F.col("value").cast("double") - prev, F.nullif(F.abs(prev), F.lit(0.0))))
+        change.alias("difference"),
+        (F.lit(100.0) * F.try_divide(change.cast("double"), F.nullif(F.abs(prev), F.lit(0.0))))
         .alias("pct_change"),
         percent(F.col("running_total"), F.col("_total")).alias("cumulative_share"),
         _exact_difference("running_total", "_prev_running").alias("running_difference"))
@@ -194,7 +194,7 @@ INDICATOR_PERCENT_OF_TOTAL_SQL = _SERIES_WINDOWS_SQL + \
 INDICATOR_PERIOD_DIFFERENCE_SQL = _SERIES_WINDOWS_SQL + \
     "SELECT country_code, indicator_code, year, CAST(value - prev AS DECIMAL(38,9)) AS difference FROM w2"
 INDICATOR_PERCENT_CHANGE_SQL = _SERIES_WINDOWS_SQL + \
-    "SELECT country_code, indicator_code, year, 100.0 * (CAST(value AS DOUBLE) - CAST(prev AS DOUBLE)) / " \
+    "SELECT country_code, indicator_code, year, 100.0 * CAST(value - prev AS DOUBLE) / " \
     "nullif(abs(CAST(prev AS DOUBLE)), 0) AS pct_change FROM w2"
 INDICATOR_CUMULATIVE_SHARE_SQL = _SERIES_WINDOWS_SQL + \
     "SELECT country_code, indicator_code, year, 100.0 * CAST(running_total AS DOUBLE) / " \

@@ -9,9 +9,9 @@
   missing.  Medians are approximate quantile sketches per group, so the
   work is one aggregation regardless of group sizes.
 * ``listing_price_model``: a linear model of log asking price on brand,
-  vehicle year, mileage and transmission, fitted with Spark ML (the normal
-  equations are aggregated across the cluster; only the small coefficient
-  vector lives on the driver).
+  vehicle year, mileage and transmission, fitted with Spark ML (gradients
+  are aggregated across the cluster; only the coefficient vector, of a fixed
+  size, lives on the driver).
 * ``listing_price_outliers``: listings far from that model's estimate,
   judged against the spread of their own brand.
 """
@@ -19,7 +19,7 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, Imputer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,16 +80,16 @@ def price_training_rows(exports: DataFrame) -> DataFrame:
 
 
 def price_model_pipeline() -> Pipeline:
-    """Log-price linear model: one-hot brand and transmission, year and mileage."""
+    """Log-price linear model: brand and transmission as hashed indicators, year and mileage.
+
+    Hashing needs no list of brands, so their number is not limited.
+    """
     return Pipeline(stages=[
-        StringIndexer(inputCols=["brand", "transmission"], outputCols=["_brand_i", "_trans_i"],
-                      handleInvalid="keep", stringOrderType="alphabetAsc"),
-        OneHotEncoder(inputCols=["_brand_i", "_trans_i"], outputCols=["_brand_v", "_trans_v"],
-                      handleInvalid="keep"),
+        FeatureHasher(inputCols=["brand", "transmission"], outputCol="_kinds", numFeatures=1 << 15),
         Imputer(inputCols=["year"], outputCols=["_year"], strategy="mean"),
-        VectorAssembler(inputCols=["_brand_v", "_trans_v", "_year", "kilometers"], outputCol="_features"),
+        VectorAssembler(inputCols=["_kinds", "_year", "kilometers"], outputCol="_features"),
         LinearRegression(featuresCol="_features", labelCol="log_price", predictionCol="_log_pred",
-                         solver="normal", regParam=1e-6),
+                         solver="l-bfgs", regParam=1e-6),
     ])
 
 

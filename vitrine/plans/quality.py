@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from vitrine.session import warehouse_dir
 from vitrine.sources import schemas as S
+from vitrine.sources.published import publish
 from vitrine.sources.tables import Tables, read_table
 
 
@@ -39,9 +40,18 @@ def _unpivot_counts(row: DataFrame, table: str, names: list[str], prefix: str, v
 # Keys
 
 def key_groups(df: DataFrame, key: str) -> DataFrame:
-    """Per key value: number of rows and number of different rows."""
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias("row_count"),
-                               F.count_distinct(F.struct(*[F.col(c) for c in df.columns])).alias("distinct_rows"))
+    """Key values that are null or repeated: number of rows and number of different rows.
+
+    Keys alone are counted first, so only rows whose key repeats are shuffled
+    whole and compared.
+    """
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("row_count")).where(F.col(key).isNull() | (F.col("row_count") > 1))
+    same = F.col("r.key").eqNullSafe(F.col(f"c.{key}"))
+    rows = (df.select(F.col(key).alias("key"), F.struct(*df.columns).alias("row")).alias("r")
+            .join(counts.alias("c"), same, "left_semi"))
+    different = rows.distinct().groupBy("key").agg(F.count(F.lit(1)).alias("distinct_rows"))
+    return (counts.alias("c").join(different.alias("r"), same)
+            .select(F.col(f"c.{key}").alias(key), "row_count", "distinct_rows"))
 
 
 def audit_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +59,7 @@ def audit_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     out = []
     for table, key in S.PRIMARY_KEYS.items():
-        groups = key_groups(t.get(table), key).where(F.col(key).isNull() | (F.col("row_count") > 1))
+        groups = key_groups(t.get(table), key)
         out.append(groups.select(F.lit(table).alias("table_name"), F.col(key).cast("bigint").alias("key_value"),
                                  "row_count", "distinct_rows",
                                  (F.col("distinct_rows") == 1).alias("exact_copies_only")))
@@ -65,12 +75,15 @@ FROM {table} GROUP BY {key} HAVING {key} IS NULL OR count(*) > 1"""
 
 
 def missing_references(t: Tables) -> list[tuple[str, str, DataFrame]]:
-    """Per declared reference: (child table, child column, child rows whose parent is missing)."""
+    """Per declared reference: (child table, child column, values without a parent and their row counts).
+
+    Child rows are counted per value before the values are looked up.
+    """
     out = []
     for child, col, parent, pcol in S.FOREIGN_KEYS:
         parents = t.get(parent).select(F.col(pcol).alias(col)).where(F.col(col).isNotNull()).distinct()
-        rows = t.get(child).where(F.col(col).isNotNull()).join(parents, col, "left_anti")
-        out.append((child, col, rows))
+        values = t.get(child).where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("row_count"))
+        out.append((child, col, values.join(parents, col, "left_anti")))
     return out
 
 
@@ -78,10 +91,9 @@ def audit_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Referenced values that do not exist in the parent table, with the number of child rows."""
     t = Tables(spark, folder)
     out = []
-    for child, col, rows in missing_references(t):
-        out.append(rows.groupBy(F.col(col).cast("bigint").alias("missing_value"))
-                   .agg(F.count(F.lit(1)).alias("row_count"))
-                   .select(F.lit(f"{child}.{col}").alias("relation"), "missing_value", "row_count"))
+    for child, col, values in missing_references(t):
+        out.append(values.select(F.lit(f"{child}.{col}").alias("relation"),
+                                 F.col(col).cast("bigint").alias("missing_value"), "row_count"))
     return _union_all(out)
 
 
@@ -258,7 +270,7 @@ def reject_reasons(rows: DataFrame, table: str) -> DataFrame:
 def load_sales_tables(spark: SparkSession, folder: str, target: str) -> DataFrame:
     """Write one typed table per sales table under ``target`` and the rejected
     rows (with the source table, every reason and their number of copies)
-    beside it; return the load summary.  A rerun replaces both outputs.
+    beside it; return the load summary.  A rerun adds the next version of both.
 
     Rows are grouped into distinct rows first, so accepted rows are written
     once each and the checks run on distinct rows only.
@@ -272,13 +284,14 @@ def load_sales_tables(spark: SparkSession, folder: str, target: str) -> DataFram
         # Both outputs come from the same flagged rows; keep them for the two
         # writes (a lost block is recomputed from the source).
         flagged = reject_reasons(distinct_rows_with_copies(typed), table).persist(StorageLevel.MEMORY_AND_DISK)
-        flagged.where(F.size("reasons") == 0).select(*cols).write.mode("overwrite").parquet(f"{target}/{table}")
-        (flagged.where(F.size("reasons") > 0)
-         .select(*cols, "reasons", F.col("_copies").alias("copies"), F.lit(table).alias("source_table"))
-         .write.mode("overwrite").parquet(f"{target}/{table}_rejected"))
+        accepted = flagged.where(F.size("reasons") == 0).select(*cols)
+        rejected = flagged.where(F.size("reasons") > 0).select(
+            *cols, "reasons", F.col("_copies").alias("copies"), F.lit(table).alias("source_table"))
+        accepted_at = publish(spark, f"{target}/{table}", accepted.write.parquet)
+        rejected_at = publish(spark, f"{target}/{table}_rejected", rejected.write.parquet)
         flagged.unpersist()
-        loaded = spark.read.parquet(f"{target}/{table}").select(F.count(F.lit(1))).scalar()
-        rejects = (spark.read.parquet(f"{target}/{table}_rejected")
+        loaded = spark.read.parquet(accepted_at).select(F.count(F.lit(1))).scalar()
+        rejects = (spark.read.parquet(rejected_at)
                    .select(F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint")).scalar())
         read = src.agg(F.count(F.lit(1)).alias("rows_read"))
         summaries.append(read.select(F.lit(table).alias("table_name"), "rows_read",
@@ -330,14 +343,16 @@ def table_shape(spark: SparkSession, folder: str, tables=SHAPE_TABLES) -> DataFr
 
 
 def exact_cardinality(spark: SparkSession, folder: str) -> DataFrame:
-    """Exact distinct non-null values and null count of every purchase column."""
+    """Exact distinct non-null values and null count of every purchase column.
+
+    Each column is read and counted on its own, so no row is copied per column.
+    """
     p = Tables(spark, folder).purchases
-    cols = p.columns
-    row = p.agg(*[F.count_distinct(c).alias(f"_d_{c}") for c in cols],
-                *[F.count_if(F.col(c).isNull()).alias(f"_n_{c}") for c in cols])
-    entries = [F.struct(F.lit(c).alias("column_name"), F.col(f"_d_{c}").alias("distinct_count"),
-                        F.col(f"_n_{c}").alias("null_count")) for c in cols]
-    return row.select(F.explode(F.array(*entries)).alias("_e")).select("_e.*")
+    return _union_all([
+        p.groupBy(c).agg(F.count(F.lit(1)).alias("_n"))
+        .agg(F.count(c).alias("distinct_count"),
+             F.coalesce(F.sum(F.when(F.col(c).isNull(), F.col("_n"))), F.lit(0)).alias("null_count"))
+        .select(F.lit(c).alias("column_name"), "distinct_count", "null_count") for c in p.columns])
 
 
 EXACT_CARDINALITY_SQL = " UNION ALL ".join(

@@ -26,6 +26,8 @@ returns a lazy DataFrame.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -54,7 +56,10 @@ def distinct_orders(purchases: DataFrame, columns) -> DataFrame:
 
 
 def shopper_names(shoppers: DataFrame) -> DataFrame:
-    """One (customer_id, first_name, last_name, birth_date) row per shopper."""
+    """One (customer_id, first_name, last_name, birth_date) row per shopper.
+
+    Repeated shoppers are copies, so a filter on these columns may come first.
+    """
     return one_row_per_key(shoppers, "customer_id", ["customer_id", "first_name", "last_name", "birth_date"])
 
 
@@ -150,7 +155,7 @@ def sellers_with_birthday(purchases: DataFrame, shoppers: DataFrame, year: int =
                           more_than: int = 1500, as_of: dt.date | None = None) -> DataFrame:
     """Sellers whose birthday is ``as_of`` with more than ``more_than`` orders in the month."""
     as_of = resolve_as_of(as_of)
-    people = shopper_names(shoppers).where(is_anniversary("birth_date", as_of))
+    people = shopper_names(shoppers.where(is_anniversary("birth_date", as_of)))
     sellers = people.select(F.col("customer_id").alias("seller_id"))
     orders = (purchases.where(in_period("ordered_at", year, month))
               .join(sellers, "seller_id", "left_semi")
@@ -187,7 +192,7 @@ WHERE month(p.birth_date) = {as_of.month} AND day(p.birth_date) = {as_of.day}
 
 def customers_with_birthday(shoppers: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     as_of = resolve_as_of(as_of)
-    return (shopper_names(shoppers).where(is_anniversary("birth_date", as_of))
+    return (shopper_names(shoppers.where(is_anniversary("birth_date", as_of)))
             .select("customer_id", "first_name", "last_name", "birth_date",
                     whole_years("birth_date", as_of).alias("age")))
 
@@ -429,8 +434,11 @@ def order_price_at_order_time(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     orders = one_row_per_key(t.purchases.where(F.col("item_id").isNotNull()), "order_id",
                              ["order_id", "item_id", "ordered_at"])
-    priced = asof_lookup(orders, t.item_versions, key="item_id", event_time="ordered_at",
-                         version_time="updated_at", version_fields=list(ITEM_TIE_BREAK), out="_v")
+    # Among versions of one time the tie rule picks the price; only times and prices go on from there.
+    prices = (t.item_versions.groupBy("item_id", "updated_at")
+              .agg(F.max(F.struct(*ITEM_TIE_BREAK)).alias("_v")).select("item_id", "updated_at", "_v.price"))
+    priced = asof_lookup(orders, prices, key="item_id", event_time="ordered_at",
+                         version_time="updated_at", version_fields=["price"], out="_v")
     current = item_snapshot(t.item_versions).select("item_id", F.col("price").alias("current_price"))
     return (priced.join(current, "item_id", "left")
             .select("order_id", "item_id", "ordered_at",
@@ -545,11 +553,11 @@ FROM agg a
 def duplicate_purchase_report(spark: SparkSession, folder: str) -> DataFrame:
     """Order ids delivered more than once, how many copies, and whether they agree."""
     p = Tables(spark, folder).purchases
-    return (p.groupBy("order_id")
+    repeated = p.groupBy("order_id").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    return (p.join(repeated.select("order_id"), "order_id", "left_semi").groupBy("order_id")
             .agg(F.count(F.lit(1)).alias("copies"),
                  (F.count_distinct(F.struct(*[F.col(c) for c in p.columns])) == 1).alias("identical"),
                  F.min(F.struct("seller_id", "ordered_at")).alias("_any"))
-            .where(F.col("copies") > 1)
             .select("order_id", "copies", "identical", F.col("_any.seller_id").alias("seller_id"),
                     F.col("_any.ordered_at").alias("ordered_at")))
 
@@ -578,8 +586,9 @@ ORDER_TIME_RULES = (
 
 def audit_order_times(spark: SparkSession, folder: str) -> DataFrame:
     """Purchases whose lifecycle times or status contradict each other, one row per broken rule."""
-    p = distinct_rows(Tables(spark, folder).purchases)
-    broken = F.array(*[F.when(F.coalesce(rule(), F.lit(False)), F.lit(name)) for name, rule in ORDER_TIME_RULES])
+    breaks = [F.coalesce(rule(), F.lit(False)) for _, rule in ORDER_TIME_RULES]
+    p = distinct_rows(Tables(spark, folder).purchases.where(reduce(or_, breaks)))  # few rows are left to compare
+    broken = F.array(*[F.when(found, F.lit(name)) for found, (name, _) in zip(breaks, ORDER_TIME_RULES)])
     return (p.select("order_id", "ordered_at", F.explode(F.filter(broken, lambda r: r.isNotNull())).alias("rule"))
             .select("order_id", "rule", "ordered_at"))
 

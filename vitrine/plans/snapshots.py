@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from vitrine.functions.dates import end_of_day, resolve_as_of
 from vitrine.operators.upsert import merge_into, read_keyed
 from vitrine.operators.versions import ITEM_COLUMNS, ITEM_TIE_BREAK, item_snapshot
-from vitrine.session import scratch_dir, warehouse_dir
+from vitrine.session import warehouse_dir
+from vitrine.sources.published import publish
 from vitrine.sources.tables import Tables
 
 ACTIVE_STATUSES = ("active",)
@@ -24,13 +25,8 @@ ACTIVE_STATUSES = ("active",)
 
 def write_current_items(spark: SparkSession, item_versions: DataFrame, target: str,
                         as_of: dt.date | None = None) -> DataFrame:
-    """Replace the table at ``target`` with a full rebuild and return it read back.
-
-    The rebuild reads only the change log, never ``target``, so overwriting
-    it is safe; a rerun replaces the whole table.
-    """
-    item_snapshot(item_versions, as_of).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    """Make a full rebuild the newest version of the table at ``target`` and return it read back."""
+    return spark.read.parquet(publish(spark, target, item_snapshot(item_versions, as_of).write.parquet))
 
 
 def current_item_snapshot(spark: SparkSession, folder: str, as_of: dt.date | None = None,
@@ -90,13 +86,12 @@ def upsert_item_versions(spark: SparkSession, table: str, batch: DataFrame, buck
     Re-applying a batch, or applying older versions, changes nothing.
     """
     merge_into(spark, table, batch.select(*CURRENT_COLUMNS), key="item_id", order=CURRENT_ORDER,
-               columns=CURRENT_COLUMNS, staging=scratch_dir(spark, "item-upsert"), buckets=buckets)
+               columns=CURRENT_COLUMNS, buckets=buckets)
     return read_keyed(spark, table, CURRENT_COLUMNS)
 
 
 def seed_current_items(spark: SparkSession, item_versions: DataFrame, table: str, buckets: int = 64) -> DataFrame:
     """Create the upsertable current-item table from a change log."""
     snap = item_snapshot(item_versions, keep_updated_at=True)
-    merge_into(spark, table, snap, key="item_id", order=CURRENT_ORDER, columns=CURRENT_COLUMNS,
-               staging=scratch_dir(spark, "item-seed"), buckets=buckets)
+    merge_into(spark, table, snap, key="item_id", order=CURRENT_ORDER, columns=CURRENT_COLUMNS, buckets=buckets)
     return read_keyed(spark, table, CURRENT_COLUMNS)

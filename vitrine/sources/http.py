@@ -9,9 +9,8 @@ The transport is any picklable callable ``url -> (status, body, error)``;
 ``HttpTransport`` is the real one (timeouts and bounded retries on
 transient failures), and tests inject their own.
 
-Fetching inside a lazy plan would repeat requests when a task is retried or
-the plan is evaluated twice, so every fetch stage is landed as a table
-before anything reads it (see ``ingest_listings``).
+Fetching inside a lazy plan would repeat requests whenever the plan is
+evaluated again, so the calls are landed as a table before anything reads them.
 """
 
 from __future__ import annotations
@@ -29,6 +28,8 @@ from pyspark.sql import types as T
 
 from vitrine.functions.urls import detail_url
 from vitrine.plans.api import DEFAULT_SEARCH_URL, export_listings, fetch_list, land_documents, request_urls
+from vitrine.session import scratch_dir
+from vitrine.sources.published import publish, read_published
 
 DEFAULT_DETAIL_URL = "https://api.example.test/items"
 
@@ -73,8 +74,13 @@ class HttpTransport:
         return status, body, error
 
 
-def fetch(df: DataFrame, url_col: str, transport: Transport, keep: list[str], partitions: int | None = None) -> DataFrame:
-    """One call per row of ``df``: the ``keep`` columns plus requested_at, http_status, body, error."""
+def fetch(df: DataFrame, url_col: str, transport: Transport, keep: list[str], partitions: int | None = None,
+          target: str | None = None) -> DataFrame:
+    """One call per row of ``df``: the ``keep`` columns plus requested_at, http_status, body, error.
+
+    The calls are made now and landed as a table at ``target`` (by default
+    under the shared working folder), so reading the result sends no request.
+    """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     in_fields = [df.schema[c] for c in keep]
@@ -91,20 +97,21 @@ def fetch(df: DataFrame, url_col: str, transport: Transport, keep: list[str], pa
             calls["http_status"] = calls["http_status"].astype("int32")
             yield pd.concat([pdf[keep].reset_index(drop=True), calls], axis=1)
 
-    return df.select(*keep, url_col).repartition(n).mapInPandas(call_all, schema)
+    calls = df.select(*keep, url_col).repartition(n).mapInPandas(call_all, schema)
+    return spark.read.parquet(publish(spark, target or scratch_dir(spark, "api-calls"), calls.write.parquet))
 
 
 def search_fanout(specs: DataFrame, transport: Transport, base_url: str = DEFAULT_SEARCH_URL,
-                  partitions: int | None = None) -> DataFrame:
+                  partitions: int | None = None, target: str | None = None) -> DataFrame:
     """One search call per saved search; rows of (spec_id, requested_at, http_status, body, error)."""
-    return fetch(request_urls(specs, base_url), "url", transport, ["spec_id"], partitions)
+    return fetch(request_urls(specs, base_url), "url", transport, ["spec_id"], partitions, target)
 
 
 def detail_lookup(search_responses: DataFrame, transport: Transport, base_url: str = DEFAULT_DETAIL_URL,
-                  partitions: int | None = None) -> DataFrame:
+                  partitions: int | None = None, target: str | None = None) -> DataFrame:
     """One detail call per distinct listing id found by the searches."""
     ids = fetch_list(search_responses).select("listing_id", detail_url(base_url, F.col("listing_id")).alias("url"))
-    return fetch(ids, "url", transport, ["listing_id"], partitions)
+    return fetch(ids, "url", transport, ["listing_id"], partitions, target)
 
 
 def ingest_listings(spark: SparkSession, specs: DataFrame, transport: Transport, target: str,
@@ -112,16 +119,12 @@ def ingest_listings(spark: SparkSession, specs: DataFrame, transport: Transport,
                     partitions: int | None = None) -> DataFrame:
     """Saved searches -> landed search responses -> landed detail responses -> landed documents.
 
-    Each fetch stage is written under ``target`` before the next reads it, so
-    no request is repeated by a retried task or a second action.  Returns the
-    landed documents (JSON Lines under ``target/documents``).
+    Each fetch stage is landed under ``target`` before the next reads it, so
+    no request is repeated by a second action.  Returns the landed documents
+    (JSON Lines under ``target/documents``).
     """
-    search_fanout(specs, transport, search_url, partitions).write.mode("overwrite").parquet(
-        f"{target}/search_responses")
-    searches = spark.read.parquet(f"{target}/search_responses")
-    detail_lookup(searches, transport, item_url, partitions).write.mode("overwrite").parquet(
-        f"{target}/detail_responses")
-    details = spark.read.parquet(f"{target}/detail_responses")
+    searches = search_fanout(specs, transport, search_url, partitions, f"{target}/search_responses")
+    details = detail_lookup(searches, transport, item_url, partitions, f"{target}/detail_responses")
     return land_documents(spark, details, f"{target}/documents")
 
 
@@ -133,5 +136,4 @@ def ingest_and_export(spark: SparkSession, specs: DataFrame, transport: Transpor
     from the landed detail responses, exactly as ``listing_export`` builds it.
     """
     ingest_listings(spark, specs, transport, target, partitions=partitions)
-    details = spark.read.parquet(f"{target}/detail_responses")
-    return export_listings(spark, details, f"{target}/export")
+    return export_listings(spark, read_published(spark, f"{target}/detail_responses"), f"{target}/export")

@@ -29,9 +29,9 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a ';'-separated UTF-8 CSV folder with a header (rerun replaces it)."""
-    df.write.mode(mode).options(**CSV_OPTIONS).option("quoteAll", "false").csv(path)
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write a new ';'-separated UTF-8 CSV folder with a header."""
+    df.write.options(**CSV_OPTIONS).option("quoteAll", "false").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -48,9 +48,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 JSON_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 
 
-def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Land rows as UTF-8 JSON Lines (rerun replaces the folder)."""
-    df.write.mode(mode).option("encoding", "UTF-8").options(**JSON_TIMES).json(path)
+def write_json_lines(df: DataFrame, path: str) -> None:
+    """Land rows as a new folder of UTF-8 JSON Lines."""
+    df.write.option("encoding", "UTF-8").options(**JSON_TIMES).json(path)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -84,15 +84,16 @@ def is_json_object(body: Column) -> Column:
 def read_search_specs(spark: SparkSession, path: str) -> DataFrame:
     """Saved searches from JSON files that each hold an array of {q, category, limit} objects.
 
-    Each search gets a ``spec_id`` from its file and position, so the ids are
-    stable across reruns.
+    Each search has its ``position`` in the array, from 0, and a ``spec_id`` made
+    of its file and position, so the ids are stable across reruns.
     """
     spec = T.StructType([T.StructField("q", T.StringType()), T.StructField("category", T.StringType()),
                          T.StructField("limit", T.IntegerType())])
     whole = spark.read.text(path, wholetext=True).withColumn("_file", F.input_file_name())
     docs = whole.select("_file", F.posexplode(F.from_json(F.col("value"), T.ArrayType(spec))).alias("_pos", "_s"))
     spec_id = F.xxhash64(F.col("_file"), F.col("_pos"))
-    return docs.where(F.col("_s").isNotNull()).select(spec_id.alias("spec_id"), "_s.q", "_s.category", "_s.limit")
+    return docs.where(F.col("_s").isNotNull()).select(
+        spec_id.alias("spec_id"), F.col("_pos").cast("long").alias("position"), "_s.q", "_s.category", "_s.limit")
 
 
 INDICATOR_CSV_COLUMNS = ("country_name", "country_code", "indicator_name", "indicator_code", "year", "value_text")
@@ -109,8 +110,7 @@ def read_indicator_csv(spark: SparkSession, path: str) -> DataFrame:
     '1.234,5' into null in a double column.)
     """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in INDICATOR_CSV_COLUMNS])
-    raw = (spark.read.option("sep", ";").option("header", "true").option("encoding", "UTF-8")
-           .schema(schema).csv(path))
+    raw = spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
     # The byte-order mark sits on the header line, which the reader skips.
     return raw.select(*INDICATOR_CSV_COLUMNS[:4], F.trim(F.col("year")).try_cast("int").alias("year"),
                       "value_text")

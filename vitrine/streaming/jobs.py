@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from vitrine.operators.upsert import merge_into, read_keyed
 from vitrine.plans.api import LAND_LISTING_DOCUMENTS_SQL, good_documents
 from vitrine.plans.snapshots import CURRENT_COLUMNS, upsert_item_versions
-from vitrine.session import job_dir, scratch_dir
+from vitrine.session import job_dir
 from vitrine.sources.schemas import ITEM_VERSIONS, LISTING_DOCUMENT, PURCHASES
 from vitrine.sources.tables import table_path
 
@@ -103,7 +103,7 @@ def seller_monthly_counts_stream(spark: SparkSession, purchases: DataFrame, targ
     def upsert(batch: DataFrame, batch_id: int) -> None:
         merge_into(batch.sparkSession, target, batch.withColumn("_batch", F.lit(batch_id).cast("bigint")),
                    key=["seller_id", "year", "month"], order=["_batch", "order_count", "cancelled_count"],
-                   columns=columns, staging=scratch_dir(batch.sparkSession, "seller-counts"), buckets=16)
+                   columns=columns, buckets=16)
 
     _run(counts.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
     return read_keyed(spark, target, columns).drop("_batch")
@@ -163,7 +163,7 @@ def landed_documents_stream(spark: SparkSession, responses: DataFrame, target: s
         merge_into(batch.sparkSession, target, docs, key="listing_id",
                    order=["requested_at", "id", "site_id", "title", "category_id", "price", "base_price",
                           "original_price"],
-                   columns=LANDED_COLUMNS, staging=scratch_dir(batch.sparkSession, "landing"), buckets=16)
+                   columns=LANDED_COLUMNS, buckets=16)
 
     _run(responses.writeStream.foreachBatch(upsert), checkpoint)
     return read_keyed(spark, target, LANDED_COLUMNS)
