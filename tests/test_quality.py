@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from vitrine.plans import quality
 from vitrine.sources import schemas as S
+from vitrine.sources.published import read_published
 
 T0 = dt.datetime(2020, 1, 1)
 
@@ -53,5 +54,5 @@ def test_integrity_report_and_load(spark, work_dir):
             for r in quality.sales_table_load(spark, work_dir, target=f"{work_dir}/typed").collect()}
     assert load["shoppers"] == (5, 2, 2)
     assert load["purchases"] == (4, 2, 2)
-    rejected = spark.read.parquet(f"{work_dir}/typed/shoppers_rejected").collect()
+    rejected = read_published(spark, f"{work_dir}/typed/shoppers_rejected").collect()
     assert sorted((r.reasons[0], r.copies) for r in rejected) == [("null:last_name", 1), ("too_long:first_name", 1)]
