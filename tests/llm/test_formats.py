@@ -130,6 +130,20 @@ def test_documents_made_of_a_hosts_notices_are_rejected(spark):
     assert line_quality.quality_verdicts(docs.limit(0)).count() == 0
 
 
+def test_notices_are_found_on_hosts_of_any_size(spark, work_dir):
+    own = lambda i, n: " ".join(f"w{i}x{k}" for k in range(n))
+    notice, rare = own("n", 60), own("r", 60)
+    rows = [(1000 * size + i, f"{notice if i % 2 else rare if i < 24 else ''}\n{own(i, 20)}", f"h{size}")
+            for size in (200, 400, 3000) for i in range(size)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{work_dir}/documents.parquet")
+    got = line_quality.document_quality(spark, work_dir).where("n_words > 20").collect()
+    for r in got:
+        size, i = next((s, r.doc_id - 1000 * s) for s in (3000, 400, 200) if r.doc_id >= 1000 * s)
+        common = i % 2 == 1 or size < 1200  # 12 documents hold the rare line: over 1% of the smaller hosts only
+        assert (r.removed_words, r.kept) == ((60, False) if common else (0, True))
+    assert len(got) == 1800 + 3 * 12
+
+
 def test_toxicity_learns_words_and_pairs(spark):
     draw, words = random.Random(7), [f"w{i}" for i in range(400)]
 

@@ -4,8 +4,9 @@ Everything here is DataFrame operations; no text leaves the JVM.
 
 Menus, footers and notices recur on many documents of a host.  Their lines are
 found by hashing every normalised line and counting the distinct documents of
-a host that hold it.  Lines above the limit are removed, and a document that
-keeps too little of its text without them is rejected.
+a host that hold it.  Lines in more than a small share of the host's documents
+are removed, and a document that keeps too little of its text without them is
+rejected.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from vitrine.session import materialize
 
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[^#*$%&|<>]"
+PARTS = 64  # of a host, when its lines are joined with its size
 
 
 def words_of(text: Column) -> Column:
@@ -65,22 +67,24 @@ def base_measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         "n_repeat_words": F.coalesce(repeated_words(F.col("_hashes")), F.lit(0)).cast("long")}).drop("_hashes")
 
 
-def quality_verdicts(docs: DataFrame, max_documents: int = 1000, least_left: float = 0.5, id_col: str = "doc_id",
-                     text_col: str = "text", host_col: str = "source") -> DataFrame:
+def quality_verdicts(docs: DataFrame, max_documents: int = 10, least_left: float = 0.5, id_col: str = "doc_id",
+                     text_col: str = "text", host_col: str = "source", max_share: float = 0.01) -> DataFrame:
     """Judge every document by its own repetition and by its host's repeated lines.
 
     Returns one row per input row: ``doc_id``, the base measures,
     ``base_failed`` (fewer than 50 words, or more than half of the words
     repeated), ``removed_words`` (words in lines found in more than
-    ``max_documents`` distinct documents of the host) and ``kept``.  A document
-    is kept if it passes the base rules and at least ``least_left`` of its
-    words remain without the removed lines.
+    ``max_share`` of the host's distinct documents, and in more than
+    ``max_documents`` of them) and ``kept``.  A document is kept if it passes
+    the base rules and at least ``least_left`` of its words remain without the
+    removed lines.  The share makes the rule act alike on hosts of all sizes;
+    the count spares lines that a small host repeats by chance.
 
     Lines are compared without case and outer or repeated spaces.  Exact copies
     of a document count once, so copying a text does not turn its own lines
-    into a host's notices.  Rows without a host form one host.  Null and empty
-    texts fail the base rules.  Repeated rows get equal verdicts, and an empty
-    table gives an empty result.
+    into a host's notices; near copies count each, so remove those first.  Rows
+    without a host form one host.  Null and empty texts fail the base rules.
+    Repeated rows get equal verdicts, and an empty table gives an empty result.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(host_col).alias("host"), F.col(text_col).alias("text"))
@@ -95,9 +99,14 @@ def quality_verdicts(docs: DataFrame, max_documents: int = 1000, least_left: flo
     exploded = materialize(
         docs.select(F.col(id_col).alias("doc_id"), host.alias("host"), F.xxhash64(text).alias("content"),
                     F.explode(lines).alias("l")).select("doc_id", "host", "content", "l.line", "l.words"), "document-lines")
+    sizes = (exploded.groupBy("host", "content").agg(F.lit(1).alias("one"))
+             .groupBy("host").agg(F.count("*").alias("host_documents")).where(F.col("host_documents") > max_documents)
+             .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))))
     frequent = (exploded.groupBy("host", "line", "content").agg(F.lit(1).alias("one"))
                 .groupBy("host", "line").agg(F.count("*").alias("documents"))
-                .where(F.col("documents") > max_documents).select("host", "line"))
+                .where(F.col("documents") > max_documents)
+                .withColumn("part", F.pmod("line", F.lit(PARTS)).cast("int")).join(sizes, ["host", "part"])
+                .where(F.col("documents") > max_share * F.col("host_documents")).select("host", "line"))
     removed = (exploded.join(frequent, ["host", "line"], "left_semi")
                .groupBy("doc_id", "content").agg(F.sum("words").cast("long").alias("removed")))
     losses = removed.groupBy("doc_id").agg(F.max("removed").alias("removed_words"))
