@@ -70,6 +70,19 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert pseudonyms.pseudonymize(docs, "other").where("doc_id = 0").first().text != got[0].text
 
 
+def test_only_numbers_with_a_card_checksum_are_replaced(spark):
+    # made-up numbers; the cards have a valid checksum, the plain one has none
+    plain, card, long = "9807915762804490", "4539 1488 0343 6467", "6212 3456 7890 1234 569"
+    texts = [plain, "9807 9157 6280 4490", f"2027 {card} 123", f"{plain} {card}", long, "+49 1234 5678 9012"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in pseudonyms.pseudonymize(docs, "key").collect()}
+    assert [got[i].n_replaced for i in range(6)] == [0, 0, 1, 1, 1, 1]
+    assert [got[i].text for i in range(2)] == texts[:2]
+    new = re.fullmatch(r"2027 (\d{4} \d{4} \d{4} \d{4}) 123", got[2].text)[1]
+    assert new != card and got[3].text == f"{plain} {new}"
+    assert re.fullmatch(r"\d{4} \d{4} \d{4} \d{4} \d{3}", got[4].text) and got[4].text[-7:] != long[-7:]
+
+
 def test_permutation_is_one_to_one(spark):
     every = spark.range(1000).select(F.transform(F.array(F.floor(F.col("id") / 100), F.floor(F.col("id") / 10) % 10, F.col("id") % 10),
                                                  lambda d: d.cast("int")).alias("d"))

@@ -25,8 +25,8 @@ ADDRESS = r"(?<![\w.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\w|\.\d)"
 DATE = r"(?<![\w-])\d{4}-\d{2}-\d{2}(?![\w-])"
 PHONE = (r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\w)"
          r"|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\w)")
-CARD = r"(?<![\w.+-])\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}(?![\w-])"
-FOUND = "|".join((MAIL, ADDRESS, DATE, PHONE, CARD))
+CARD_START, CARD_END = r"(?<![\w.+-])", r"(?![\w-])"
+CARDS = (r"\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}", r"\d{4}(?:[ -]?\d{4}){3}[ -]\d{1,3}")
 
 
 def digits(values: Column, base: int) -> Column:
@@ -67,22 +67,38 @@ def _characters(value: Column, pattern: str) -> Column:
     return F.regexp_extract_all(value, F.lit(f"({pattern})"), F.lit(1))
 
 
-def _put_back(value: Column, pattern: str, new: Column) -> Column:
+def _put_back(value: Column, pattern: Column | str, new: Column) -> Column:
     """``value`` with its matches of ``pattern`` replaced, in order, by the strings of ``new``."""
     return F.array_join(F.flatten(F.zip_with(F.split(value, pattern, -1), new, lambda gap, x: F.array(
         gap, F.coalesce(x, F.lit(""))))), "")
 
 
-def number_pseudonym(value: Column, key: str) -> Column:
-    """Every digit permuted; a number with a valid card checksum keeps a valid one."""
-    own = F.transform(_characters(value, r"\d"), lambda d: d.cast("int"))
-    n = F.size(own)
-    valid = (n >= 13) & (luhn_sum(own) % 10 == 0)
-    free = F.when(valid, F.slice(own, F.lit(1), F.greatest(n - 1, F.lit(1)))).otherwise(own)
-    moved = permute(digits(free, 10), key)
+def _digits_of(value: Column) -> Column:
+    return F.transform(_characters(value, r"\d"), lambda d: d.cast("int"))
+
+
+def card_numbers(text: Column) -> Column:
+    """The numbers in a text that look like cards and have a valid checksum.
+
+    Every place where one can start is tried, so a number beside a card does
+    not hide it.
+    """
+    alike = F.concat(*[F.regexp_extract_all(text, F.lit(f"{CARD_START}(?=({card}){CARD_END})"), F.lit(1)) for card in CARDS])
+    return F.filter(F.array_distinct(alike), lambda value: luhn_sum(_digits_of(value)) % 10 == 0)
+
+
+def card_pseudonym(value: Column, key: str) -> Column:
+    """Every digit but the last permuted; the last one makes the checksum valid again."""
+    own = _digits_of(value)
+    moved = permute(digits(F.slice(own, F.lit(1), F.greatest(F.size(own) - 1, F.lit(1))), 10), key)
     check = F.pmod(-luhn_sum(F.concat(moved, F.array(F.lit(0)))), F.lit(10)).cast("int")
-    return _put_back(value, r"\d", F.transform(F.when(valid, F.concat(moved, F.array(check))).otherwise(moved),
-                                               lambda d: d.cast("string")))
+    return _put_back(value, r"\d", F.transform(F.concat(moved, F.array(check)), lambda d: d.cast("string")))
+
+
+def phone_pseudonym(value: Column, key: str) -> Column:
+    """Every digit permuted."""
+    moved = permute(digits(_digits_of(value), 10), key)
+    return _put_back(value, r"\d", F.transform(moved, lambda d: d.cast("string")))
 
 
 def address_pseudonym(value: Column, key: str) -> Column:
@@ -119,29 +135,34 @@ def pseudonym(value: Column, key: str) -> Column:
     return (F.when(value.contains("@"), mail_pseudonym(value, key))
             .when(value.rlike(rf"^(?:{ADDRESS})$"), address_pseudonym(value, key))
             .when(value.rlike(rf"^(?:{DATE})$"), date_pseudonym(value, key))
-            .otherwise(number_pseudonym(value, key)))
+            .when(value.rlike(r"^[+(]"), phone_pseudonym(value, key))
+            .otherwise(card_pseudonym(value, key)))
 
 
 def pseudonymize(docs: DataFrame, key: str, text_col: str = "text", count_col: str = "n_replaced") -> DataFrame:
     """``docs`` with personal values in whole texts replaced, and how many were in ``count_col``.
 
-    Card-like numbers, phone numbers, IP addresses, mail addresses and ISO
-    dates are replaced wherever they occur, always by the same pseudonym under
-    one ``key``.  Impossible dates and addresses are no such values and stay,
-    as does all other text.  A null text stays null with a count of 0; repeated
+    Card numbers, phone numbers, IP addresses, mail addresses and ISO dates are
+    replaced wherever they occur, always by the same pseudonym under one
+    ``key``.  Impossible dates and addresses and long numbers without a valid
+    card checksum are no such values and stay, as does all other text.  A null text stays null with a count of 0; repeated
     rows, nulls in other columns and empty tables need no special care.  A
     column named ``count_col`` is replaced.
     """
     text = F.col(f"`{text_col}`")
     # Most texts hold nothing personal: a plain look for a digit pair or an @ spares them the patterns.
-    found = F.when(text.rlike(r"[0-9@]"), F.regexp_extract_all(text, F.lit(f"({FOUND})"), F.lit(1)))
-    split = docs.withColumn("_found", found)
+    cards = F.when(text.rlike(CARD_START + CARDS[0] + CARD_END), card_numbers(text))
+    others = "|".join((MAIL, ADDRESS, DATE, PHONE))
+    pattern = F.when(F.size("_cards") > 0, F.concat(F.lit(f"{others}|{CARD_START}(?:"), F.array_join("_cards", "|"),
+                                                    F.lit(f"){CARD_END}"))).otherwise(others)
+    found = F.when(text.rlike(r"[0-9@]"), F.regexp_extract_all(text, F.concat(F.lit("("), "_pattern", F.lit(")")), F.lit(1)))
+    split = docs.withColumn("_cards", cards).withColumn("_pattern", pattern).withColumn("_found", found)
     renamed = split.withColumn("_new", F.when(F.size("_found") > 0, F.transform(
         "_found", lambda value: pseudonym(value, key))))
     changed = F.size(F.filter(F.arrays_zip("_found", "_new"), lambda x: x["_found"] != x["_new"]))
     return (renamed.withColumn(count_col, F.when(F.col("_new").isNotNull(), changed).otherwise(0).cast("long"))
-            .withColumn(text_col, F.when(F.col("_new").isNotNull(), _put_back(text, FOUND, F.col("_new"))).otherwise(text))
-            .drop("_found", "_new"))
+            .withColumn(text_col, F.when(F.col("_new").isNotNull(), _put_back(text, F.col("_pattern"), F.col("_new"))).otherwise(text))
+            .drop("_cards", "_pattern", "_found", "_new"))
 
 
 def pseudonymous_documents(spark: SparkSession, sf_dir: str, key: str = "rotate-this-key") -> DataFrame:
