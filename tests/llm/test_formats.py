@@ -114,6 +114,21 @@ def test_archives_give_back_every_capture(spark, work_dir):
             assert ids[c.response.refers_to] == last
 
 
+def test_captures_are_tied_in_either_direction(spark, work_dir):
+    ties = [("i", "warcinfo", ""), ("q1", "request", ""), ("r1", "response", "q1"), ("m1", "metadata", "q1"),  # the response names its request
+            ("r2", "response", ""), ("q2", "request", "r2"), ("m2", "metadata", "q2"), ("n2", "metadata", "m2"),  # a chain
+            ("r3", "revisit", "q3 m3"), ("q3", "request", ""), ("m3", "metadata", ""),  # two named at once
+            ("q4", "request", "gone"), ("m4", "metadata", "q4"), ("r5", "resource", "")]
+    with open(f"{work_dir}/a.warc", "wb") as f:
+        for name, kind, to in ties:
+            named = "".join(f"WARC-Concurrent-To: {x}\r\n" for x in to.split())
+            f.write(f"WARC/1.1\r\nWARC-Type: {kind}\r\nWARC-Record-ID: {name}\r\n{named}Content-Length: 1\r\n\r\nx\r\n\r\n".encode())
+    got = {c.capture: (c.response and c.response.record_id, {x.record_id for x in c.requests}, {x.record_id for x in c.metadata})
+           for c in warc.assemble_captures(warc.read_records(spark, work_dir)).collect()}
+    assert got == {"r1": ("r1", {"q1"}, {"m1"}), "r2": ("r2", {"q2"}, {"m2", "n2"}), "r3": ("r3", {"q3"}, {"m3"}),
+                   "gone": (None, {"q4"}, {"m4"}), "r5": ("r5", set(), set())}
+
+
 def test_quality_counts_match_plain_python(spark):
     draw = random.Random(6)
     texts = ["".join(draw.choice(["a", "b", "c", " ", " ", "\n", "#", "\t", "é|"]) for _ in range(draw.randint(0, 300))) for _ in range(150)]

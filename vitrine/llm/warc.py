@@ -17,9 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.session import scratch_dir
+from vitrine.llm.jaccard_join import connected_groups
+from vitrine.session import materialize, scratch_dir
 
 END = "\r\n"
+ANSWERS, OTHER_MAINS = ["response", "revisit"], ["resource", "conversion"]
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -96,7 +98,8 @@ def read_records(spark, folder: str, payloads: bool = True) -> DataFrame:
     Blocks are cut by their stated length, so payloads may hold any bytes.  For
     HTTP records ``http_head`` is the header block and ``payload`` the rest;
     ``payload_bytes`` is the payload's full length, for a revisit the length its
-    response had.  With ``payloads=False`` payloads are not returned.
+    response had.  ``concurrent_to`` holds all ids that a record names, with
+    spaces between them.  With ``payloads=False`` payloads are not returned.
     """
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,8 +121,9 @@ def _parsed(data: bytes, payloads: bool) -> Iterator[pa.RecordBatch]:
     rows, at = [], 0
     while (at := data.find(b"WARC/", at)) >= 0:
         head_end = data.index(b"\r\n\r\n", at)
-        headers = {k.strip().lower(): v.strip() for k, _, v in (
-            line.partition(":") for line in data[at:head_end].decode("utf-8", "replace").split(END)[1:])}
+        lines = [(k.strip().lower(), v.strip()) for k, _, v in (
+            line.partition(":") for line in data[at:head_end].decode("utf-8", "replace").split(END)[1:])]
+        headers = dict(lines)
         start, size = head_end + 4, int(headers.get("content-length", 0))
         block = data[start:start + size]
         http, payload = None, block
@@ -130,7 +134,8 @@ def _parsed(data: bytes, payloads: bool) -> Iterator[pa.RecordBatch]:
         if headers.get("warc-type") == "revisit" and http:
             stated = [line.partition(":")[2] for line in http.split(END) if line.lower().startswith("content-length:")]
             length = int(stated[0]) if stated else None
-        rows.append((headers.get("warc-record-id"), headers.get("warc-type"), headers.get("warc-concurrent-to"),
+        rows.append((headers.get("warc-record-id"), headers.get("warc-type"),
+                     " ".join(v for k, v in lines if k == "warc-concurrent-to") or None,
                      headers.get("warc-refers-to"), headers.get("warc-target-uri"),
                      (headers.get("warc-payload-digest") or "").removeprefix("sha1:") or None, http, length,
                      payload if payloads or headers.get("warc-type") == "metadata" else None))
@@ -142,29 +147,53 @@ def _parsed(data: bytes, payloads: bool) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
 
+def _linked_places(known: DataFrame, links: DataFrame) -> DataFrame:
+    """``record_id``, its ``place`` and whether it is ``main``, for records tied by links of any direction and length."""
+    groups = connected_groups(links)
+    groups = groups.unionByName(groups.select(F.col("root").alias("id"), "root").distinct())
+    nodes = (known.withColumnRenamed("record_id", "id").join(groups, "id", "full")
+             .withColumn("root", F.coalesce("root", "id")))
+    # A group without a response is named by its first resource, or else by a record that is missing here.
+    rank = (F.when(F.col("type").isin(ANSWERS), 0).when(F.col("type").isin(OTHER_MAINS), 1)
+            .when(F.col("type").isNull(), 2).otherwise(3))
+    heads = nodes.groupBy("root").agg(F.min(F.struct(rank.alias("rank"), F.col("concurrent_to").isNotNull().alias("tied"),
+                                                     "id")).alias("head"))
+    main = F.col("type").isin(ANSWERS) | ((F.col("head.rank") == 1) & (F.col("head.id") == F.col("id")))
+    return nodes.where("type IS NOT NULL").join(heads, "root").select(
+        F.col("id").alias("record_id"), F.col("head.id").alias("place"), main.alias("main"))
+
+
 def assemble_captures(records: DataFrame) -> DataFrame:
     """One nested row per capture: ``capture`` (the id of its main record), ``response``, ``requests``, ``metadata``.
 
-    Requests and metadata name the record they are concurrent to.  That is
-    usually the response; a record that names another request or metadata
-    record belongs to what that one names.  Main records without others give
-    empty arrays, and records whose main record is missing keep a row with a
-    null ``response``.
+    Records belong together if one names the other as concurrent, in either
+    direction and through any number of others.  The main record is the
+    response or revisit, or else a resource or conversion.  Of several responses
+    tied together each has a row, with all their requests and metadata.  Main
+    records without others give empty arrays, and records whose main record is
+    missing keep a row with a null ``response``.
     """
     fields = [F.col(c) for c in records.columns]
-    main = F.col("concurrent_to").isNull()
-    beside = records.where(~main)
-    steps = beside.select(F.col("record_id").alias("step"), F.col("concurrent_to").alias("next")).distinct()
-    tied = (beside.join(steps, F.col("concurrent_to") == F.col("step"), "left")
-            .select(F.coalesce("next", "concurrent_to").alias("capture"), "type", F.struct(*fields).alias("record"))
-            .groupBy("capture").agg(
+    known = materialize(records.where("type != 'warcinfo'").select("record_id", "type", "concurrent_to"), "records")
+    links = known.select(F.col("record_id").alias("a"), "type", F.explode(F.split("concurrent_to", " ")).alias("b"),
+                         F.col("concurrent_to").contains(" ").alias("several"))
+    mains = known.where(F.col("concurrent_to").isNull() & F.col("type").isin(ANSWERS + OTHER_MAINS))
+    # Mostly every link leads from a request or metadata straight to its main record, and no groups need to be found.
+    straight = (links.where(F.col("several") | F.col("type").isin(ANSWERS)).isEmpty()
+                and links.join(mains, F.col("b") == F.col("record_id"), "left_anti").isEmpty())
+    if straight:
+        placed = records.withColumns({"place": F.coalesce("concurrent_to", "record_id"), "main": F.col("concurrent_to").isNull()
+                                      & F.col("type").isin(ANSWERS + OTHER_MAINS)})
+    else:
+        placed = records.join(_linked_places(known, links.select("a", "b")), "record_id")
+    tied = (placed.where("NOT main AND type != 'warcinfo'").select("place", "type", F.struct(*fields).alias("record"))
+            .groupBy("place").agg(
                 F.collect_list(F.when(F.col("type") == "request", F.col("record"))).alias("requests"),
                 F.collect_list(F.when(F.col("type") != "request", F.col("record"))).alias("metadata")))
-    mains = records.where(main & F.col("type").isin("response", "revisit", "resource", "conversion")).select(
-        F.col("record_id").alias("capture"), F.struct(*fields).alias("response"))
+    responses = placed.where("main").select("place", F.col("record_id").alias("capture"), F.struct(*fields).alias("response"))
     none = F.expr("filter(array(response), x -> false)")
-    return (mains.join(tied, "capture", "full").select(
-        "capture", "response", F.coalesce("requests", none).alias("requests"),
+    return (responses.join(tied, "place", "full").select(
+        F.coalesce("capture", "place").alias("capture"), "response", F.coalesce("requests", none).alias("requests"),
         F.coalesce("metadata", none).alias("metadata")))
 
 
