@@ -51,6 +51,15 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.Re
             yield batch.slice(start, rows)
 
 
+def letter_table(extra: bytes = b"") -> bytes:
+    """For operators whose words are letters: a table that ``bytes.translate`` applies to a text in UTF-8.
+
+    A-Z become a-z; all but letters, non-ASCII characters and ``extra`` become spaces, so ``split()`` gives the words.
+    """
+    kept = {*range(97, 123), *range(128, 256), *extra}
+    return bytes(b if b in kept else 32 for b in _LOWER.tolist())
+
+
 class Words(NamedTuple):
     """The words of consecutive rows ``first .. first + len(bounds) - 2`` of a batch.
 
