@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.words import letter_table, slices
-from vitrine.session import materialize
+from vitrine.session import scratch_dir
 
 UNIT = 1_000_000_000  # shares are counted in billionths
 HELD = 300_000  # entries that a task gathers before it hands them on
@@ -81,6 +81,13 @@ def term_counts(texts: DataFrame) -> DataFrame:
     return found.groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs"))
 
 
+def _stored(table: DataFrame, purpose: str) -> DataFrame:
+    """The table as Parquet in the shared folder: later steps read only the columns they need."""
+    folder = scratch_dir(table.sparkSession, purpose)
+    table.write.parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)
+
+
 def _share(count: Column, total: Column, terms: Column) -> Column:
     """1 + the whole billionths that a term has, each term counted once more than it occurs."""
     wide = F.lit(UNIT).cast("decimal(10,0)") * (count + 1).cast("decimal(20,0)")
@@ -169,7 +176,7 @@ def source_divergence(docs: DataFrame, text_col: str = "text", lang_col: str = "
     text = lambda c: F.coalesce(F.col(f"`{c}`").cast("string"), F.lit(""))
     docs = docs.select(text(lang_col).alias("lang"), text(source_col).alias("source"), text(text_col).alias("text"))
     terms = Window.partitionBy("lang", "term")
-    counted = materialize(
+    counted = _stored(
         term_counts(distinct_texts(docs))
         .withColumns({"everywhere": F.sum("count").over(terms), "docs": F.sum("docs").over(terms)})
         .where(F.col("docs") >= least_docs).drop("docs"), "term-counts")
@@ -177,7 +184,7 @@ def source_divergence(docs: DataFrame, text_col: str = "text", lang_col: str = "
     of_source = counted.groupBy("lang", "source").agg(F.sum("count").alias("total"))
     of_lang = (counted.groupBy("lang", "term").agg(F.first("everywhere").alias("n"))
                .groupBy("lang").agg(F.count("*").alias("terms"), F.sum("n").alias("lang_total")))
-    sources = materialize(
+    sources = _stored(
         docs.select("lang", "source").distinct().join(of_source, ["lang", "source"], "left").join(of_lang, "lang", "left")
         .fillna(0, ["total", "terms", "lang_total"])
         .withColumn("none", F.when(F.col("terms") > 0, _share(F.lit(0), F.col("total"), F.col("terms"))).otherwise(1)),
