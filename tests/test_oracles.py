@@ -6,13 +6,19 @@ import duckdb
 import pytest
 
 from tests.helpers import rows, same
-from vitrine.plans import api, categories, exploration, indicators, listings, quality, sales, snapshots
+from vitrine.plans import (
+    api, categories, exploration, indicators, listings, quality, recommendations, sales, sales_facts, snapshots,
+)
 
 VIEWS = ("shoppers", "categories", "item_versions", "purchases", "search_specs", "search_responses",
          "detail_responses", "listings", "listing_exports", "indicator_values")
 AS_OF = dt.date(2024, 2, 29)
 
 CASES = {
+    "related_items": (recommendations.related_items, recommendations.RELATED_ITEMS_SQL),
+    "buyer_recommendations": (recommendations.buyer_recommendations, recommendations.BUYER_RECOMMENDATIONS_SQL),
+    "sales_fact_table": (sales_facts.sales_fact_table, sales_facts.SALES_FACT_TABLE_SQL),
+    "item_daily_history": (snapshots.item_daily_history, snapshots.ITEM_DAILY_HISTORY_SQL),
     "monthly_top_sellers": (sales.monthly_top_sellers, sales.MONTHLY_TOP_SELLERS_SQL),
     "seller_month_rank": (sales.seller_month_rank, sales.SELLER_MONTH_RANK_SQL),
     "order_price_at_order_time": (sales.order_price_at_order_time, sales.ORDER_PRICE_AT_ORDER_TIME_SQL),

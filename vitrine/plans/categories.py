@@ -1,11 +1,9 @@
 """The category tree: rebuilt paths and sales rolled up to ancestors.
 
 Categories form a tree through ``parent_id``; the stored ``category_path``
-may be stale, a parent may be missing and links may form a cycle.  The walk
-up the tree is a recursive query: every step joins the still-climbing rows
-with the parent links, so the number of steps is the depth of the tree.
-``categories`` is a fixed-size dimension, so the walk's joins are broadcast
-joins.
+may be stale, a parent may be missing and links may form a cycle.  Walks up the
+tree double their steps with every join (``vitrine.operators.trees``), so a deep
+tree needs few of them and no setting for recursive queries.
 """
 
 from __future__ import annotations
@@ -14,49 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators.stats import exact_quantiles
+from vitrine.operators.trees import climb
 from vitrine.operators.versions import item_snapshot
 from vitrine.plans.sales import priced_orders
 from vitrine.sources.tables import Tables
 
 
-# One step of the walk climbs from ``cur`` to its parent.  A walk ends at a
-# root (no parent), at a missing parent ('broken') or when the parent is
-# already in the chain ('cycle'); the chain never holds a category twice, so
-# the recursion ends after at most as many steps as there are categories.
-_WALK_SQL = """
-WITH RECURSIVE walk(category_id, cur, chain, names, status) MAX RECURSION LEVEL {steps} AS (
-  SELECT category_id, category_id, array(category_id), array(category_name), CAST(NULL AS STRING)
-  FROM {cats}
-  UNION ALL
-  SELECT w.category_id, c.parent_id,
-         CASE WHEN p.category_id IS NOT NULL AND NOT array_contains(w.chain, c.parent_id)
-              THEN concat(w.chain, array(c.parent_id)) ELSE w.chain END,
-         CASE WHEN p.category_id IS NOT NULL AND NOT array_contains(w.chain, c.parent_id)
-              THEN concat(w.names, array(p.category_name)) ELSE w.names END,
-         CASE WHEN p.category_id IS NULL THEN 'broken'
-              WHEN array_contains(w.chain, c.parent_id) THEN 'cycle' END
-  FROM walk w
-  JOIN {cats} c ON c.category_id = w.cur
-  LEFT JOIN {cats} p ON p.category_id = c.parent_id
-  WHERE w.status IS NULL AND c.parent_id IS NOT NULL)
-SELECT w.category_id, w.chain, w.names, coalesce(w.status, 'ok') AS status
-FROM walk w LEFT JOIN {cats} c ON c.category_id = w.cur
-WHERE w.status IS NOT NULL OR c.parent_id IS NULL
-"""
-
-
 def ancestor_walk(categories: DataFrame) -> DataFrame:
-    """Walk every category up to its root with a recursive query.
+    """Walk every category up to its root.
 
     Returns one row per category_id with ``chain`` (ids from the category up
     to the last category reached, itself first), ``names`` (their names, same
     order) and ``status``: 'ok' when a root was reached, 'broken' when a
     parent is missing, 'cycle' when the walk came back to a visited category.
-    ``categories`` is a fixed-size dimension, so every step's joins are
-    broadcast joins.  The walk may take as many steps as there are categories.
     """
-    cats = categories.select("category_id", "parent_id", "category_name").where(F.col("category_id").isNotNull())
-    return categories.sparkSession.sql(_WALK_SQL, cats=cats, steps=cats.count() + 1)
+    walk = climb(categories, "category_id", "parent_id", F.struct("category_id", "category_name"))
+    return walk.select("category_id", F.col("chain.category_id").alias("chain"), F.col("chain.category_name").alias("names"),
+                       "status")
 
 
 def category_paths(categories: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.dates import end_of_day, resolve_as_of
@@ -23,6 +23,33 @@ from vitrine.sources.tables import Tables
 ACTIVE_STATUSES = ("active",)
 
 
+def daily_states(item_versions: DataFrame) -> DataFrame:
+    """Periods of unchanged price and status of every item, in whole days.
+
+    An item's state on a day is its price and status in the snapshot as of
+    that day.  First each item's versions of a day are reduced to the one in
+    force at its end, so an item with a very long log is compared over its
+    days, not its versions.  Then every day whose state differs from the day
+    before starts a period: ``valid_from`` to ``valid_to``, null in the item's
+    last one.  Two nulls are equal.
+    """
+    valid = item_versions.where(F.col("item_id").isNotNull() & F.col("updated_at").isNotNull())
+    last_of_day = (valid.groupBy("item_id", F.to_date("updated_at").alias("valid_from"))
+                   .agg(F.max(F.struct("updated_at", *ITEM_TIE_BREAK)).alias("v"))
+                   .select("item_id", "valid_from", F.struct("v.price", "v.status").alias("state")))
+    days = Window.partitionBy("item_id").orderBy("valid_from")
+    before = F.lag("state").over(days)
+    starts = last_of_day.withColumn("starts", before.isNull() | ~F.col("state").eqNullSafe(before)).where("starts")
+    return starts.select("item_id", "valid_from", F.date_sub(F.lead("valid_from").over(days), 1).alias("valid_to"),
+                         "state.price", "state.status")
+
+
+def item_daily_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write every item's price and status at the end of each day, as periods without change."""
+    target = target or f"{warehouse_dir(spark)}/item_daily_history"
+    return spark.read.parquet(publish(spark, target, daily_states(Tables(spark, folder).item_versions).write.parquet))
+
+
 def write_current_items(spark: SparkSession, item_versions: DataFrame, target: str,
                         as_of: dt.date | None = None) -> DataFrame:
     """Make a full rebuild the newest version of the table at ``target`` and return it read back."""
@@ -47,6 +74,20 @@ SELECT item_id, item_name, brand, description, quantity, price, status, withdraw
 """
 
 
+ITEM_DAILY_HISTORY_SQL = f"""
+WITH days AS (
+  SELECT item_id, CAST(updated_at AS DATE) AS day, price, status FROM item_versions
+  WHERE item_id IS NOT NULL AND updated_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY item_id, CAST(updated_at AS DATE) ORDER BY {_SNAPSHOT_ORDER}) = 1),
+compared AS (
+  SELECT *, row_number() OVER w = 1 OR price IS DISTINCT FROM lag(price) OVER w
+            OR status IS DISTINCT FROM lag(status) OVER w AS starts
+  FROM days WINDOW w AS (PARTITION BY item_id ORDER BY day))
+SELECT item_id, day AS valid_from, CAST(lead(day) OVER (PARTITION BY item_id ORDER BY day) - 1 AS DATE) AS valid_to, price, status
+FROM compared WHERE starts
+"""
+
+
 def items_active_on(item_versions: DataFrame, as_of: dt.date, statuses=ACTIVE_STATUSES) -> DataFrame:
     """Items whose state at the end of ``as_of`` is active and not withdrawn by then."""
     wanted = [s.strip().lower() for s in statuses]
