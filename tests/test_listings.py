@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from vitrine.plans import api, listings
 from vitrine.sources import schemas as S
-from vitrine.sources import text_io
+from vitrine.sources import json_arrays, text_io
 
 
 def doc(lid, attrs, price=None, location=("Itacema", "Estado", "Pais"), title="carro"):
@@ -67,7 +67,7 @@ def test_json_array_with_null_elements(spark, work_dir):
     path = f"{work_dir}/docs.json"
     with open(path, "w", encoding="utf-8") as fh:
         fh.write('[{"id":"a"},\n null,\n {"id":"b"}]')
-    got = text_io.read_json_array_file(spark, path, S.LISTING_DOCUMENT).select("id").collect()
+    got = json_arrays.read_json_array_file(spark, path, S.LISTING_DOCUMENT).select("id").collect()
     assert sorted(r.id for r in got) == ["a", "b"]
 
 

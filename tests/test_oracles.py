@@ -9,12 +9,20 @@ from tests.helpers import rows, same
 from vitrine.plans import (
     api, categories, exploration, indicators, listings, quality, recommendations, sales, sales_facts, snapshots,
 )
+from vitrine.sources.tables import Tables
 
 VIEWS = ("shoppers", "categories", "item_versions", "purchases", "search_specs", "search_responses",
          "detail_responses", "listings", "listing_exports", "indicator_values")
 AS_OF = dt.date(2024, 2, 29)
 
+def _missing_calls(spark, folder):
+    t = Tables(spark, folder)
+    return api.missing_calls(t.search_specs, t.search_responses, t.detail_responses)
+
+
 CASES = {
+    "missing_calls": (_missing_calls, api.MISSING_CALLS_SQL),
+    "searches_to_export": (api.searches_to_export, api.SEARCHES_TO_EXPORT_SQL),
     "related_items": (recommendations.related_items, recommendations.RELATED_ITEMS_SQL),
     "buyer_recommendations": (recommendations.buyer_recommendations, recommendations.BUYER_RECOMMENDATIONS_SQL),
     "sales_fact_table": (sales_facts.sales_fact_table, sales_facts.SALES_FACT_TABLE_SQL),

@@ -178,19 +178,82 @@ def export_rows(flat: DataFrame) -> DataFrame:
     return indexed.select("row_index", *[f.name for f in FLAT_LISTING.fields])
 
 
-def export_listings(spark: SparkSession, details: DataFrame, target: str) -> DataFrame:
-    """Landed detail responses -> documents -> flat rows -> ';' CSV export at ``target``."""
-    flat = flatten_documents(good_documents(details).drop("listing_id", "requested_at"))
+def export_documents(spark: SparkSession, documents: DataFrame, target: str) -> DataFrame:
+    """Listing documents -> flat rows -> ';' CSV export at ``target``."""
+    flat = flatten_documents(documents.drop("listing_id", "requested_at"))
     written = publish(spark, target, lambda folder: write_csv(export_rows(flat), folder))
     return read_csv(spark, written, LISTING_EXPORT)
 
 
+def export_listings(spark: SparkSession, details: DataFrame, target: str) -> DataFrame:
+    """Landed detail responses -> documents -> flat rows -> ';' CSV export at ``target``."""
+    return export_documents(spark, good_documents(details), target)
+
+
 def listing_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write the flat listing export file from the landed detail responses (rerun replaces it)."""
     target = target or f"{warehouse_dir(spark)}/listing_export_csv"
     return export_listings(spark, Tables(spark, folder).detail_responses, target)
 
 
+# ---------------------------------------------------------------------------
+# From saved searches to the export, on landed answers
+
+def found_by(specs: DataFrame, responses: DataFrame) -> DataFrame:
+    """``spec_id`` and ``found`` (the listing ids of its answer, repeats kept) of every answered saved search.
+
+    A search is answered by its latest response with status 200 whose body is
+    one complete JSON object with an array of results.
+    """
+    results = F.from_json("body", "results array<string>")["results"]
+    usable = (responses.where((F.col("http_status") == 200) & is_json_object(F.col("body")))
+              .join(specs.select("spec_id").distinct(), "spec_id", "left_semi")
+              .select("spec_id", "requested_at", results.alias("results")).where(F.col("results").isNotNull()))
+    answers = latest_per_key(usable, ["spec_id"], "requested_at", ["results"])
+    return answers.select("spec_id", F.transform("results", lambda hit: F.get_json_object(hit, "$.id")).alias("found"))
+
+
+def listings_found(specs: DataFrame, responses: DataFrame) -> DataFrame:
+    """The distinct ids that the answered searches found."""
+    return (found_by(specs, responses).select(F.explode("found").alias("listing_id"))
+            .where(F.col("listing_id").isNotNull()).distinct())
+
+
+def searches_to_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Land the documents that the saved searches found and write them as the flat listing export.
+
+    The landed responses answer all calls.  Documents go to ``target/documents``
+    as JSON Lines and are exported from there to ``target/export``.
+    """
+    t, target = Tables(spark, folder), target or f"{warehouse_dir(spark)}/searched_listings"
+    found = t.detail_responses.join(listings_found(t.search_specs, t.search_responses), "listing_id", "left_semi")
+    return export_documents(spark, land_documents(spark, found, f"{target}/documents"), f"{target}/export")
+
+
+def missing_calls(specs: DataFrame, responses: DataFrame, details: DataFrame) -> DataFrame:
+    """The search and detail calls that still lack an answer: ``stage``, ``call_key``, ``attempts``, ``last_status``.
+
+    Missing are searches without an answer, and listings that an answered
+    search found but that have no good response.  A listing whose latest
+    response is a 404 is gone and not asked for again.
+    """
+    def attempts(calls: DataFrame, key: str) -> DataFrame:
+        return calls.groupBy(key).agg(F.count("*").alias("attempts"),
+                                      F.max(F.struct("requested_at", "http_status"))["http_status"].alias("last_status"))
+
+    searches = (specs.select("spec_id").where(F.col("spec_id").isNotNull()).distinct()
+                .join(found_by(specs, responses), "spec_id", "left_anti")
+                .join(attempts(responses, "spec_id"), "spec_id", "left"))
+    good = details.where((F.col("http_status") == 200) & is_json_object(F.col("body")))
+    listings = (listings_found(specs, responses).join(good, "listing_id", "left_anti")
+                .join(attempts(details, "listing_id"), "listing_id", "left")
+                .where(~F.col("last_status").eqNullSafe(F.lit(404))))
+    return (searches.withColumnsRenamed({"spec_id": "call_key"}).withColumns(
+        {"stage": F.lit("search"), "call_key": F.col("call_key").cast("string")})
+        .unionByName(listings.withColumnRenamed("listing_id", "call_key").withColumn("stage", F.lit("detail")))
+        .select("stage", "call_key", F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"), "last_status"))
+
+
 ROUND_TRIP_COLUMNS = ("row_index", "id", "title", "price", "fipe_price", "kilometers", "color",
                       "transmission_type")
 
@@ -264,6 +327,41 @@ SELECT row_number() OVER (ORDER BY {', '.join(f.name + ' NULLS FIRST' for f in F
 FROM flat
 """
 
+_DUCK_ANSWERS = f"""
+answers AS (
+  SELECT spec_id, body FROM search_responses
+  WHERE http_status = 200 AND {_DUCK_GOOD_BODY} AND json_type(body::JSON, '$.results') = 'ARRAY'
+    AND spec_id IN (SELECT spec_id FROM search_specs)
+  QUALIFY row_number() OVER (PARTITION BY spec_id ORDER BY requested_at DESC) = 1),
+found AS (
+  SELECT DISTINCT json_extract_string(body::JSON, '$.results[' || i || '].id') AS listing_id
+  FROM answers, range(0, CAST(json_array_length(body::JSON, '$.results') AS BIGINT)) t(i))
+"""
+
+SEARCHES_TO_EXPORT_SQL = f"""
+WITH {_DUCK_ANSWERS},
+docs AS (SELECT * FROM ({LAND_LISTING_DOCUMENTS_SQL}) WHERE listing_id IN (SELECT listing_id FROM found)),
+flat AS ({flatten_sql("docs")})
+SELECT row_number() OVER (ORDER BY {', '.join(f.name + ' NULLS FIRST' for f in FLAT_LISTING.fields)}) - 1
+         AS row_index, *
+FROM flat
+"""
+
+MISSING_CALLS_SQL = f"""
+WITH {_DUCK_ANSWERS},
+listed AS (
+  SELECT 'search' AS stage, CAST(spec_id AS VARCHAR) AS call_key FROM search_specs
+  WHERE spec_id NOT IN (SELECT spec_id FROM answers)
+  UNION SELECT 'detail', listing_id FROM found WHERE listing_id IS NOT NULL
+    AND listing_id NOT IN (SELECT listing_id FROM detail_responses WHERE http_status = 200 AND {_DUCK_GOOD_BODY})),
+calls AS (
+  SELECT 'search' AS stage, CAST(spec_id AS VARCHAR) AS call_key, requested_at, http_status FROM search_responses
+  UNION ALL SELECT 'detail', listing_id, requested_at, http_status FROM detail_responses)
+SELECT l.stage, l.call_key, count(c.stage) AS attempts, arg_max(c.http_status, c.requested_at) AS last_status
+FROM listed l LEFT JOIN calls c ON c.stage = l.stage AND c.call_key = l.call_key
+GROUP BY l.stage, l.call_key HAVING l.stage = 'search' OR last_status IS DISTINCT FROM 404
+"""
+
 SEARCH_REQUEST_URLS_SQL = f"""
 SELECT spec_id, '{DEFAULT_SEARCH_URL}' || '?' || concat_ws('&',
          'q=' || replace(url_encode(q), '%20', '+'),

@@ -27,9 +27,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrine.functions.urls import detail_url
-from vitrine.plans.api import DEFAULT_SEARCH_URL, export_listings, fetch_list, land_documents, request_urls
-from vitrine.session import scratch_dir
-from vitrine.sources.published import publish, read_published
+from vitrine.plans.api import (
+    DEFAULT_SEARCH_URL, export_listings, fetch_list, land_documents, missing_calls, request_urls,
+)
+from vitrine.session import materialize, scratch_dir
+from vitrine.sources.published import extend, publish, read_published
 
 DEFAULT_DETAIL_URL = "https://api.example.test/items"
 
@@ -74,15 +76,10 @@ class HttpTransport:
         return status, body, error
 
 
-def fetch(df: DataFrame, url_col: str, transport: Transport, keep: list[str], partitions: int | None = None,
-          target: str | None = None) -> DataFrame:
-    """One call per row of ``df``: the ``keep`` columns plus requested_at, http_status, body, error.
-
-    The calls are made now and landed as a table at ``target`` (by default
-    under the shared working folder), so reading the result sends no request.
-    """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+def calls_of(df: DataFrame, url_col: str, transport: Transport, keep: list[str],
+             partitions: int | None = None) -> DataFrame:
+    """The calls of ``fetch`` as a lazy plan: every action on it sends them again."""
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     in_fields = [df.schema[c] for c in keep]
     schema = T.StructType(in_fields + CALL_FIELDS)
 
@@ -97,7 +94,17 @@ def fetch(df: DataFrame, url_col: str, transport: Transport, keep: list[str], pa
             calls["http_status"] = calls["http_status"].astype("int32")
             yield pd.concat([pdf[keep].reset_index(drop=True), calls], axis=1)
 
-    calls = df.select(*keep, url_col).repartition(n).mapInPandas(call_all, schema)
+    return df.select(*keep, url_col).repartition(n).mapInPandas(call_all, schema)
+
+
+def fetch(df: DataFrame, url_col: str, transport: Transport, keep: list[str], partitions: int | None = None,
+          target: str | None = None) -> DataFrame:
+    """One call per row of ``df``: the ``keep`` columns plus requested_at, http_status, body, error.
+
+    The calls are made now and landed as a table at ``target`` (by default
+    under the shared working folder), so reading the result sends no request.
+    """
+    spark, calls = df.sparkSession, calls_of(df, url_col, transport, keep, partitions)
     return spark.read.parquet(publish(spark, target or scratch_dir(spark, "api-calls"), calls.write.parquet))
 
 
@@ -137,3 +144,25 @@ def ingest_and_export(spark: SparkSession, specs: DataFrame, transport: Transpor
     """
     ingest_listings(spark, specs, transport, target, partitions=partitions)
     return export_listings(spark, read_published(spark, f"{target}/detail_responses"), f"{target}/export")
+
+
+def resume_ingest(spark: SparkSession, specs: DataFrame, transport: Transport, target: str,
+                  search_url: str = DEFAULT_SEARCH_URL, item_url: str = DEFAULT_DETAIL_URL,
+                  partitions: int | None = None) -> DataFrame:
+    """Make the calls that the responses landed under ``target`` still lack, and land the answers beside them.
+
+    Returns the calls made, with the attempts before this one.  An answered
+    call is never repeated; a listing found only by a search answered now is
+    fetched by the next run.  When nothing is missing, no call is made.
+    """
+    searches, details = f"{target}/search_responses", f"{target}/detail_responses"
+    missing = materialize(missing_calls(specs, read_published(spark, searches), read_published(spark, details)),
+                          "missing-calls")
+    asked = request_urls(specs, search_url).where(F.col("spec_id").isNotNull())
+    asked = asked.join(missing.where("stage = 'search'"), F.col("spec_id").cast("string") == F.col("call_key"), "left_semi")
+    fetched = missing.where("stage = 'detail'").select(
+        F.col("call_key").alias("listing_id"), detail_url(item_url, F.col("call_key")).alias("url"))
+    for table, calls, key in ((searches, asked, "spec_id"), (details, fetched, "listing_id")):
+        if calls.take(1):
+            extend(spark, table, calls_of(calls, "url", transport, [key], partitions).write.parquet)
+    return missing

@@ -58,6 +58,13 @@ def publish(spark: SparkSession, table: str, write: Callable[[str], None]) -> st
     return f"{table}/{folder}"
 
 
+def extend(spark: SparkSession, table: str, write: Callable[[str], None]) -> None:
+    """Let ``write`` fill a new folder that joins the folders of the table's newest version."""
+    last, folder = newest(spark, table), new_folder()
+    write(f"{table}/{folder}")
+    finish(spark, table, [*(last.folders if last else []), folder])
+
+
 def read_published(spark: SparkSession, table: str) -> DataFrame:
     """The newest version of a Parquet table."""
     version = newest(spark, table)

@@ -57,19 +57,6 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     return spark.read.schema(schema).option("mode", "PERMISSIVE").options(**JSON_TIMES).json(path)
 
 
-def read_json_array_file(spark: SparkSession, path: str, element_schema: T.StructType) -> DataFrame:
-    """Read files that each hold one JSON array of documents.
-
-    Spark's multi-line JSON reader turns a whole file into one null row when
-    any element is not an object (a failed fetch written as ``null``).  Each
-    file is instead read as one text value and parsed as an array, and null
-    elements are dropped, so the other documents survive.
-    """
-    whole = spark.read.text(path, wholetext=True)
-    docs = F.from_json(F.col("value"), T.ArrayType(element_schema))
-    return (whole.select(F.explode(docs).alias("_doc")).where(F.col("_doc").isNotNull()).select("_doc.*"))
-
-
 def is_json_object(body: Column) -> Column:
     """The text is one complete JSON object (not null, not an array, not truncated) and nothing else.
 
