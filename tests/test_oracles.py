@@ -7,7 +7,7 @@ import pytest
 
 from tests.helpers import rows, same
 from vitrine.plans import (
-    api, categories, exploration, indicators, listings, quality, recommendations, sales, sales_facts, snapshots,
+    api, buyers, categories, exploration, indicators, listings, quality, recommendations, sales, sales_facts, snapshots,
 )
 from vitrine.sources.tables import Tables
 
@@ -21,6 +21,9 @@ def _missing_calls(spark, folder):
 
 
 CASES = {
+    "listing_lifecycle": (api.listing_lifecycle, api.LISTING_LIFECYCLE_SQL),
+    "buyer_cohort_retention": (buyers.buyer_cohort_retention, buyers.BUYER_COHORT_RETENTION_SQL),
+    "internet_growth_drivers": (indicators.internet_growth_drivers, indicators.INTERNET_GROWTH_DRIVERS_SQL),
     "missing_calls": (_missing_calls, api.MISSING_CALLS_SQL),
     "searches_to_export": (api.searches_to_export, api.SEARCHES_TO_EXPORT_SQL),
     "related_items": (recommendations.related_items, recommendations.RELATED_ITEMS_SQL),

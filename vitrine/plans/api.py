@@ -164,6 +164,31 @@ def fetch_failure_report(spark: SparkSession, folder: str) -> DataFrame:
     return fetch_failures(t.search_responses, t.detail_responses)
 
 
+def lifecycles(details: DataFrame) -> DataFrame:
+    """When each fetched listing was seen first and last, when it was gone, and its prices.
+
+    Only good responses show a listing, and only a 404 after the last of them
+    shows that it is gone.  First and last responses come from one aggregation
+    of extremes, which any order of rows and any number of calls leaves the same.
+    """
+    ok = (F.col("http_status") == 200) & is_json_object(F.col("body"))
+    price = F.from_json("body", "price decimal(18,2)")["price"]
+    seen = (details.where(ok).select("listing_id", F.struct("requested_at", price.alias("price")).alias("answer"))
+            .groupBy("listing_id").agg(F.min("answer").alias("first"), F.max("answer").alias("last"),
+                                       F.min("answer.price").alias("lowest_price")))
+    missed = details.where(F.col("http_status") == 404).select("listing_id", "requested_at")
+    gone = (missed.join(seen.select("listing_id", F.col("last.requested_at").alias("last_seen")), "listing_id")
+            .where(F.col("requested_at") > F.col("last_seen")).groupBy("listing_id").agg(F.min("requested_at").alias("gone_at")))
+    return seen.join(gone, "listing_id", "left").select(
+        "listing_id", F.col("first.requested_at").alias("first_seen"), F.col("last.requested_at").alias("last_seen"), "gone_at",
+        F.col("first.price").alias("first_price"), F.col("last.price").alias("last_price"), "lowest_price")
+
+
+def listing_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each fetched listing stayed online and how its asking price moved."""
+    return lifecycles(Tables(spark, folder).detail_responses)
+
+
 # ---------------------------------------------------------------------------
 # Exports
 
@@ -327,6 +352,21 @@ SELECT row_number() OVER (ORDER BY {', '.join(f.name + ' NULLS FIRST' for f in F
 FROM flat
 """
 
+LISTING_LIFECYCLE_SQL = f"""
+WITH good AS (
+  SELECT listing_id, requested_at, CAST(json_transform(body, '{{"price": "DECIMAL(18,2)"}}').price AS DECIMAL(18,2)) AS price
+  FROM detail_responses WHERE http_status = 200 AND {_DUCK_GOOD_BODY}),
+seen AS (SELECT listing_id, min(requested_at) AS first_seen, max(requested_at) AS last_seen, min(price) AS lowest_price
+         FROM good GROUP BY listing_id)
+SELECT s.listing_id, s.first_seen, s.last_seen,
+       (SELECT min(d.requested_at) FROM detail_responses d
+        WHERE d.listing_id = s.listing_id AND d.http_status = 404 AND d.requested_at > s.last_seen) AS gone_at,
+       (SELECT any_value(price) FROM good g WHERE g.listing_id = s.listing_id AND g.requested_at = s.first_seen) AS first_price,
+       (SELECT any_value(price) FROM good g WHERE g.listing_id = s.listing_id AND g.requested_at = s.last_seen) AS last_price,
+       s.lowest_price
+FROM seen s
+"""
+
 _DUCK_ANSWERS = f"""
 answers AS (
   SELECT spec_id, body FROM search_responses

@@ -13,6 +13,8 @@ they hold one row per group, so the final sort is small.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -204,11 +206,18 @@ CORRELATED = ("price", "fipe_price", "kilometers")
 
 
 def correlation_matrix(df: DataFrame, columns=CORRELATED, zero_is_missing=("fipe_price",)) -> DataFrame:
-    """Pearson coefficient of every ordered pair, each over rows where both are present."""
+    """Pearson coefficient of every ordered pair, each over rows where both are present.
+
+    Each pair is computed once and mirrored.  A column correlates with itself
+    at exactly 1, unless it is constant or has fewer than two values.
+    """
     measures = {c: (zero_as_null(c) if c in zero_is_missing else F.col(c)).cast("double") for c in columns}
     prepared = df.select(*[m.alias(c) for c, m in measures.items()])
-    row = prepared.agg(*[pearson(y, x).alias(f"{x}|{y}") for x in columns for y in columns])
-    entries = [F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"), F.col(f"`{x}|{y}`").alias("correlation"))
+    pairs = {f"{x}|{y}": pearson(y, x) for x, y in combinations(columns, 2)}
+    pairs |= {f"{x}|{x}": F.when(F.min(x) < F.max(x), F.lit(1.0)) for x in columns}
+    row = prepared.agg(*[value.alias(pair) for pair, value in pairs.items()])
+    entries = [F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"),
+                        F.col(f"`{x}|{y}`" if f"{x}|{y}" in pairs else f"`{y}|{x}`").alias("correlation"))
                for x in columns for y in columns]
     return _unpivot(row, entries)
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.cleaning import parse_br_decimal, percent
+from vitrine.operators.stats import pearson
 from vitrine.session import warehouse_dir
 from vitrine.sources.published import publish
 from vitrine.sources.tables import Tables
@@ -262,3 +263,42 @@ SELECT indicator_code, year, country_code, CAST(value - prev AS DECIMAL(38,9)) A
             AS INTEGER) AS growth_rank
 FROM w2 WHERE value - prev IS NOT NULL
 """
+
+
+# ---------------------------------------------------------------------------
+# What moved together with internet use
+
+def growth_drivers(typed: DataFrame, target: str = SECONDARY) -> DataFrame:
+    """Correlation of each indicator's yearly changes with those of ``target``, per country.
+
+    A change needs the value of the year and of the calendar year before it.
+    Only years in which both indicators changed count, so gaps in one series
+    take nothing from the others.  The correlation is null where it is
+    undefined: with one common year, or when either change is always the same.
+    """
+    series = series_values(typed.distinct()).where(F.col("value").isNotNull())
+    ordered = Window.partitionBy(*SERIES).orderBy("year")
+    changes = (series.withColumns({"_prev": F.lag("value").over(ordered), "_year": F.lag("year").over(ordered)})
+               .where(F.col("_year") == F.col("year") - 1).select(*SERIES, "year", _exact_difference("value", "_prev").alias("change")))
+    wanted = changes.where(F.col("indicator_code") == target).select("country_code", "year", F.col("change").alias("growth"))
+    varies = (F.min("change") < F.max("change")) & (F.min("growth") < F.max("growth"))
+    return (changes.where(F.col("indicator_code") != target).join(wanted, ["country_code", "year"])
+            .groupBy(*SERIES).agg(F.count("*").alias("years"), F.when(varies, pearson("change", "growth")).alias("correlation")))
+
+
+def internet_growth_drivers(spark: SparkSession, folder: str, target: str = SECONDARY) -> DataFrame:
+    """Which other indicators moved together with the growth of internet use in each country."""
+    return growth_drivers(parse_values(Tables(spark, folder).indicator_values), target)
+
+
+INTERNET_GROWTH_DRIVERS_SQL = f"""
+WITH s AS (SELECT country_code, indicator_code, year, sum(value) AS value
+           FROM (SELECT DISTINCT * FROM ({PARSE_INDICATOR_VALUES_SQL})) GROUP BY ALL HAVING count(value) > 0),
+changes AS (SELECT a.country_code, a.indicator_code, a.year, a.value - b.value AS change
+            FROM s a JOIN s b ON a.country_code = b.country_code AND a.indicator_code = b.indicator_code AND a.year = b.year + 1)
+SELECT c.country_code, c.indicator_code, count(*) AS years,
+       CASE WHEN min(c.change) < max(c.change) AND min(t.change) < max(t.change)
+            THEN corr(CAST(c.change AS DOUBLE), CAST(t.change AS DOUBLE)) END AS correlation
+FROM changes c JOIN changes t ON t.country_code = c.country_code AND t.year = c.year AND t.indicator_code = '{SECONDARY}'
+WHERE c.indicator_code != '{SECONDARY}' GROUP BY c.country_code, c.indicator_code
+"""
