@@ -10,7 +10,7 @@ are left out before any pair is made.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.sources.tables import Tables
@@ -90,18 +90,33 @@ FROM related QUALIFY rank <= 10
 """
 
 
+def _segment(rank: Column) -> Column:
+    """Ranks 1 to 32 are segment 0, and every further segment ends at twice the rank of the one before."""
+    return F.greatest(F.ceil(F.log2(rank / 32.0)), F.lit(0)).cast("int")
+
+
 def recommended(purchases: DataFrame, k: int = 10, min_shared: int = 2) -> DataFrame:
     """The ``k`` items that each buyer should see next, with the purchase that speaks for each.
 
     An item scores its greatest similarity to any item that the buyer bought;
     that item is ``because_item_id``, the smallest id among equals.  What the
     buyer has already bought is never recommended.  Ties rank by item.
+
+    A buyer of n items needs no more than the first k + n related items of each:
+    at most n of them are bought already, and k others come before all that
+    follow.  The lists are cut into segments, so that only these are joined.
     """
     bought = bought_items(purchases)
+    needed = bought.groupBy("buyer_id").agg((F.count("*") + k).alias("needed"))
+    wanted = bought.join(needed, "buyer_id").select(
+        "buyer_id", F.col("item_id").alias("bought_id"), "needed",
+        F.explode(F.sequence(F.lit(0), _segment(F.col("needed")))).alias("segment"))
+    best_first = Window.partitionBy("item_id").orderBy(F.desc("similarity"), "related_item_id")
+    related = (related_to_each(item_pairs(bought, min_shared)).withColumn("place", F.row_number().over(best_first))
+               .select(F.col("item_id").alias("bought_id"), F.col("related_item_id").alias("item_id"), "similarity", "place",
+                       _segment(F.col("place")).alias("segment")))
     because = F.max(F.struct("similarity", (-F.col("bought_id")).alias("id"))).alias("because")
-    related = related_to_each(item_pairs(bought, min_shared)).select(
-        F.col("item_id").alias("bought_id"), F.col("related_item_id").alias("item_id"), "similarity")
-    candidates = (bought.withColumnRenamed("item_id", "bought_id").join(related, "bought_id")
+    candidates = (wanted.join(related, ["bought_id", "segment"]).where(F.col("place") <= F.col("needed"))
                   .groupBy("buyer_id", "item_id").agg(because).join(bought, ["buyer_id", "item_id"], "left_anti"))
     order = Window.partitionBy("buyer_id").orderBy(F.desc("score"), "item_id")
     return (candidates.select("buyer_id", "item_id", F.col("because.similarity").alias("score"),
