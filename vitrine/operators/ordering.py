@@ -27,13 +27,14 @@ def _sort_key(c: Column | str) -> Column:
 
 def ordered_index(df: DataFrame, order: list[Column | str], groups: list[str] | tuple[str, ...] = (),
                 name: str = "row_index", start: int = 0,
-                num_partitions: int | None = None) -> DataFrame:
+                num_partitions: int | None = None, weight: str | None = None) -> DataFrame:
     """Number the rows within each group by range partitioning, for groups of any size.
 
     ``order`` should be a total order (end it with a unique key) for the
     numbering to be reproducible; ties otherwise get consecutive numbers in
     an arbitrary order.  Group columns are compared null-safely.  The output
-    keeps the input columns and adds ``name`` (bigint).
+    keeps the input columns and adds ``name`` (bigint).  With ``weight``, a row
+    takes up as many numbers as that column says, and gets the first of them.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -44,7 +45,7 @@ def ordered_index(df: DataFrame, order: list[Column | str], groups: list[str] |
                          .withColumn("_pos", F.monotonically_increasing_id()), "ordered-index")
 
     counts = tagged.groupBy("_part", *groups).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+        (F.sum(weight) if weight else F.count(F.lit(1))).alias("_n"), F.min("_pos").alias("_first"))
     before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     offsets = offsets.select(*[F.col(g).alias(f"_g_{g}") for g in groups],
@@ -54,5 +55,9 @@ def ordered_index(df: DataFrame, order: list[Column | str], groups: list[str] |
     for g in groups:
         cond = cond & F.col(g).eqNullSafe(F.col(f"_g_{g}"))
     joined = tagged.join(offsets, cond, "inner")
-    index = (F.col("_offset") + (F.col("_pos") - F.col("_first")) + F.lit(start)).cast("bigint")
+    within = F.col("_pos") - F.col("_first")
+    if weight:
+        earlier = Window.partitionBy("_part", *groups).orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+        within = F.coalesce(F.sum(weight).over(earlier), F.lit(0))
+    index = (F.col("_offset") + within + F.lit(start)).cast("bigint")
     return joined.select(*df.columns, index.alias(name))

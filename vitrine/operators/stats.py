@@ -5,9 +5,9 @@
   zero variance gives null instead of an error or NaN.
 * Exact quantiles with linear interpolation (position ``(n - 1) * p`` of the
   ascending values, counted from 0).  Spark's exact ``percentile`` aggregate
-  keeps every distinct value of a group in one task; here the values are
-  numbered with the distributed ordered index and the (at most two) rows around
-  each position are kept.
+  keeps every distinct value of a group in one task; here equal values are
+  counted first, so that a value which half of the rows have is one row, and the
+  distributed ordered index tells which positions each value takes up.
 """
 
 from __future__ import annotations
@@ -36,27 +36,6 @@ def least_squares(y: Column | str, x: Column | str) -> tuple[Column, Column]:
     return slope, intercept
 
 
-def _quantiles_by_rank(vals: DataFrame, probabilities: list[float], groups: list[str]) -> DataFrame:
-    """Exact quantiles of ``_v`` from the distributed ordered index (any group size)."""
-    numbered = ordered_index(vals, [F.col("_v").asc()], groups=groups, name="_i", start=0)
-    # The numbered rows are checkpointed; counting them does not rerun the input.
-    counts = numbered.groupBy(*groups).agg((F.max("_i") + 1).alias("_n"))
-    probs = F.array(*[F.lit(float(p)) for p in probabilities])
-    wanted = (counts.select(*groups, "_n", F.explode(probs).alias("p"))
-              .withColumn("_pos", (F.col("_n") - 1) * F.col("p"))
-              .withColumn("_lo", F.floor("_pos").cast("bigint"))
-              .withColumn("_hi", F.ceil("_pos").cast("bigint")))
-    # Each quantile needs the values at two positions; a small table of
-    # (group, position) pairs selects them from the numbered rows.
-    needed = (wanted.select(*groups, F.explode(F.array("_lo", "_hi")).alias("_i")).distinct())
-    picked = numbered.join(needed, [*groups, "_i"], "inner")
-    lo = picked.select(*groups, F.col("_i").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi = picked.select(*groups, F.col("_i").alias("_hi"), F.col("_v").alias("_vhi"))
-    out = wanted.join(lo, [*groups, "_lo"], "inner").join(hi, [*groups, "_hi"], "inner")
-    frac = F.col("_pos") - F.col("_lo")
-    return out.select(*groups, "p", (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * frac).alias("quantile"))
-
-
 def exact_quantiles(df: DataFrame, value: str, probabilities: list[float],
                     groups: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group.
@@ -67,5 +46,24 @@ def exact_quantiles(df: DataFrame, value: str, probabilities: list[float],
     first when they form a group of their own.
     """
     groups = list(groups)
-    vals = df.select(*groups, F.col(value).cast("double").alias("_v")).dropna("any", subset=["_v", *groups])
-    return _quantiles_by_rank(vals, probabilities, groups)
+    vals = (df.select(*groups, F.col(value).cast("double").alias("_v")).dropna("any", subset=["_v", *groups])
+            .withColumn("_all", F.lit(1)).groupBy("_all", *groups, "_v").agg(F.count("*").alias("_copies")))
+    placed = ordered_index(vals, [F.col("_v").asc()], groups=["_all", *groups], name="_at", weight="_copies")
+    sizes = placed.groupBy("_all", *groups).agg(F.sum("_copies").alias("_n"))
+
+    def around(p: float) -> Column:
+        place = (F.col("_n") - 1) * F.lit(float(p))
+        return F.struct(F.lit(float(p)).alias("p"), place.alias("place"))
+
+    def held(place: Column) -> Column:
+        return (place >= F.col("_at")) & (place < F.col("_at") + F.col("_copies"))
+
+    # a quantile lies between the values at the whole positions around it, often one and the same
+    wanted = F.filter(F.array(*[around(p) for p in probabilities]),
+                      lambda q: held(F.floor(q["place"])) | held(F.ceil(q["place"])))
+    below, share = held(F.floor("q.place")), F.col("q.place") - F.floor("q.place")
+    found = placed.join(sizes, ["_all", *groups]).select("*", F.explode(wanted).alias("q")).select(
+        *groups, "q.p", share.alias("_share"), F.when(below, F.col("_v")).alias("_low"),
+        F.when(held(F.ceil("q.place")), F.col("_v")).alias("_high"))
+    low, high = F.max("_low"), F.max("_high")
+    return found.groupBy(*groups, "p").agg((low + (high - low) * F.max("_share")).alias("quantile"))

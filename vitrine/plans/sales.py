@@ -359,12 +359,14 @@ GROUP BY ALL
 # Item history
 
 def item_latest_update(spark: SparkSession, folder: str) -> DataFrame:
-    """First and latest update time and number of distinct versions per item."""
-    iv = Tables(spark, folder).item_versions
-    return (iv.groupBy("item_id")
-            .agg(F.min("updated_at").alias("first_update"), F.max("updated_at").alias("latest_update"),
-                 F.count_distinct(F.struct(*[F.col(c) for c in iv.columns])).alias("version_count"))
-            .select("item_id", "first_update", "latest_update", "version_count"))
+    """First and latest update time and number of distinct versions per item.
+
+    Versions are told apart by a fingerprint of the whole row, so descriptions
+    are read but not shuffled.
+    """
+    versions = distinct_rows(Tables(spark, folder).item_versions, ["item_id", "updated_at"])
+    return versions.groupBy("item_id").agg(
+        F.min("updated_at").alias("first_update"), F.max("updated_at").alias("latest_update"), F.count("*").alias("version_count"))
 
 
 ITEM_LATEST_UPDATE_SQL = """

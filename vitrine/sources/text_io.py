@@ -29,9 +29,13 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a new ';'-separated UTF-8 CSV folder with a header."""
-    df.write.options(**CSV_OPTIONS).option("quoteAll", "false").csv(path)
+def write_csv(df: DataFrame, path: str, rows_per_file: int = 250_000) -> None:
+    """Write a new ';'-separated UTF-8 CSV folder with a header in each file.
+
+    A file whose texts may span lines is read by one task, so none gets more
+    than ``rows_per_file`` rows.
+    """
+    df.write.options(**CSV_OPTIONS).option("quoteAll", "false").option("maxRecordsPerFile", rows_per_file).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
