@@ -83,6 +83,26 @@ def test_only_numbers_with_a_card_checksum_are_replaced(spark):
     assert re.fullmatch(r"\d{4} \d{4} \d{4} \d{4} \d{3}", got[4].text) and got[4].text[-7:] != long[-7:]
 
 
+def test_ordinary_numbers_are_no_phone_numbers(spark):
+    # made-up sentences and numbers
+    plain = ["grew by +10000 units; Smith et al. (2019) 123-145", "+999 12 34", "(12) 345-678", "+1 23 45"]
+    phones = ["+1 (212) 555-0187", "(11) 98765-4321", "+351 21 234 5678", "(020) 7946 0958"]
+    docs = spark.createDataFrame([(t,) for t in plain + phones + phones], "text string")
+    got = [(r.text, r.n_replaced) for r in pseudonyms.pseudonymize(docs, "k").collect()]
+    assert got[:4] == [(t, 0) for t in plain]
+    assert [n for _, n in got[4:]] == [1] * 8 and got[4:8] == got[8:]
+    assert pseudonyms.pseudonymize(docs.limit(0), "k").count() == 0
+
+
+def test_only_an_opening_system_turn_opens_every_window(spark):
+    # made-up chat turns; conversation 2 has a system turn in its middle only
+    rows = [(conv, i, "system" if i == 1 - conv or (conv == 2 and i == 3) else "user", f"c{conv}t{i}", None)
+            for conv in (1, 2) for i in range(30)]
+    windows = chat.format_windows(spark.createDataFrame(rows, TURNS), budget=5, history=1, segment_turns=10).collect()
+    opens = {(w.conv_id, w.segment): chat.parse_window(w.text)[0][0] for w in windows if w.window == 0}
+    assert [opens[1, s] for s in range(3)] == ["system"] * 3 and [opens[2, s] for s in range(3)] == ["user"] * 3
+
+
 def test_permutation_is_one_to_one(spark):
     every = spark.range(1000).select(F.transform(F.array(F.floor(F.col("id") / 100), F.floor(F.col("id") / 10) % 10, F.col("id") % 10),
                                                  lambda d: d.cast("int")).alias("d"))
@@ -158,6 +178,19 @@ def test_documents_made_of_a_hosts_notices_are_rejected(spark):
     assert line_quality.quality_verdicts(docs.limit(0)).count() == 0
 
 
+def test_documents_that_share_an_id_keep_their_own_losses(spark):
+    own = lambda i, n: " ".join(f"w{i}x{k}" for k in range(n))
+    notice = own("n", 30)
+    rows = [(i, f"{notice}\n{own(i, 100)}", "h") for i in range(20)]
+    rows += [(500, f"{notice}\n{own(500, 100)}", "h"), (500, own(501, 100), "h"), (None, f"{notice}\n{own(502, 40)}", "h")]
+    rows += [(600, f"{notice}\n{own(600, 100)}", "h")] * 3
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = [(r.doc_id, r.n_words, r.removed_words, r.kept) for r in line_quality.quality_verdicts(docs).where(
+        "doc_id >= 500 OR doc_id IS NULL").collect()]
+    assert sorted(got, key=str) == sorted(
+        [(500, 130, 30, True), (500, 100, 0, True), (None, 70, 30, False)] + [(600, 130, 30, True)] * 3, key=str)
+
+
 def test_notices_are_found_on_hosts_of_any_size(spark, work_dir):
     own = lambda i, n: " ".join(f"w{i}x{k}" for k in range(n))
     notice, rare = own("n", 60), own("r", 60)

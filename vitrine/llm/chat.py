@@ -97,8 +97,10 @@ def format_windows(turns: DataFrame, budget: int = 2048, history: int = 2, segme
     tail = (rows.where(F.pmod("turn", F.lit(segment_turns)) >= segment_turns - history)
             .withColumn("segment", F.col("segment") + 1).withColumn("context", F.lit(1)))
     later = rows.where("segment > 0").select("conv_id", "segment").distinct()
-    first = (rows.where("segment = 0 AND role = 'system'").drop("segment")
-             .join(later, "conv_id").withColumn("context", F.lit(2)))
+    opening = (rows.groupBy("conv_id").agg(F.min(F.struct("turn", "role", "text", "tokens", F.col("segment").alias("own"))).alias("t"))
+               .select("conv_id", "t.*").where("role = 'system'"))
+    first = (opening.join(later.withColumnRenamed("conv_id", "same"), F.col("conv_id").eqNullSafe(F.col("same")) & (F.col("segment") > F.col("own")))
+             .drop("same", "own").withColumn("context", F.lit(2)))
     parts = rows.unionByName(tail).unionByName(first)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

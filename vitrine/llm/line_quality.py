@@ -76,19 +76,22 @@ def quality_verdicts(docs: DataFrame, max_documents: int = 10, least_left: float
     repeated), ``removed_words`` (words in lines found in more than
     ``max_share`` of the host's distinct documents, and in more than
     ``max_documents`` of them) and ``kept``.  A document is kept if it passes
-    the base rules and at least ``least_left`` of its words remain without the
-    removed lines.  The share makes the rule act alike on hosts of all sizes;
+    the base rules and, without the removed lines, still has 50 words and at
+    least ``least_left`` of its own.  The share makes the rule act alike on hosts of all sizes;
     the count spares lines that a small host repeats by chance.
 
     Lines are compared without case and outer or repeated spaces.  Exact copies
     of a document count once, so copying a text does not turn its own lines
     into a host's notices; near copies count each, so remove those first.  Rows
     without a host form one host.  Null and empty texts fail the base rules.
-    Repeated rows get equal verdicts, and an empty table gives an empty result.
+    Verdicts go by host and text, so rows that share an id, or have none, keep
+    their own.  An empty table gives an empty result.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(host_col).alias("host"), F.col(text_col).alias("text"))
-    measured = base_measures(rows, "doc_id", "text").drop("text")
+    text_key = F.xxhash64(F.coalesce(F.col("text"), F.lit("")))
+    measured = base_measures(rows.withColumn("content", text_key), "doc_id", "text").drop("text").withColumn(
+        "host", F.coalesce(F.xxhash64("host"), F.lit(0)))
 
     # Distinct (line, words in it) of each text; how often a document repeats a line matters for what it loses.
     normal = lambda line: F.lower(F.trim(F.regexp_replace(line, SPACES, " ")))
@@ -107,13 +110,16 @@ def quality_verdicts(docs: DataFrame, max_documents: int = 10, least_left: float
                 .where(F.col("documents") > max_documents)
                 .withColumn("part", F.pmod("line", F.lit(PARTS)).cast("int")).join(sizes, ["host", "part"])
                 .where(F.col("documents") > max_share * F.col("host_documents")).select("host", "line"))
-    removed = (exploded.join(frequent, ["host", "line"], "left_semi")
-               .groupBy("doc_id", "content").agg(F.sum("words").cast("long").alias("removed")))
-    losses = removed.groupBy("doc_id").agg(F.max("removed").alias("removed_words"))
+    # Copies of a text lose the same lines: what all of them lose is shared out again.
+    copies = measured.groupBy("host", "content").agg(F.count("*").alias("copies"))
+    losses = (exploded.join(frequent, ["host", "line"], "left_semi")
+              .groupBy("host", "content").agg(F.sum("words").alias("words")).join(copies, ["host", "content"])
+              .select("host", "content", (F.col("words") / F.col("copies")).cast("long").alias("removed_words")))
 
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    left = F.col("n_words") - F.col("removed_words") >= least_left * F.col("n_words")
-    return (measured.join(losses, "doc_id", "left")
+    left = F.col("n_words") - F.col("removed_words")
+    left = (left >= least_left * F.col("n_words")) & (left >= 50)
+    return (measured.join(losses, ["host", "content"], "left")
             .withColumn("removed_words", F.coalesce("removed_words", F.lit(0)))
             .withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & left)
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",

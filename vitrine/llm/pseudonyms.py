@@ -12,6 +12,8 @@ Everything here is DataFrame operations; no text leaves the JVM.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +25,13 @@ DATE_START = "1800-01-01"
 MAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 ADDRESS = r"(?<![\w.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\w|\.\d)"
 DATE = r"(?<![\w-])\d{4}-\d{2}-\d{2}(?![\w-])"
-PHONE = (r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\w)"
-         r"|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\w)")
+# Calling codes of countries; phone numbers have 8 to 15 digits with them.
+COUNTRY = (r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]"
+           r"|(?:2[1-689]|3[578]|42|5[09]|6[7-9]|8[0578]|9[679])\d)")
+# Area codes in brackets: three digits before seven, two before eight or nine, or a leading zero.
+AREA = r"\((?:\d{3}\)[ .-]?\d{3}[ .-]?\d{4}|\d{2}\)[ .-]?\d{4,5}[ .-]?\d{4}|0\d{2,3}\)[ .-]?\d{3,4}[ .-]?\d{3,4})(?!\w)"
+PHONE = (rf"(?<![\w+])(?:\+{COUNTRY}[ .-]?)?{AREA}"
+         rf"|(?<![\w+])(?=\+(?:\d[ .-]?){{7,14}}\d(?!\w))\+{COUNTRY}(?:[ .-]?\d{{2,4}}){{2,4}}(?!\w)")
 CARD_START, CARD_END = r"(?<![\w.+-])", r"(?![\w-])"
 CARDS = (r"\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}", r"\d{4}(?:[ -]?\d{4}){3}[ -]\d{1,3}")
 
@@ -144,10 +151,11 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text", count_col: s
 
     Card numbers, phone numbers, IP addresses, mail addresses and ISO dates are
     replaced wherever they occur, always by the same pseudonym under one
-    ``key``.  Impossible dates and addresses and long numbers without a valid
-    card checksum are no such values and stay, as does all other text.  A null text stays null with a count of 0; repeated
-    rows, nulls in other columns and empty tables need no special care.  A
-    column named ``count_col`` is replaced.
+    ``key``.  Impossible dates and addresses, long numbers without a valid card
+    checksum, and numbers that lack a phone number's country or area code or
+    length are no such values and stay, as does all other text.  A null text
+    stays null with a count of 0; repeated rows, nulls in other columns and empty
+    tables need no special care.  A column named ``count_col`` is replaced.
     """
     text = F.col(f"`{text_col}`")
     # Most texts hold nothing personal: a plain look for a digit pair or an @ spares them the patterns.
@@ -165,7 +173,11 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text", count_col: s
             .drop("_cards", "_pattern", "_found", "_new"))
 
 
-def pseudonymous_documents(spark: SparkSession, sf_dir: str, key: str = "rotate-this-key") -> DataFrame:
-    """All documents with personal numbers, dates and addresses replaced by linked pseudonyms."""
+def pseudonymous_documents(spark: SparkSession, sf_dir: str, key: str | None = None) -> DataFrame:
+    """All documents with personal numbers, dates and addresses replaced by linked pseudonyms.
+
+    Without a ``key`` a random one is drawn and forgotten: values stay linked
+    within the result, and nobody can lead them back.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    return pseudonymize(docs, key)
+    return pseudonymize(docs, key or secrets.token_hex(32))
