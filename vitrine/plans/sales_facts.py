@@ -14,6 +14,7 @@ from vitrine.session import warehouse_dir
 from vitrine.sources.published import publish
 from vitrine.sources.tables import Tables
 
+SMALL = 100_000  # categories, with two names each, that every task can hold
 ORDER_COLUMNS = ["order_id", "ordered_at", "status", "seller_id", "buyer_id", "item_id"]
 
 
@@ -40,17 +41,21 @@ def wide_sales(purchases: DataFrame, shoppers: DataFrame, item_versions: DataFra
     """One row per order with its seller, buyer, item as sold and category.
 
     Every join keeps all orders and meets one row at most, so no order is lost
-    or repeated.  Ids that lead nowhere leave nulls behind.
+    or repeated.  Ids that lead nowhere leave nulls behind.  One category may hold
+    a third of the orders, so categories go to the orders while they are few.
     """
     orders = one_row_per_key(purchases, "order_id", ORDER_COLUMNS)
     states = one_row_per_key(shoppers, "customer_id", ["customer_id", "state"])
 
+    tops = category_tops(categories)
+    tops = F.broadcast(tops) if categories.count() <= SMALL else tops
+
     def state_of(role: str) -> DataFrame:
         return states.select(F.col("customer_id").alias(f"{role}_id"), F.col("state").alias(f"{role}_state"))
 
     return (items_as_sold(orders, item_versions)
             .join(state_of("seller"), "seller_id", "left").join(state_of("buyer"), "buyer_id", "left")
-            .join(category_tops(categories), "category_id", "left")
+            .join(tops, "category_id", "left")
             .select("order_id", "ordered_at", F.lower(F.trim("status")).alias("order_status"), "seller_id", "seller_state",
                     "buyer_id", "buyer_state", "item_id", "item_name", "category_id", "category_name", "top_category", "price"))
 

@@ -21,8 +21,6 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
-    # Walks up the category tree end by themselves, however many rows they pass.
-    "spark.sql.cteRecursionRowLimit": "-1",
     # Streams that remember every order keep their state on disk.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
