@@ -6,7 +6,9 @@ import random
 
 import numpy as np
 
-from vitrine.llm.exact_dedup import build_index, duplicate_groups, split_directory, unique_documents
+from vitrine.llm.exact_dedup import (
+    add_documents, build_index, duplicate_groups, find_copies, split_directory, spread_loads, unique_documents,
+)
 from vitrine.llm.jaccard_join import connected_groups, divide_skip, similar_groups, spanning_links
 
 SCHEMA = "doc_id long, text string, source string, key string, ids string"
@@ -17,11 +19,39 @@ def _docs(spark, rows):
 
 
 def test_directory_splits_only_overfull_buckets():
-    depth, directory = split_directory({0: 10, 1: 10, 12: 3}, capacity=10, max_depth=4)
+    loads = np.zeros(16, np.int64)
+    loads[[0, 1, 12]] = 10, 10, 3
+    depth, directory = split_directory(loads, capacity=10)
     assert depth == 4
     assert directory[0] != directory[1]
     assert len(set(directory[8:])) == 1  # the upper half holds three keys and stays one bucket
-    assert split_directory({}, 10) == (0, np.zeros(1))
+    assert split_directory(np.zeros(1, np.int64), 10) == (0, np.zeros(1))
+
+
+def test_directories_of_any_depth_keep_buckets_below_capacity():
+    loads = np.random.default_rng(3).integers(0, 9, 1 << 18)
+    depth, directory = split_directory(loads, capacity=12)
+    assert depth == 18  # nothing limits how often a directory doubles
+    assert np.bincount(directory, loads).max() <= 12
+    assert (np.diff(directory) >= 0).all()
+    assert spread_loads(spread_loads(loads, 1 << 20), 1 << 10).sum() <= loads.sum()
+    assert (spread_loads(loads, 4) == loads.reshape(4, -1).sum(axis=1)).all()
+
+
+def test_later_documents_join_the_texts_they_copy(spark, work_dir):
+    folder = f"{work_dir}/index"
+    build_index(_docs(spark, [(1, "a"), (2, "a"), (3, "b"), (4, None)]), folder, capacity=2)
+    later = _docs(spark, [(9, "a"), (10, "c"), (11, "c"), (12, ""), (None, "d")])
+    index = add_documents(later, folder, capacity=2)
+    got = {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in duplicate_groups(index).collect()}
+    assert got == {1: (2, 3, False), 2: (2, 3, True), 9: (2, 3, False), 3: (3, 1, True), 4: (4, 2, True), 12: (4, 2, False),
+                   10: (11, 2, False), 11: (11, 2, True), None: (None, 1, True)}
+    assert sorted((r.doc_id or 0) for r in unique_documents(index).collect()) == [0, 2, 3, 4, 11]
+    index = add_documents(_docs(spark, [(20, "c"), (21, "e")]), folder)
+    found = find_copies(_docs(spark, [(30, "c"), (31, "f"), (32, None), (33, "d")]), index).collect()
+    assert {r.doc_id: (r.keep_id, r.found) for r in found} == {
+        30: (11, True), 31: (None, False), 32: (4, True), 33: (None, True)}
+    assert add_documents(_docs(spark, []), folder).count() == index.count()
 
 
 def test_exact_groups_with_nulls_and_repeated_rows(spark):
