@@ -2,8 +2,10 @@
 
 import base64
 import collections
+import gzip
 import hashlib
 import itertools
+import os
 import random
 import re
 
@@ -134,6 +136,37 @@ def test_archives_give_back_every_capture(spark, work_dir):
             assert ids[c.response.refers_to] == last
 
 
+def test_captures_without_ids_of_their_own_stay_apart(spark, work_dir):
+    schema = "capture_id long, url string, payload string, request string, metadata string, type string"
+    rows = [(None, "u", "p", "GET 1", "n: 1", "x"), (None, "u", "q", "GET 2", "n: 2", "x"), (7, "u", "p", "GET 3", "n: 3", "x"),
+            (7, "v", "r", "GET 4", "n: 4", "x")]
+    warc.write_archives(spark.createDataFrame(rows, schema), f"{work_dir}/a")
+    got = warc.assemble_captures(warc.read_records(spark, f"{work_dir}/a")).collect()
+    assert sorted((c.requests[0].http_head, bytes(c.metadata[0].payload), len(c.requests)) for c in got) == [
+        (f"GET {i}", f"n: {i}".encode(), 1) for i in (1, 2, 3, 4)]
+    warc.write_archives(spark.createDataFrame([], schema), f"{work_dir}/b")
+    assert warc.assemble_captures(warc.read_records(spark, f"{work_dir}/b")).count() == 0
+
+
+def test_damaged_and_cut_off_records_are_marked(spark, work_dir):
+    def record(name, payload, stated):
+        digest = base64.b32encode(hashlib.sha1(stated).digest()).decode()
+        return (f"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: {name}\r\nWARC-Payload-Digest: sha1:{digest}\r\n"
+                f"Content-Length: {len(payload)}\r\n\r\n").encode() + payload + b"\r\n\r\n"
+
+    large = random.Random(5).randbytes(3 * warc.CHUNK)  # does not shrink, so it spans several chunks
+    records = [record("good", b"abc", b"abc"), record("damaged", b"abX", b"abc"), record("large", large, large),
+               record("cut", b"0123456789", b"0123456789")[:-8]]
+    plain = b"".join(records)
+    for name, data in (("plain.warc", plain), ("whole.warc.gz", gzip.compress(plain)),
+                       ("members.warc.gz", b"".join(map(gzip.compress, records)))):
+        os.mkdir(f"{work_dir}/{name}-folder")
+        with open(f"{work_dir}/{name}-folder/{name}", "wb") as f:
+            f.write(data)
+        got = {r.record_id: (r.payload_bytes, r.intact) for r in warc.read_records(spark, f"{work_dir}/{name}-folder").collect()}
+        assert got == {"good": (3, True), "damaged": (3, False), "large": (len(large), True), "cut": (6, False)}
+
+
 def test_captures_are_tied_in_either_direction(spark, work_dir):
     ties = [("i", "warcinfo", ""), ("q1", "request", ""), ("r1", "response", "q1"), ("m1", "metadata", "q1"),  # the response names its request
             ("r2", "response", ""), ("q2", "request", "r2"), ("m2", "metadata", "q2"), ("n2", "metadata", "m2"),  # a chain

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import itertools
 import zlib
 from collections.abc import Iterator
 
@@ -26,8 +27,8 @@ REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def record_id(kind: str, capture: Column) -> Column:
-    """A stable UUID for one record of a capture."""
-    h = F.md5(F.concat_ws("|", F.lit(kind), capture.cast("string")))
+    """A stable UUID for one record of the capture with this name."""
+    h = F.md5(F.concat_ws("|", F.lit(kind), capture))
     parts = [F.substring(h, start, n) for start, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
     return F.concat(F.lit("<urn:uuid:"), F.concat_ws("-", *parts), F.lit(">"))
 
@@ -56,18 +57,22 @@ def write_archives(captures: DataFrame, folder: str, least_revisit_bytes: int =
     ``least_revisit_bytes`` are always written out.  ``request`` is the HTTP
     request head and ``metadata`` a block of ``name: value`` lines; where one
     is null, that record is left out.  A null payload is an empty one, a null
-    url an empty target.  Files hold at most ``records_per_file`` records, so
-    that a reader's task can hold one.  ``folder`` must be new.
+    url an empty target.  Captures that share an id, or have none, stay apart
+    unless they are equal in every column.  Files hold at most
+    ``records_per_file`` records, so that many tasks can read them.  ``folder``
+    must be new.
     """
     rows = captures.select("capture_id", F.coalesce(F.regexp_replace("url", r"[\r\n]", ""), F.lit("")).alias("url"),
                            "request", F.coalesce("payload", F.lit("")).alias("payload"), "metadata")
     rows = rows.withColumns({"digest": payload_digest(F.col("payload")), "size": F.octet_length("payload")})
+    beside_payload = F.xxhash64("url", F.coalesce("request", F.lit("")), F.coalesce("metadata", F.lit("")))
+    rows = rows.withColumn("name", F.concat_ws("|", F.col("capture_id").cast("string"), "digest", beside_payload.cast("string")))
     keepers = (rows.where(F.col("size") >= least_revisit_bytes)
-               .groupBy("digest").agg(F.max("capture_id").alias("original")))
+               .groupBy("digest").agg(F.max(F.struct("capture_id", "name")).alias("original")))
     rows = rows.join(keepers, "digest", "left")
-    revisit = (F.col("capture_id") < F.col("original")) & (F.col("size") >= least_revisit_bytes)
+    revisit = (F.col("capture_id") < F.col("original.capture_id")) & (F.col("size") >= least_revisit_bytes)
 
-    own, target = record_id("response", F.col("capture_id")), F.col("url")
+    own, target = record_id("response", F.col("name")), F.col("url")
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{END}Content-Type: text/html; charset=utf-8{END}Content-Length: "),
                     F.col("size").cast("string"), F.lit(END * 2))
     common = [("WARC-Date", F.lit(date)), ("WARC-Target-URI", target)]
@@ -75,11 +80,11 @@ def write_archives(captures: DataFrame, folder: str, least_revisit_bytes: int =
         ("WARC-Type", F.when(revisit, "revisit").otherwise("response")), ("WARC-Record-ID", own), *common,
         ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         ("WARC-Profile", F.when(revisit, REVISIT)),
-        ("WARC-Refers-To", F.when(revisit, record_id("response", F.col("original")))),
+        ("WARC-Refers-To", F.when(revisit, record_id("response", F.col("original.name")))),
         ("Content-Type", F.lit("application/http; msgtype=response"))],
         F.concat(http, F.when(revisit, "").otherwise(F.col("payload"))))
     beside = lambda kind, content, block: F.when(F.col(block).isNotNull(), _record([
-        ("WARC-Type", F.lit(kind)), ("WARC-Record-ID", record_id(kind, F.col("capture_id"))), *common,
+        ("WARC-Type", F.lit(kind)), ("WARC-Record-ID", record_id(kind, F.col("name"))), *common,
         ("WARC-Concurrent-To", own), ("Content-Type", F.lit(content))], F.col(block)))
     records = F.filter(F.array(beside("request", "application/http; msgtype=request", "request"), response,
                                beside("metadata", "application/warc-fields", "metadata")), lambda r: r.isNotNull())
@@ -89,7 +94,8 @@ def write_archives(captures: DataFrame, folder: str, least_revisit_bytes: int =
 
 
 RECORD = """record_id string, type string, concurrent_to string, refers_to string, url string, payload_digest string,
-            http_head string, payload_bytes long, payload binary"""
+            http_head string, payload_bytes long, payload binary, intact boolean"""
+CHUNK = 1 << 20  # bytes of an archive that are unpacked at a time
 
 
 def read_records(spark, folder: str, payloads: bool = True) -> DataFrame:
@@ -100,51 +106,90 @@ def read_records(spark, folder: str, payloads: bool = True) -> DataFrame:
     ``payload_bytes`` is the payload's full length, for a revisit the length its
     response had.  ``concurrent_to`` holds all ids that a record names, with
     spaces between them.  With ``payloads=False`` payloads are not returned.
+
+    ``payload_digest`` is the base32 SHA-1 of the payload as read, for a revisit
+    the one it states.  ``intact`` is false where that differs from the digest
+    stated or where the file ends within the record, and null where nothing is
+    stated to compare with.
+
+    Files are unpacked piece by piece and one record at a time.  A packed file
+    is one value of Spark's reader, so it must be smaller than 2 GB.
     """
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for archive in batch.column(0):
-                data, plain = archive.as_buffer().to_pybytes(), []
-                while data[:2] == b"\x1f\x8b":  # one gzip member for the file or for each record
-                    member = zlib.decompressobj(31)
-                    plain.append(member.decompress(data))
-                    data = member.unused_data
-                yield from _parsed(b"".join(plain) or data, payloads)
+                yield from _batches(_fields(lines, block, whole, payloads)
+                                    for lines, block, whole in _records(_unpacked(memoryview(archive.as_buffer()))))
 
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).select("content")
     return files.mapInArrow(parse, RECORD)
 
 
-def _parsed(data: bytes, payloads: bool) -> Iterator[pa.RecordBatch]:
+def _unpacked(archive: memoryview) -> Iterator[bytes]:
+    """An archive's content in pieces; gzip files hold one member for the whole file or one for each record."""
+    packed, member, at = bytes(archive[:2]) == b"\x1f\x8b", None, 0
+    while at < len(archive):
+        chunk = archive[at:at + CHUNK]
+        at += len(chunk)
+        if packed:
+            member = member or zlib.decompressobj(31)
+            yield member.decompress(chunk)
+            if member.eof:
+                at -= len(member.unused_data)
+                member = None
+        else:
+            yield bytes(chunk)
+
+
+def _records(pieces: Iterator[bytes]) -> Iterator[tuple[list[tuple[str, str]], bytes, bool]]:
+    """Header fields and block of each record, and whether the block has its stated length."""
+    data = bytearray()
+    for piece in itertools.chain(pieces, [None]):  # the last turn takes what a cut-off file leaves
+        data += piece or b""
+        while (at := data.find(b"WARC/")) >= 0 and (head_end := data.find(b"\r\n\r\n", at)) >= 0:
+            lines = [(k.strip().lower(), v.strip()) for k, _, v in (
+                line.partition(":") for line in data[at:head_end].decode("utf-8", "replace").split(END)[1:])]
+            end = head_end + 4 + int(dict(lines).get("content-length", 0))
+            if end > len(data) and piece is not None:
+                break
+            yield lines, bytes(data[head_end + 4:end]), end <= len(data)
+            del data[:end]
+
+
+def _fields(lines: list[tuple[str, str]], block: bytes, whole: bool, payloads: bool) -> tuple:
+    """One record as a row of ``RECORD``."""
+    headers = dict(lines)
+    kind, http, payload = headers.get("warc-type"), None, block
+    if headers.get("content-type", "").startswith("application/http"):
+        http, _, payload = block.partition(b"\r\n\r\n")
+        http = http.decode("utf-8", "replace")
+    length = len(payload)
+    stated = (headers.get("warc-payload-digest") or "").removeprefix("sha1:") or None
+    if kind == "revisit":
+        digest, intact = stated, None if whole else False
+        if http:
+            sizes = [line.partition(":")[2] for line in http.split(END) if line.lower().startswith("content-length:")]
+            length = int(sizes[0]) if sizes else None
+    else:
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        intact = False if not whole else digest == stated if stated else None
+    return (headers.get("warc-record-id"), kind, " ".join(v for k, v in lines if k == "warc-concurrent-to") or None,
+            headers.get("warc-refers-to"), headers.get("warc-target-uri"), digest, http, length,
+            payload if payloads or kind == "metadata" else None, intact)
+
+
+def _batches(rows: Iterator[tuple], most: int = 500, most_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+    """Rows of ``RECORD`` in batches of bounded number and size."""
     names = [field.split()[0] for field in RECORD.split(",")]
-    types = (*[pa.string()] * 7, pa.int64(), pa.binary())
-    rows, at = [], 0
-    while (at := data.find(b"WARC/", at)) >= 0:
-        head_end = data.index(b"\r\n\r\n", at)
-        lines = [(k.strip().lower(), v.strip()) for k, _, v in (
-            line.partition(":") for line in data[at:head_end].decode("utf-8", "replace").split(END)[1:])]
-        headers = dict(lines)
-        start, size = head_end + 4, int(headers.get("content-length", 0))
-        block = data[start:start + size]
-        http, payload = None, block
-        if headers.get("content-type", "").startswith("application/http"):
-            http, _, payload = block.partition(b"\r\n\r\n")
-            http = http.decode("utf-8", "replace")
-        length = len(payload)
-        if headers.get("warc-type") == "revisit" and http:
-            stated = [line.partition(":")[2] for line in http.split(END) if line.lower().startswith("content-length:")]
-            length = int(stated[0]) if stated else None
-        rows.append((headers.get("warc-record-id"), headers.get("warc-type"),
-                     " ".join(v for k, v in lines if k == "warc-concurrent-to") or None,
-                     headers.get("warc-refers-to"), headers.get("warc-target-uri"),
-                     (headers.get("warc-payload-digest") or "").removeprefix("sha1:") or None, http, length,
-                     payload if payloads or headers.get("warc-type") == "metadata" else None))
-        at = start + size
-        if len(rows) == 500:
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
-            rows = []
-    if rows:
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
+    types = (*[pa.string()] * 7, pa.int64(), pa.binary(), pa.bool_())
+    held, size = [], 0
+    for row in itertools.chain(rows, [None]):
+        if held and (row is None or len(held) == most or size > most_bytes):
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*held), types)], names=names)
+            held, size = [], 0
+        if row is not None:
+            held.append(row)
+            size += len(row[8] or b"")
 
 
 def _linked_places(known: DataFrame, links: DataFrame) -> DataFrame:
