@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from vitrine.llm.mixing import mix_sources, mixed_documents
+from vitrine.llm.mixing import mix_sources, mixed_documents, source_mix, word_variety
 
 SCHEMA = "doc_id long, text string, source string, size long"
 
@@ -73,3 +73,21 @@ def test_mixed_rows_match_their_copies_despite_null_and_shared_ids(spark):
     got = mixed_documents(docs)
     assert got.columns == docs.columns
     assert {r.source: r["count"] for r in got.groupBy("source").count().collect()} == {s: n for s, n in taken.items() if n}
+
+
+def test_repetitive_texts_are_drawn_less_often(spark, work_dir):
+    draw = random.Random(2)
+    texts = [" ".join(str(draw.randrange(8 if i % 2 else 4000)) for _ in range(100)) for i in range(3000)]
+    rows = [(i, t, "a" if i % 3 else "b", 0) for i, t in enumerate(texts)] + [(9000, None, "a", 0), (9001, " ", None, 0)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    variety = {r.doc_id: r.v for r in docs.select("doc_id", word_variety(F.col("text")).alias("v")).collect()}
+    assert all(abs(variety[i] - len(set(t.split())) / 200 ** 0.5) < 1e-9 for i, t in enumerate(texts))
+    assert variety[9000] is variety[9001] is None
+    docs.write.parquet(f"{work_dir}/documents.parquet")
+    got = {r.doc_id: r for r in source_mix(spark, work_dir).collect()}
+    assert len(got) == len(rows)
+    repetitive, varied = (sum(got[i].copies for i in range(k, 3000, 2)) for k in (1, 0))
+    assert varied > 4 * repetitive > 0
+    for source in "ab":
+        own = [got[i] for i in range(3000) if rows[i][2] == source]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 100

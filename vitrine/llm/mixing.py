@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vitrine.llm.line_quality import words_of
 from vitrine.llm.words import WORD
 from vitrine.session import materialize
 
@@ -61,6 +62,15 @@ def random_draw(id_col: str, text_col: str, seed: int) -> Column:
     return (F.shiftrightunsigned(draw, 11) + 0.5) / float(1 << 53)
 
 
+def word_variety(text: Column) -> Column:
+    """Distinct words over the root of twice all words, which grows little with a text's length; null without words.
+
+    As an importance it draws repetitive texts less often than varied ones.
+    """
+    words = words_of(text)
+    return F.try_divide(F.size(F.array_distinct(words)), F.sqrt(2.0 * F.size(words)))
+
+
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.0, max_copies: int = 3,
                 id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 importance: Column | None = None, seed: int = 17) -> DataFrame:
@@ -205,7 +215,7 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Words every document gives to a mix of all sources weighted 5, 2, 1."""
-    mixed = mix_sources(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    """Words every document gives to a mix of all sources weighted 5, 2, 1; varied texts are drawn more often."""
+    mixed = mix_sources(spark.read.parquet(f"{sf_dir}/documents.parquet"), importance=word_variety(F.col("text")))
     return mixed.select("doc_id", "size", F.col("source_size").cast("long"), "target",
                         F.col("taken").cast("long"), "copies")
