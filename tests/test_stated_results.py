@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from vitrine.operators.dedup import fingerprint
 from vitrine.operators.stats import exact_quantiles
 from vitrine.plans import exploration, indicators, snapshots
 from vitrine.plans.quality import table_shape
@@ -83,3 +84,18 @@ def test_no_csv_file_holds_more_rows_than_allowed(spark, work_dir):
     write_csv(rows, f"{work_dir}/csv", rows_per_file=10)
     back = read_csv(spark, f"{work_dir}/csv", rows.schema)
     assert back.distinct().count() == 25 and back.select(F.input_file_name()).distinct().count() == 3
+
+
+def test_profile_of_repeated_null_and_missing_values(spark):
+    schema = "price double, `two words` string"
+    report = lambda rows: {r.column_name: tuple(r)[1:] for r in exploration.profile_report(spark.createDataFrame(rows, schema)).collect()}
+    assert report([(2.0, "a"), (2.0, None), (5.0, "b"), (None, "a")]) == {
+        "price": ("double", 4, 3, 1, 2, 3.0), "two words": ("string", 4, 3, 1, 2, None)}
+    assert report([]) == {"price": ("double", 0, 0, 0, 0, None), "two words": ("string", 0, 0, 0, 0, None)}
+
+
+def test_fingerprints_tell_where_a_null_stands(spark):
+    rows = [("a", None, ["x", None]), (None, "a", ["x", None]), ("a", None, [None, "x"]), ("a", None, ["x"]), ("a", None, None)]
+    docs = spark.createDataFrame(rows * 2, "p string, q string, r array<string>")
+    assert docs.select(fingerprint(docs).alias("f")).distinct().count() == len(rows)
+    assert docs.select(fingerprint(docs, ["p", "q"]).alias("f")).distinct().count() == 2

@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def fingerprint(df: DataFrame, columns: list[str] | tuple[str, ...] | None = None) -> Column:
+    """A 64-bit hash of ``columns`` (all by default) that tells nulls from values, inside arrays and structs too."""
+    columns = list(columns or df.columns)
+    # The hash passes over nulls, so what is null is hashed too; JSON shows it inside arrays and structs.
+    nested = [c for c, kind in df.dtypes if c in columns and kind.startswith(("array", "struct"))]
+    nulls = [F.col(c).isNull() for c in columns] + [F.to_json(F.col(c)) for c in nested]
+    return F.xxhash64(*[F.col(c) for c in columns], *nulls)
+
+
 def distinct_rows(df: DataFrame, keep: list[str] | tuple[str, ...] | None = None) -> DataFrame:
     """Exact repeated rows once, returning only the ``keep`` columns.
 
@@ -17,11 +26,7 @@ def distinct_rows(df: DataFrame, keep: list[str] | tuple[str, ...] | None = None
     if keep is None or list(keep) == list(df.columns):
         return df.dropDuplicates()
     keep = list(keep)
-    # The hash passes over nulls, so what is null is hashed too; JSON shows it inside arrays and structs.
-    nested = [c for c, kind in df.dtypes if kind.startswith(("array", "struct"))]
-    nulls = [F.col(c).isNull() for c in df.columns] + [F.to_json(F.col(c)) for c in nested]
-    fingerprint = F.xxhash64(*[F.col(c) for c in df.columns], *nulls).alias("_row_fp")
-    return (df.select(*keep, fingerprint)
+    return (df.select(*keep, fingerprint(df).alias("_row_fp"))
             .dropDuplicates([*keep, "_row_fp"])
             .drop("_row_fp"))
 

@@ -13,6 +13,7 @@ they hold one row per group, so the final sort is small.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -176,22 +177,23 @@ def _numeric(dt: T.DataType) -> bool:
 
 
 def profile_report(df: DataFrame) -> DataFrame:
-    """Per column: type, row count, non-null, null and distinct counts, numeric mean."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for f in df.schema.fields:
-        aggs += [F.count(f.name).alias(f"_nn_{f.name}"), F.count_distinct(f.name).alias(f"_d_{f.name}")]
-        if _numeric(f.dataType):
-            aggs.append(F.avg(F.col(f.name).cast("double")).alias(f"_m_{f.name}"))
-    row = df.agg(*aggs)
-    entries = []
+    """Per column: type, row count, non-null, null and distinct counts, numeric mean.
+
+    Each column is read on its own and its equal values are counted first, so
+    no row is copied per column and a frequent value costs no more than others.
+    """
+    parts = []
     for f in df.schema.fields:
-        mean = F.col(f"_m_{f.name}") if _numeric(f.dataType) else F.lit(None).cast("double")
-        entries.append(F.struct(
-            F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
-            F.col("_rows").alias("row_count"), F.col(f"_nn_{f.name}").alias("non_null_count"),
-            (F.col("_rows") - F.col(f"_nn_{f.name}")).alias("null_count"),
-            F.col(f"_d_{f.name}").alias("distinct_count"), mean.alias("mean")))
-    return _unpivot(row, entries)
+        counts = df.select(F.col(f"`{f.name}`").alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+        present = F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0))
+        total = F.sum(F.col("value").cast("double") * F.col("n")) if _numeric(f.dataType) else F.lit(None).cast("double")
+        parts.append(counts.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"), present.alias("non_null_count"),
+            F.count("value").alias("distinct_count"), total.alias("total"))
+            .select(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"), "row_count",
+                    "non_null_count", (F.col("row_count") - F.col("non_null_count")).alias("null_count"), "distinct_count",
+                    F.try_divide("total", "non_null_count").alias("mean")))
+    return reduce(DataFrame.unionAll, parts)
 
 
 def listing_profile_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.cleaning import canonical_transmission, clean_kilometers, clean_money
-from vitrine.operators.dedup import distinct_rows
+from vitrine.operators.dedup import distinct_rows, fingerprint
 from vitrine.sources.schemas import FLAT_LISTING, MONEY
 from vitrine.sources.tables import Tables
 
@@ -269,17 +269,16 @@ FROM d GROUP BY ALL
 def listing_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Listing ids landed more than once: copies versus conflicting versions.
 
-    A field differs when its smallest and greatest value across the copies
-    differ (nulls included, arrays compared element by element), which is a
-    partial aggregation rather than a distinct count per field.
+    A field differs when its fingerprints across the copies differ (nulls
+    included).  Only ids and fingerprints are shuffled, never whole documents.
     """
     docs = Tables(spark, folder).listings
     fields = [c for c in docs.columns if c != "id"]
-    aggs = [F.count(F.lit(1)).alias("row_count"),
-            F.count_distinct(F.struct(*[F.col(c) for c in docs.columns])).alias("distinct_rows")]
+    marks = docs.select("id", fingerprint(docs).alias("_row"), *[fingerprint(docs, [c]).alias(c) for c in fields])
+    aggs = [F.count(F.lit(1)).alias("row_count"), F.count_distinct("_row").alias("distinct_rows")]
     for c in fields:
-        aggs += [F.min(F.struct(F.col(c))).alias(f"_lo_{c}"), F.max(F.struct(F.col(c))).alias(f"_hi_{c}")]
-    grouped = docs.groupBy("id").agg(*aggs).where(F.col("row_count") > 1)
+        aggs += [F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}")]
+    grouped = marks.groupBy("id").agg(*aggs).where(F.col("row_count") > 1)
     differing = F.filter(F.array(*[F.when(F.col(f"_lo_{c}") != F.col(f"_hi_{c}"), F.lit(c)) for c in sorted(fields)]),
                          lambda x: x.isNotNull())
     return grouped.select("id", "row_count", "distinct_rows", (F.col("distinct_rows") > 1).alias("conflicting"),

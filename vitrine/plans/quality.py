@@ -410,13 +410,16 @@ def approx_item_price_quantiles(spark: SparkSession, folder: str, probabilities=
 def approx_top_items(spark: SparkSession, folder: str, phi: float = 0.01) -> DataFrame:
     """Items holding at least a ``phi`` share of all orders.
 
-    Counts are exact distinct orders per item (a two-level aggregation that
-    spreads a hot item over many tasks), which meets any approximation bound;
-    the total is a scalar subquery.
+    An item has at least as many rows as orders, so plain row counts leave few
+    candidates (about ``1 / phi``).  Only their orders are counted exactly, a
+    two-level aggregation that spreads a hot item over many tasks.
     """
     p = Tables(spark, folder).purchases.where(F.col("item_id").isNotNull())
     total = p.select(F.count_distinct("order_id")).scalar()
-    counts = p.groupBy("item_id").agg(F.count_distinct("order_id").alias("order_count"))
+    candidates = (p.groupBy("item_id").agg(F.count(F.lit(1)).alias("rows"))
+                  .where(F.col("rows") >= F.lit(phi) * total).select("item_id"))
+    counts = (p.join(candidates, "item_id", "left_semi").groupBy("item_id")
+              .agg(F.count_distinct("order_id").alias("order_count")))
     return counts.where(F.col("order_count") >= F.lit(phi) * total).select("item_id", "order_count")
 
 
