@@ -9,7 +9,7 @@ import numpy as np
 from vitrine.llm.exact_dedup import (
     add_documents, build_index, duplicate_groups, find_copies, split_directory, spread_loads, unique_documents,
 )
-from vitrine.llm.jaccard_join import connected_groups, divide_skip, similar_groups, spanning_links
+from vitrine.llm.jaccard_join import BINS, can_link, connected_groups, divide_skip, histogram, similar_groups, spanning_links
 
 SCHEMA = "doc_id long, text string, source string, key string, ids string"
 
@@ -104,6 +104,24 @@ def test_spanning_links_connect_what_all_links_connect():
         assert got == want and len(links) < len(sets)
 
 
+def test_histograms_part_strangers_and_keep_all_that_link():
+    draw = np.random.default_rng(5)
+
+    def kept(sets):
+        bins = np.frombuffer(b"".join(histogram(s) for s in sets), np.uint8).reshape(-1, BINS)
+        return can_link(np.array([len(s) for s in sets]), bins, 80).tolist()
+
+    for size in (3, 300, 100_000):  # the last one fills its bins
+        strangers = [draw.integers(0, 1 << 63, size).astype(np.uint64) for _ in range(4)]
+        near = np.concatenate([strangers[0][size // 10:], draw.integers(0, 1 << 63, size // 10).astype(np.uint64)])
+        assert kept([strangers[0], near]) == [True, True]
+        got = kept([*strangers, near])
+        assert got[0] and got[4]
+        if size == 300:
+            phrase = strangers[0][:20]  # shared by all, and far from enough
+            assert kept([np.concatenate([s[20:], phrase]) for s in strangers]) == [False] * 4
+
+
 def test_groups_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(1, 40)]
     star = [(100, i) for i in range(101, 130)]

@@ -8,18 +8,21 @@ sets' intersection is at least a given percentage of their union.
 2. Documents that post the same shingle and have similar sizes meet at the
    smallest of them, their anchor.  Every pair that can link meets at some
    anchor, while a family of copies meets at few anchors rather than in pairs.
-3. At an anchor the documents' whole sets form inverted lists, and each
+3. In a large corpus most of those who meet share a phrase and little else.
+   Each set has a histogram of its shingles' hashes; two histograms bound the
+   sets' overlap from above, and who can link to nobody at an anchor leaves it
+   before any text is fetched.
+4. At an anchor the documents' whole sets form inverted lists, and each
    document searches for partners that occur in at least T of its lists:
-   DivideSkip merges the short lists with a heap and looks the survivors up in
-   the long ones by binary search.
-4. The links, reduced to a spanning forest at each anchor, are joined into
+   DivideSkip merges the short lists and looks the survivors up in the long
+   ones by binary search.
+5. The links, reduced to a spanning forest at each anchor, are joined into
    groups by alternating star operations.
 """
 
 from __future__ import annotations
 
 import hashlib
-import heapq
 import math
 from collections.abc import Iterator
 
@@ -33,6 +36,7 @@ from vitrine.session import materialize
 
 COUNTERS = 1 << 18
 BLOCK_SHINGLES = 4_000_000
+BINS = 256  # of a set's histogram, a byte each
 _SKIP_WEIGHT = 0.0085  # cost of a binary probe against a heap step, as DivideSkip's authors measured it
 
 
@@ -70,26 +74,46 @@ def shingle_counts(texts: DataFrame, words: int) -> np.ndarray:
 
 
 def signatures(texts: DataFrame, words: int, percent: int, counts: np.ndarray) -> DataFrame:
-    """Per document: set size, a digest of the whole set, and the shingles to post."""
+    """Per document: set size, a digest and a histogram of the whole set, and the shingles to post."""
     shared = texts.sparkSession.sparkContext.broadcast(counts)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, posts = [], [], []
+            sizes, digests, bins, posts = [], [], [], []
             for chunk in batch_words(batch.column("text")):
                 for found in shingles(chunk, words):
                     n = len(found)
                     sizes.append(n)
                     digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if n else None)
+                    bins.append(histogram(found))
                     order = np.argsort(shared.value[(found % np.uint64(COUNTERS)).astype(np.int64)], kind="stable")
                     posts.append(found[order[:n - required(n, percent) + (n > 0)]].view(np.int64))
             ends = np.concatenate([[0], np.cumsum([len(p) for p in posts])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
+                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bins, pa.binary()),
                  pa.ListArray.from_arrays(ends, pa.array(np.concatenate(posts).astype(np.int64)))],
-                names=["id", "n", "digest", "posts"])
+                names=["id", "n", "digest", "bins", "posts"])
 
-    return texts.select("id", "text").mapInArrow(sign, "id long, n long, digest binary, posts array<long>")
+    return texts.select("id", "text").mapInArrow(sign, "id long, n long, digest binary, bins binary, posts array<long>")
+
+
+def histogram(found: np.ndarray) -> bytes:
+    """How many of a set's shingles fall into each bin, 255 at most."""
+    return np.minimum(np.bincount((found >> np.uint64(40)).astype(np.int64) % BINS, minlength=BINS), 255).astype(np.uint8).tobytes()
+
+
+def can_link(sizes: np.ndarray, bins: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets may link to another one here, judged by sizes and histograms; none that does link is left out."""
+    over = sizes - bins.sum(axis=1, dtype=np.int64)  # shingles beyond what full bins show
+    kept = np.zeros(len(sizes), bool)
+    for q in range(len(sizes)):
+        others = np.flatnonzero(~kept) if kept[q] else np.arange(len(sizes))
+        others = others[(others != q) & (100 * np.minimum(sizes[others], sizes[q]) >= percent * np.maximum(sizes[others], sizes[q]))]
+        most = np.minimum(bins[others], bins[q]).sum(axis=1, dtype=np.int64) + np.minimum(over[others], over[q])
+        partners = others[linked(most, sizes[others], sizes[q], percent)]
+        kept[partners] = True
+        kept[q] |= len(partners) > 0
+    return kept
 
 
 def divide_skip(lists: list[np.ndarray], least: int) -> list[tuple[int, int]]:
@@ -99,20 +123,11 @@ def divide_skip(lists: list[np.ndarray], least: int) -> list[tuple[int, int]]:
         return []
     long = min(least - 1, int(least / (_SKIP_WEIGHT * math.log2(max(2, len(lists[-1]))) + 1)))
     short, long_lists = lists[:len(lists) - long], lists[len(lists) - long:]
-    survivors, seen = [], []
-    current, n = -1, 0
-    for member in heapq.merge(*[x.tolist() for x in short]):
-        if member == current:
-            n += 1
-            continue
-        if n >= least - long:
-            survivors.append(current)
-            seen.append(n)
-        current, n = member, 1
-    if n >= least - long:
-        survivors.append(current)
-        seen.append(n)
-    members, totals = np.array(survivors, np.int64), np.array(seen, np.int64)
+    merged = np.sort(np.concatenate(short), kind="stable")  # which merges runs that are in order
+    starts = np.flatnonzero(np.concatenate([[True], merged[1:] != merged[:-1]]))
+    totals = np.diff(np.append(starts, len(merged)))
+    often = totals >= least - long
+    members, totals = merged[starts[often]], totals[often]
     for probes, x in enumerate(long_lists):
         if not len(members):
             break
@@ -205,7 +220,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
     counts = shingle_counts(texts, words)
     signatures_now = signatures(texts, words, percent, counts)
-    signed = materialize(signatures_now.select("id", "n", "digest"), "shingle-sets")
+    signed = materialize(signatures_now.select("id", "n", "digest", "bins"), "shingle-sets")
 
     # Equal sets are one class, named by its smallest id.
     classes = signed.where("n > 0 AND id IS NOT NULL").groupBy("digest").agg(F.min("id").alias("class"))
@@ -220,7 +235,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     meetings = materialize(meetings, "anchors")
     guests = meetings.select("anchor", "id", "n").unionByName(
         meetings.select("anchor", F.col("anchor").alias("id"), F.col("anchor_n").alias("n")).distinct())
-    blocks = (meetings.groupBy("anchor").agg(F.sum("n").alias("total"))
+    blocks = (meetings.groupBy("anchor").agg(F.sum(F.greatest("n", F.lit(BINS))).alias("total"))
               .select("anchor", F.ceil((F.col("total") + 1) / block_shingles).cast("int").alias("blocks")))
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     placed = (guests.join(blocks, "anchor").withColumn("own", own)
@@ -228,6 +243,27 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
               .select("id", F.struct("anchor", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
                       .alias("place")))
 
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, ids, sizes, bins = None, [], [], []
+
+        def candidates() -> pa.RecordBatch:
+            kept = can_link(np.array(sizes), np.frombuffer(b"".join(bins), np.uint8).reshape(-1, BINS), percent) if len(ids) > 1 else []
+            found = sorted({i for i, stays in zip(ids, kept) if stays})
+            at = pa.StructArray.from_arrays([pa.array([v] * len(found), t) for v, t in zip(
+                place or (0, 0, 0), (pa.int64(), pa.int32(), pa.int32()))], names=["anchor", "x", "y"])
+            return pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), at], names=["id", "place"])
+
+        for batch in batches:
+            places = zip(*(batch.column("place").field(k).to_pylist() for k in range(3)))
+            for at, *row in zip(places, *(batch.column(c).to_pylist() for c in ("id", "n", "bins"))):
+                if at != place:
+                    if len(ids) > 1:
+                        yield candidates()
+                    place, ids, sizes, bins = at, [], [], []
+                for values, value in zip((ids, sizes, bins), row):
+                    values.append(value)
+        yield candidates()
+
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place, ids, sets = None, [], []
 
@@ -247,7 +283,10 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
                 sets.append(own_set)
         yield links()
 
-    links = (texts.where("id IS NOT NULL").join(placed, "id")
+    histograms = signed.where("id IS NOT NULL").select("id", "n", "bins")
+    near = (placed.join(histograms, "id").repartition("place").sortWithinPartitions("place", "id")
+            .mapInArrow(sift, "id long, place struct<anchor:long,x:int,y:int>"))
+    links = (texts.where("id IS NOT NULL").join(near, "id")
              .repartition("place").sortWithinPartitions("place", "id").mapInArrow(link, "a long, b long"))
     groups = connected_groups(links)
     roots = (classes.join(groups, F.col("class") == F.col("id"), "left")
