@@ -2,13 +2,15 @@
 
 import itertools
 import random
+import re
 from collections import defaultdict
 
 import pytest
 
 from vitrine.operators.components import connected_groups
 from vitrine.plans.accounts import account_holders
-from vitrine.plans.recommendations import most_related, recommended
+from vitrine.plans import recommendations
+from vitrine.plans.recommendations import bought_items, item_pairs, most_related, recommended
 
 
 def _union_find(accounts):
@@ -103,3 +105,11 @@ def test_recommendations_name_the_purchase_behind_them(spark, orders):
         want |= {(buyer, rank, item, because) for rank, (_, item, because) in enumerate(ranked, 1)}
     got = recommended(spark.createDataFrame(orders, "buyer_id long, item_id long")).collect()
     assert {(r.buyer_id, r["rank"], r.item_id, r.because_item_id) for r in got} == want and len(got) == len(want)
+
+
+def test_pairs_are_counted_in_as_many_tasks_as_they_need(spark, monkeypatch):
+    purchases = spark.range(400).selectExpr("id % 10 AS buyer_id", "id DIV 10 AS item_id")  # 10 buyers of the same 40 items
+    monkeypatch.setattr(recommendations, "ROWS_PER_TASK", 1000)
+    pairs = item_pairs(bought_items(purchases))
+    assert re.search(r"RepartitionByExpression \[a#\d+L?\], 8", pairs._jdf.queryExecution().optimizedPlan().toString())
+    assert pairs.count() == 780 and pairs.where("shared_buyers = 10 AND similarity = 1 AND a < b").count() == 780

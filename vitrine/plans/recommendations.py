@@ -1,11 +1,13 @@
 """Items that the same customers buy, and what to recommend because of them.
 
-Two items are compared through the buyers they share.  Counting these takes
-one row per buyer and pair of items, summed before it is shuffled.  A buyer of
-very many items would put all of their pairs into one task, so the items of
-such a buyer are dealt into blocks, and each pair of blocks is a task's work of
-its own.  Items with fewer buyers than a pair must share cannot be related and
-are left out before any pair is made.
+Two items are compared through the buyers they share.  Every item of a buyer
+goes out once, with the list of those that it forms pairs with, and the pairs
+are counted where these lists arrive.  A pair belongs to the item with fewer
+buyers, so that an item that everybody buys gathers next to nothing.  A buyer of
+very many items would make very long lists, so the items of such a buyer are
+dealt into blocks, and each pair of blocks is work of its own.  Items with fewer
+buyers than a pair must share cannot be related and are left out before any
+pair is made.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from vitrine.sources.tables import Tables
 
 BLOCK = 500  # about so many items of one buyer stay together
+ROWS_PER_TASK = 1_000_000  # of those that lists unfold into
 
 
 def bought_items(purchases: DataFrame) -> DataFrame:
@@ -24,6 +27,12 @@ def bought_items(purchases: DataFrame) -> DataFrame:
             .select("buyer_id", "item_id").distinct())
 
 
+def _tasks(bought: DataFrame, rows: Column) -> int:
+    """Tasks for work that makes ``rows`` rows for a buyer of ``n`` items."""
+    total = bought.groupBy("buyer_id").agg(F.count("*").alias("n")).agg(F.sum(rows)).first()[0]
+    return int(total or 0) // ROWS_PER_TASK + 1
+
+
 def item_pairs(bought: DataFrame, min_shared: int = 2, block: int = BLOCK) -> DataFrame:
     """``a`` < ``b``, the buyers of both and their ``similarity``, for every related pair.
 
@@ -41,22 +50,28 @@ def item_pairs(bought: DataFrame, min_shared: int = 2, block: int = BLOCK) -> Da
         F.least(other, F.col("own")).alias("low"), F.greatest(other, F.col("own")).alias("high")))
     dealt = (bought.join(buyers, "item_id").join(blocks, "buyer_id").withColumn("own", own)
              .select("buyer_id", "item_id", "buyers", F.explode(cells).alias("cell"), "own"))
-    left = dealt.select("buyer_id", "cell", F.col("own").alias("own_a"), F.col("item_id").alias("a"),
-                        F.col("buyers").alias("buyers_a"))
-    right = dealt.select("buyer_id", "cell", F.col("own").alias("own_b"), F.col("item_id").alias("b"),
-                         F.col("buyers").alias("buyers_b"))
-    once = (F.col("a") < F.col("b")) & ((F.col("own_a") != F.col("own_b")) | (F.col("cell.low") == F.col("cell.high")))
+    baskets = dealt.groupBy("buyer_id", "cell").agg(F.sort_array(F.collect_list(F.struct("buyers", "item_id", "own"))).alias("items"))
+    once = (F.col("cell.low") == F.col("cell.high"))
+    later = F.filter("items", lambda other, i: (i > F.col("i")) & (once | (other["own"] != F.col("item.own"))))
+    lists = (baskets.select("cell", "items", F.posexplode("items").alias("i", "item")).withColumn("later", later)
+             .where(F.size("later") > 0)
+             .select(F.col("item.item_id").alias("a"), F.col("item.buyers").alias("buyers_a"),
+                     F.col("later.item_id").alias("b"), F.col("later.buyers").alias("buyers_b")))
     shared = F.col("shared_buyers")
-    return (left.join(right, ["buyer_id", "cell"]).where(once)
+    return (lists.repartition(_tasks(bought, F.col("n") * (F.col("n") - 1) / 2), "a")
+            .select("a", "buyers_a", F.explode(F.arrays_zip("b", "buyers_b")).alias("other"))
+            .select("a", "buyers_a", "other.b", "other.buyers_b")
             .groupBy("a", "b", "buyers_a", "buyers_b").agg(F.count("*").alias("shared_buyers"))
             .where(shared >= min_shared)
-            .select("a", "b", "shared_buyers", (shared / (F.col("buyers_a") + F.col("buyers_b") - shared)).alias("similarity")))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "shared_buyers",
+                    (shared / (F.col("buyers_a") + F.col("buyers_b") - shared)).alias("similarity")))
 
 
 def related_to_each(pairs: DataFrame) -> DataFrame:
     """Every related pair seen from both of its items."""
-    return pairs.select(F.col("a").alias("item_id"), F.col("b").alias("related_item_id"), "shared_buyers", "similarity").unionByName(
-        pairs.select(F.col("b").alias("item_id"), F.col("a").alias("related_item_id"), "shared_buyers", "similarity"))
+    sides = F.array(*[F.struct(F.col(x).alias("item_id"), F.col(y).alias("related_item_id")) for x, y in ("ab", "ba")])
+    return (pairs.select(F.explode(sides).alias("side"), "shared_buyers", "similarity")
+            .select("side.item_id", "side.related_item_id", "shared_buyers", "similarity"))
 
 
 def most_related(purchases: DataFrame, k: int = 10, min_shared: int = 2, block: int = BLOCK) -> DataFrame:
