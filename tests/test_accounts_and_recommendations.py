@@ -113,3 +113,10 @@ def test_pairs_are_counted_in_as_many_tasks_as_they_need(spark, monkeypatch):
     pairs = item_pairs(bought_items(purchases))
     assert re.search(r"RepartitionByExpression \[a#\d+L?\], 8", pairs._jdf.queryExecution().optimizedPlan().toString())
     assert pairs.count() == 780 and pairs.where("shared_buyers = 10 AND similarity = 1 AND a < b").count() == 780
+
+
+def test_candidates_reach_a_buyer_as_lists(spark):
+    purchases = spark.createDataFrame([(1, 1), (1, 2), (2, 1), (2, 2), (2, 3), (3, 1), (3, 3)], "buyer_id long, item_id long")
+    plan = recommended(purchases)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" not in plan and plan.index("Generate explode(arrays_zip") < plan.index("RepartitionByExpression [buyer_id")
+    assert [tuple(r) for r in recommended(purchases).collect()] == [(1, 1, 3, 2 / 3, 1), (3, 1, 2, 2 / 3, 1)]

@@ -19,6 +19,7 @@ from vitrine.sources.tables import Tables
 
 BLOCK = 500  # about so many items of one buyer stay together
 ROWS_PER_TASK = 1_000_000  # of those that lists unfold into
+OWN = 2.0  # above every similarity
 
 
 def bought_items(purchases: DataFrame) -> DataFrame:
@@ -119,7 +120,9 @@ def recommended(purchases: DataFrame, k: int = 10, min_shared: int = 2) -> DataF
 
     A buyer of n items needs no more than the first k + n related items of each:
     at most n of them are bought already, and k others come before all that
-    follow.  The lists are cut into segments, so that only these are joined.
+    follow.  The lists are cut into segments, so that only these are joined, and
+    they reach the buyer as lists.  Each brings along the item that was bought,
+    scored above all others, which marks it as the buyer's own.
     """
     bought = bought_items(purchases)
     needed = bought.groupBy("buyer_id").agg((F.count("*") + k).alias("needed"))
@@ -130,9 +133,19 @@ def recommended(purchases: DataFrame, k: int = 10, min_shared: int = 2) -> DataF
     related = (related_to_each(item_pairs(bought, min_shared)).withColumn("place", F.row_number().over(best_first))
                .select(F.col("item_id").alias("bought_id"), F.col("related_item_id").alias("item_id"), "similarity", "place",
                        _segment(F.col("place")).alias("segment")))
+    lists = (related.groupBy("bought_id", "segment")
+             .agg(F.sort_array(F.collect_list(F.struct("place", "item_id", "similarity"))).alias("list"))
+             .select("bought_id", "segment", F.col("list")[0]["place"].alias("first"), F.col("list.item_id").alias("items"),
+                     F.col("list.similarity").alias("scores")))
+    length = (F.col("needed") - F.col("first") + 1).cast("int")
     because = F.max(F.struct("similarity", (-F.col("bought_id")).alias("id"))).alias("because")
-    candidates = (wanted.join(related, ["bought_id", "segment"]).where(F.col("place") <= F.col("needed"))
-                  .groupBy("buyer_id", "item_id").agg(because).join(bought, ["buyer_id", "item_id"], "left_anti"))
+    candidates = (wanted.join(lists, ["bought_id", "segment"])
+                  .select("buyer_id", "bought_id", F.concat(F.array("bought_id"), F.slice("items", 1, length)).alias("item_id"),
+                          F.concat(F.array(F.lit(OWN)), F.slice("scores", 1, length)).alias("similarity"))
+                  .repartition(_tasks(bought, F.col("n") * (F.col("n") + k + 1)), "buyer_id")
+                  .select("buyer_id", "bought_id", F.explode(F.arrays_zip("item_id", "similarity")).alias("entry"))
+                  .select("buyer_id", "bought_id", "entry.item_id", "entry.similarity")
+                  .groupBy("buyer_id", "item_id").agg(because).where(F.col("because.similarity") < OWN))
     order = Window.partitionBy("buyer_id").orderBy(F.desc("score"), "item_id")
     return (candidates.select("buyer_id", "item_id", F.col("because.similarity").alias("score"),
                               (-F.col("because.id")).alias("because_item_id"))
