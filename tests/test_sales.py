@@ -123,3 +123,14 @@ def test_scorecard_median_matches_pandas(spark, work_dir):
     card = sales.seller_monthly_scorecard(spark, work_dir).first()
     assert card.order_count == 7 and card.shipped_count == 6 and card.cancelled_count == 1
     assert card.median_ship_hours == 3.5 and card.seller_known
+
+
+def test_items_and_orders_are_told_apart_after_the_shuffle(spark, work_dir):
+    rows = [(1, 5, 7, "2020-01-02"), (1, 5, 7, "2020-01-02"), (2, 5, 7, "2020-01-30"), (3, None, 7, "2020-02-01"),
+            (4, 6, None, "2020-02-01"), (5, 8, 7, None)]
+    (spark.createDataFrame(rows, "order_id long, item_id long, seller_id long, day string")
+     .selectExpr("order_id", "item_id", "seller_id", "CAST(day AS timestamp_ntz) AS ordered_at")
+     .write.parquet(f"{work_dir}/purchases.parquet"))
+    got = sales.seller_monthly_distinct_items(spark, work_dir)
+    assert {tuple(r) for r in got.collect()} == {(7, 2020, 1, 1, 2), (7, 2020, 2, 0, 1), (None, 2020, 2, 1, 1), (7, None, None, 1, 1)}
+    assert "Expand" not in got._jdf.queryExecution().optimizedPlan().toString()

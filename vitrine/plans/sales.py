@@ -40,6 +40,8 @@ from vitrine.operators.stats import exact_quantiles
 from vitrine.operators.versions import ITEM_TIE_BREAK, item_snapshot
 from vitrine.sources.tables import Tables
 
+ROWS_PER_TASK = 1_000_000  # of purchases whose repeats one task drops
+
 
 def _status(c: str = "status"):
     """Status as compared by the jobs: trimmed and lower-cased."""
@@ -265,11 +267,23 @@ SELECT seller_id, count(DISTINCT order_id) AS order_count FROM purchases GROUP B
 
 
 def seller_monthly_distinct_items(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct items and distinct orders per seller and calendar month."""
-    p = Tables(spark, folder).purchases
-    return (p.groupBy("seller_id", *year_month("ordered_at"))
-            .agg(F.count_distinct("item_id").alias("distinct_items"),
-                 F.count_distinct("order_id").alias("order_count")))
+    """Distinct items and distinct orders per seller and calendar month.
+
+    Repeats are dropped where equal rows meet, in tasks of a limited number of
+    rows, and not before: nearly every order is a different one, so a task that
+    reads purchases would have to remember all of them.
+    """
+    p = Tables(spark, folder).purchases.select("seller_id", *year_month("ordered_at"), "item_id", "order_id")
+    group = ["seller_id", "year", "month"]
+    tasks = p.count() // ROWS_PER_TASK + 1
+
+    def distinct_values(column: str, out: str) -> DataFrame:
+        values = p.select(*group, column).repartition(tasks, *group, column).distinct()
+        return values.groupBy(*group).agg(F.count(column).alias(out))
+
+    counts = (distinct_values("item_id", "distinct_items")
+              .unionByName(distinct_values("order_id", "order_count"), allowMissingColumns=True))
+    return counts.groupBy(*group).agg(F.max("distinct_items").alias("distinct_items"), F.max("order_count").alias("order_count"))
 
 
 SELLER_MONTHLY_DISTINCT_ITEMS_SQL = """
