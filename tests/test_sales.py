@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from vitrine.operators.versions import item_snapshot
 from vitrine.plans import sales
+from vitrine.plans.sales_facts import wide_sales
 from vitrine.sources import schemas as S
 
 T0 = dt.datetime(2020, 1, 15, 10, 0)
@@ -134,3 +135,16 @@ def test_items_and_orders_are_told_apart_after_the_shuffle(spark, work_dir):
     got = sales.seller_monthly_distinct_items(spark, work_dir)
     assert {tuple(r) for r in got.collect()} == {(7, 2020, 1, 1, 2), (7, 2020, 2, 0, 1), (None, 2020, 2, 1, 1), (7, None, None, 1, 1)}
     assert "Expand" not in got._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_customers_join_orders_before_item_names_do(spark):
+    purchases = spark.sql("SELECT 1L order_id, timestamp_ntz'2020-01-02' ordered_at, 'PAID' status, 7L seller_id, 8L buyer_id, 5L item_id")
+    shoppers = spark.sql("SELECT 7L customer_id, 'SP' state")
+    versions = spark.sql("""SELECT 5L item_id, timestamp_ntz'2020-01-01' updated_at, 'lamp' item_name, 'b' brand, 'd' description,
+                            1 quantity, CAST(2 AS decimal(18,2)) price, 'active' status, timestamp_ntz'2021-01-01' withdrawn_at, 3L category_id""")
+    categories = spark.sql("SELECT 3L category_id, CAST(NULL AS bigint) parent_id, 'light' category_name")
+    table = wide_sales(purchases, shoppers, versions, categories)
+    row = table.first()
+    assert (row.seller_state, row.buyer_state, row.item_name, row.top_category) == ("SP", None, "lamp", "light")
+    plan = table._jdf.queryExecution().analyzed().toString()
+    assert plan.index("Window") < plan.index("Join LeftOuter, (seller_id")

@@ -43,6 +43,7 @@ def wide_sales(purchases: DataFrame, shoppers: DataFrame, item_versions: DataFra
     Every join keeps all orders and meets one row at most, so no order is lost
     or repeated.  Ids that lead nowhere leave nulls behind.  One category may hold
     a third of the orders, so categories go to the orders while they are few.
+    Customers come first, as an order is shorter without its item's name.
     """
     orders = one_row_per_key(purchases, "order_id", ORDER_COLUMNS)
     states = one_row_per_key(shoppers, "customer_id", ["customer_id", "state"])
@@ -53,8 +54,8 @@ def wide_sales(purchases: DataFrame, shoppers: DataFrame, item_versions: DataFra
     def state_of(role: str) -> DataFrame:
         return states.select(F.col("customer_id").alias(f"{role}_id"), F.col("state").alias(f"{role}_state"))
 
-    return (items_as_sold(orders, item_versions)
-            .join(state_of("seller"), "seller_id", "left").join(state_of("buyer"), "buyer_id", "left")
+    placed = orders.join(state_of("seller"), "seller_id", "left").join(state_of("buyer"), "buyer_id", "left")
+    return (items_as_sold(placed, item_versions)
             .join(tops, "category_id", "left")
             .select("order_id", "ordered_at", F.lower(F.trim("status")).alias("order_status"), "seller_id", "seller_state",
                     "buyer_id", "buyer_state", "item_id", "item_name", "category_id", "category_name", "top_category", "price"))
