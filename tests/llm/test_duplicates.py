@@ -78,6 +78,7 @@ def test_divide_skip_counts_like_plain_merging():
         least = draw.randint(1, len(lists))
         counts = {m: sum(m in x for x in lists) for m in range(30)}
         assert dict(divide_skip(lists, least)) == {m: n for m, n in counts.items() if n >= least}
+        assert divide_skip(lists, least, short_list=8) == divide_skip(lists, least)  # with lists that are looked up
 
 
 def _components(sets, percent):

@@ -23,7 +23,6 @@ sets' intersection is at least a given percentage of their union.
 from __future__ import annotations
 
 import hashlib
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,7 +36,7 @@ from vitrine.session import materialize
 COUNTERS = 1 << 18
 BLOCK_SHINGLES = 4_000_000
 BINS = 256  # of a set's histogram, a byte each
-_SKIP_WEIGHT = 0.0085  # cost of a binary probe against a heap step, as DivideSkip's authors measured it
+SHORT_LIST = 500  # up to so many members, merging a list costs less than looking others up in it
 
 
 def required(size: int, percent: int) -> int:
@@ -116,12 +115,12 @@ def can_link(sizes: np.ndarray, bins: np.ndarray, percent: int) -> np.ndarray:
     return kept
 
 
-def divide_skip(lists: list[np.ndarray], least: int) -> list[tuple[int, int]]:
+def divide_skip(lists: list[np.ndarray], least: int, short_list: int = SHORT_LIST) -> list[tuple[int, int]]:
     """Members that occur in at least ``least`` of the sorted lists, with how often they do."""
     lists = sorted(lists, key=len)
     if least > len(lists):
         return []
-    long = min(least - 1, int(least / (_SKIP_WEIGHT * math.log2(max(2, len(lists[-1]))) + 1)))
+    long = min(least - 1, sum(len(x) > short_list for x in lists))
     short, long_lists = lists[:len(lists) - long], lists[len(lists) - long:]
     merged = np.sort(np.concatenate(short), kind="stable")  # which merges runs that are in order
     starts = np.flatnonzero(np.concatenate([[True], merged[1:] != merged[:-1]]))
