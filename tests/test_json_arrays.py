@@ -4,9 +4,10 @@ import json
 import pathlib
 import random
 
+import pyarrow as pa
 import pytest
 
-from vitrine.sources.json_arrays import array_elements, read_json_array_file, split_array
+from vitrine.sources.json_arrays import _block_elements, array_elements, read_json_array_file, split_array
 from vitrine.sources.schemas import LISTING_DOCUMENT
 
 
@@ -60,3 +61,22 @@ def test_documents_survive_failed_fetches_beside_them(spark, work_dir):
     pathlib.Path(work_dir, "a.json").write_text('[null,\n {"id": "A", "title": " é, [x] ", "extra": 1},\n null, {"id": "A"}]')
     got = read_json_array_file(spark, work_dir, LISTING_DOCUMENT).select("id", "title").collect()
     assert sorted(map(tuple, got), key=str) == [("A", " é, [x] "), ("A", None)]
+
+
+def test_elements_leave_a_block_while_it_is_read():
+    # made-up array, of which a task never holds more than one batch and the element that it ends in
+    text = json.dumps([{"id": i, "title": "a, [b"} for i in range(300)])
+    pieces, taken = text.split(","), []
+
+    def batches():
+        for start in range(0, len(pieces), 10):
+            taken.append(start)
+            part = pieces[start:start + 10]
+            yield pa.RecordBatch.from_pydict({"file": ["a"] * len(part), "block": [0] * len(part), "in_string": [0] * len(part),
+                                              "depth": [0] * len(part), "position": [0] * len(part), "value": part})
+
+    got = []
+    for batch in _block_elements(batches()):
+        got += batch.column("text").to_pylist()
+        assert len(got) >= (len(taken) * 10 - 1) // 3
+    assert b",".join(got).decode() == text
