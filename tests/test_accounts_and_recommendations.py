@@ -91,7 +91,8 @@ def test_related_items_do_not_depend_on_blocks(spark, orders, block):
     assert sorted(tuple(r) for r in most_related(table, block=block).collect()) == sorted(want)
 
 
-def test_recommendations_name_the_purchase_behind_them(spark, orders):
+@pytest.mark.parametrize("k", [10, 1])
+def test_recommendations_name_the_purchase_behind_them(spark, orders, k):
     buyers, found = _related(orders, 2)
     want = set()
     for buyer in {b for b, i in orders if b is not None and i is not None}:
@@ -101,9 +102,9 @@ def test_recommendations_name_the_purchase_behind_them(spark, orders):
             for s, other, _ in found[item]:
                 if other not in own:
                     best[other] = min(best.get(other, (1, 0)), (s, item))
-        ranked = sorted((s, item, because) for item, (s, because) in best.items())[:10]
+        ranked = sorted((s, item, because) for item, (s, because) in best.items())[:k]
         want |= {(buyer, rank, item, because) for rank, (_, item, because) in enumerate(ranked, 1)}
-    got = recommended(spark.createDataFrame(orders, "buyer_id long, item_id long")).collect()
+    got = recommended(spark.createDataFrame(orders, "buyer_id long, item_id long"), k).collect()
     assert {(r.buyer_id, r["rank"], r.item_id, r.because_item_id) for r in got} == want and len(got) == len(want)
 
 
@@ -120,3 +121,15 @@ def test_candidates_reach_a_buyer_as_lists(spark):
     plan = recommended(purchases)._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftAnti" not in plan and plan.index("Generate explode(arrays_zip") < plan.index("RepartitionByExpression [buyer_id")
     assert [tuple(r) for r in recommended(purchases).collect()] == [(1, 1, 3, 2 / 3, 1), (3, 1, 2, 2 / 3, 1)]
+
+
+def test_low_scores_stay_behind_before_lists_go_to_the_buyer(spark, orders):
+    plan = recommended(spark.createDataFrame(orders, "buyer_id long, item_id long"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "floor#" in plan[plan.index("RepartitionByExpression [buyer_id"):]
+
+
+def test_repeats_are_dropped_once_for_all_steps(spark):
+    purchases = spark.range(400).selectExpr("id % 10 AS buyer_id", "id DIV 20 AS item_id")
+    bought = bought_items(purchases.union(purchases).union(spark.sql("SELECT NULL, 1L UNION ALL SELECT 1L, NULL")))
+    assert bought.count() == 200
+    assert "Range" not in item_pairs(bought)._jdf.queryExecution().optimizedPlan().toString()

buyer_recommendations: low-scoring candidates stay behind before the shuffle

Symptom: buyer_recommendations held large sorts and hash tables in each task and wrote them to disk when memory was short.
Evidence: With a heap of 800 MB, 2.5 million purchases spilled 1098 MB: 655 where candidates are ranked, 389 where pairs are counted. A task held up to 201 MB, and distinct purchases were worked out again for every step.
Fix: Related items that score below what already fills a buyer's list are left out before lists are sent to the buyer. Lists of pairs carry item ids only, distinct purchases and related items are stored once, and tasks take half as many rows.
Effect: at 1 GB of input CPU 1971 -> 1577 s, shuffle 8.89 -> 6.57 GB, spill 1.71 -> 0.00 GB, read 0.45 -> 0.15 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 1109 -> 807 MB; at 6 GB of input CPU 10162 -> 8162 s, shuffle 57.17 -> 43.38 GB, spill 21.37 -> 0.04 GB, read 2.70 -> 0.90 GB, longest task 72 -> 39 s, peak JVM execution memory of a task 1546 -> 1008 MB.

@@ -15,17 +15,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vitrine.session import materialize
 from vitrine.sources.tables import Tables
 
 BLOCK = 500  # about so many items of one buyer stay together
-ROWS_PER_TASK = 1_000_000  # of those that lists unfold into
+ROWS_PER_TASK = 500_000  # of those that lists unfold into
 OWN = 2.0  # above every similarity
 
 
 def bought_items(purchases: DataFrame) -> DataFrame:
-    """Distinct (buyer_id, item_id), whatever became of the order."""
-    return (purchases.where(F.col("item_id").isNotNull() & F.col("buyer_id").isNotNull())
-            .select("buyer_id", "item_id").distinct())
+    """Distinct (buyer_id, item_id), whatever became of the order.
+
+    Every later step starts from these rows, so they are stored once.  Most are
+    different from all others: repeats are dropped where equal rows meet, in
+    tasks of a limited number of rows, and not while purchases are read.
+    """
+    tasks = purchases.count() // ROWS_PER_TASK + 1
+    return materialize(purchases.where(F.col("item_id").isNotNull() & F.col("buyer_id").isNotNull())
+                       .select("buyer_id", "item_id").repartition(tasks, "buyer_id", "item_id").distinct(), "bought-items")
 
 
 def _tasks(bought: DataFrame, rows: Column) -> int:
@@ -56,14 +63,13 @@ def item_pairs(bought: DataFrame, min_shared: int = 2, block: int = BLOCK) -> Da
     later = F.filter("items", lambda other, i: (i > F.col("i")) & (once | (other["own"] != F.col("item.own"))))
     lists = (baskets.select("cell", "items", F.posexplode("items").alias("i", "item")).withColumn("later", later)
              .where(F.size("later") > 0)
-             .select(F.col("item.item_id").alias("a"), F.col("item.buyers").alias("buyers_a"),
-                     F.col("later.item_id").alias("b"), F.col("later.buyers").alias("buyers_b")))
+             .select(F.col("item.item_id").alias("a"), F.col("item.buyers").alias("buyers_a"), F.col("later.item_id").alias("others")))
     shared = F.col("shared_buyers")
     return (lists.repartition(_tasks(bought, F.col("n") * (F.col("n") - 1) / 2), "a")
-            .select("a", "buyers_a", F.explode(F.arrays_zip("b", "buyers_b")).alias("other"))
-            .select("a", "buyers_a", "other.b", "other.buyers_b")
-            .groupBy("a", "b", "buyers_a", "buyers_b").agg(F.count("*").alias("shared_buyers"))
+            .select("a", "buyers_a", F.explode("others").alias("b"))
+            .groupBy("a", "b", "buyers_a").agg(F.count("*").alias("shared_buyers"))
             .where(shared >= min_shared)
+            .join(buyers.select(F.col("item_id").alias("b"), F.col("buyers").alias("buyers_b")), "b")
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "shared_buyers",
                     (shared / (F.col("buyers_a") + F.col("buyers_b") - shared)).alias("similarity")))
 
@@ -123,23 +129,35 @@ def recommended(purchases: DataFrame, k: int = 10, min_shared: int = 2) -> DataF
     follow.  The lists are cut into segments, so that only these are joined, and
     they reach the buyer as lists.  Each brings along the item that was bought,
     scored above all others, which marks it as the buyer's own.
+
+    Where one list is that long, k items that the buyer lacks score at least as
+    much as its last one.  This is the buyer's ``floor``, and what scores less
+    in any list stays behind.
     """
     bought = bought_items(purchases)
     needed = bought.groupBy("buyer_id").agg((F.count("*") + k).alias("needed"))
-    wanted = bought.join(needed, "buyer_id").select(
-        "buyer_id", F.col("item_id").alias("bought_id"), "needed",
-        F.explode(F.sequence(F.lit(0), _segment(F.col("needed")))).alias("segment"))
     best_first = Window.partitionBy("item_id").orderBy(F.desc("similarity"), "related_item_id")
     related = (related_to_each(item_pairs(bought, min_shared)).withColumn("place", F.row_number().over(best_first))
                .select(F.col("item_id").alias("bought_id"), F.col("related_item_id").alias("item_id"), "similarity", "place",
                        _segment(F.col("place")).alias("segment")))
-    lists = (related.groupBy("bought_id", "segment")
-             .agg(F.sort_array(F.collect_list(F.struct("place", "item_id", "similarity"))).alias("list"))
-             .select("bought_id", "segment", F.col("list")[0]["place"].alias("first"), F.col("list.item_id").alias("items"),
-                     F.col("list.similarity").alias("scores")))
+    lists = materialize(
+        related.groupBy("bought_id", "segment")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "item_id", "similarity"))).alias("list"))
+        .select("bought_id", "segment", F.col("list")[0]["place"].alias("first"), F.col("list.item_id").alias("items"),
+                F.col("list.similarity").alias("scores")), "related-items")
+
+    def listed(buyers: DataFrame) -> DataFrame:
+        """The segments that each of ``buyers`` needs, beside the item that was bought."""
+        segments = F.explode(F.sequence(F.lit(0), _segment(F.col("needed")))).alias("segment")
+        return (bought.withColumnRenamed("item_id", "bought_id").join(buyers, "buyer_id").select("*", segments)
+                .join(lists, ["bought_id", "segment"]))
+
     length = (F.col("needed") - F.col("first") + 1).cast("int")
+    last = F.max(F.get("scores", length - 1))
+    floors = listed(needed).groupBy("buyer_id", "needed").agg(F.coalesce(last, F.lit(0.0)).alias("floor"))
+    length = F.least(length, F.size(F.filter("scores", lambda score: score >= F.col("floor"))))
     because = F.max(F.struct("similarity", (-F.col("bought_id")).alias("id"))).alias("because")
-    candidates = (wanted.join(lists, ["bought_id", "segment"])
+    candidates = (listed(floors)
                   .select("buyer_id", "bought_id", F.concat(F.array("bought_id"), F.slice("items", 1, length)).alias("item_id"),
                           F.concat(F.array(F.lit(OWN)), F.slice("scores", 1, length)).alias("similarity"))
                   .repartition(_tasks(bought, F.col("n") * (F.col("n") + k + 1)), "buyer_id")
