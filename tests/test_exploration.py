@@ -3,8 +3,10 @@
 from decimal import Decimal
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from vitrine.operators import stats
 from vitrine.operators.ordering import ordered_index
 from vitrine.operators.stats import exact_quantiles
 from vitrine.plans import exploration, indicators
@@ -88,14 +90,17 @@ def test_ordered_index_matches_row_number(spark):
         assert list(expected.i) == list(range(1, len(grp) + 1))
 
 
-def test_exact_quantiles_match_numpy(spark):
+@pytest.mark.parametrize("most", [stats.GROUP, 100, 0])  # all groups are small, one is, none is
+def test_exact_quantiles_match_numpy(spark, monkeypatch, most):
+    monkeypatch.setattr(stats, "GROUP", most)
     values = [float(x) for x in np.random.default_rng(7).normal(size=501)]
-    df = spark.createDataFrame([(i % 3, v) for i, v in enumerate(values)], "g int, v double")
+    df = spark.createDataFrame([(i % 3, v) for i, v in enumerate(values)] + [(3, float(i)) for i in range(100)], "g int, v double")
     got = {(r.g, r.p): r.quantile for r in exact_quantiles(df, "v", [0.25, 0.5, 0.9], groups=["g"]).collect()}
     for g in range(3):
         arr = np.array(values[g::3])
         for p in (0.25, 0.5, 0.9):
             assert abs(got[(g, p)] - np.quantile(arr, p)) < 1e-12
+    assert len(got) == 12 and got[(3, 0.5)] == 49.5
 
 
 def test_exact_quantiles_leave_null_groups_out(spark):

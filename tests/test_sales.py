@@ -126,6 +126,17 @@ def test_scorecard_median_matches_pandas(spark, work_dir):
     assert card.median_ship_hours == 3.5 and card.seller_known
 
 
+def test_scorecard_reads_repeated_and_incomplete_orders_once(spark, work_dir):
+    day = dt.datetime(2020, 3, 1)
+    rows = [(1, 1, 5, 7, day, day + dt.timedelta(hours=2), "paid", None)] * 2
+    rows += [(2, 1, None, 7, day, None, None, day), (3, 1, 5, None, day, day, "paid", None), (None, 1, 5, 7, day, day, "paid", None)]
+    spark.createDataFrame(rows, S.PURCHASES).write.parquet(f"{work_dir}/purchases.parquet")
+    shoppers(spark, [(8, "Ana", None)]).write.parquet(f"{work_dir}/shoppers.parquet")
+    card = sales.seller_monthly_scorecard(spark, work_dir)
+    assert {tuple(r) for r in card.collect()} == {(7, 2020, 3, 2, 1, 1, 1, 0.5, 2.0, False), (None, 2020, 3, 1, 1, 0, 1, 0.0, None, False)}
+    assert "shipped_at" not in card._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_items_and_orders_are_told_apart_after_the_shuffle(spark, work_dir):
     rows = [(1, 5, 7, "2020-01-02"), (1, 5, 7, "2020-01-02"), (2, 5, 7, "2020-01-30"), (3, None, 7, "2020-02-01"),
             (4, 6, None, "2020-02-01"), (5, 8, 7, None)]

seller_monthly_scorecard: orders are stored once, small groups' medians need one shuffle

Symptom: seller_monthly_scorecard shuffled many times what it reads.
Evidence: 602 MB were shuffled for 2.5 million purchases. The distinct orders were worked out twice, and exact quantiles moved every value several times to number it, although most seller months have few orders.
Fix: Distinct orders are stored once with only the columns that counts and medians need. Exact quantiles sort groups of up to 100,000 values in one window; larger groups are still numbered across tasks. Only the list of large groups is broadcast, one row per 100,000 values at most.
Effect: at 1 GB of input CPU 1277 -> 732 s, shuffle 6.07 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 0.62 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 570 -> 518 MB; at 6 GB of input CPU 5375 -> 3060 s, shuffle 38.87 -> 17.51 GB, spill 0.11 -> 0.00 GB, read 7.38 -> 3.71 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 973 -> 772 MB; with hot keys, at 1 GB of input CPU 1165 -> 682 s, shuffle 5.64 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 0.61 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 570 -> 484 MB.

@@ -4,18 +4,22 @@
   ``regr_*`` aggregates only see rows where both columns are present, and a
   zero variance gives null instead of an error or NaN.
 * Exact quantiles with linear interpolation (position ``(n - 1) * p`` of the
-  ascending values, counted from 0).  Spark's exact ``percentile`` aggregate
-  keeps every distinct value of a group in one task; here equal values are
-  counted first, so that a value which half of the rows have is one row, and the
-  distributed ordered index tells which positions each value takes up.
+  ascending values, counted from 0).  The values of a group are numbered in one
+  task while they are few.  Spark's exact ``percentile`` aggregate does so with
+  groups of any size; here the equal values of a large group are counted first,
+  so that a value which half of the rows have is one row, and the distributed
+  ordered index tells which positions each value takes up.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.operators.ordering import ordered_index
+from vitrine.session import materialize
+
+GROUP = 100_000  # values that one task may number
 
 
 def pearson(y: Column | str, x: Column | str) -> Column:
@@ -45,11 +49,16 @@ def exact_quantiles(df: DataFrame, value: str, probabilities: list[float],
     so rows whose group columns are null are left out; filter or fill them
     first when they form a group of their own.
     """
-    groups = list(groups)
-    vals = (df.select(*groups, F.col(value).cast("double").alias("_v")).dropna("any", subset=["_v", *groups])
-            .withColumn("_all", F.lit(1)).groupBy("_all", *groups, "_v").agg(F.count("*").alias("_copies")))
-    placed = ordered_index(vals, [F.col("_v").asc()], groups=["_all", *groups], name="_at", weight="_copies")
-    sizes = placed.groupBy("_all", *groups).agg(F.sum("_copies").alias("_n"))
+    keys = ["_all", *groups]
+    vals = materialize(df.select(F.lit(1).alias("_all"), *groups, F.col(value).cast("double").alias("_v"))
+                       .dropna("any", subset=["_v", *groups]), "quantile-values")
+    # one row for every GROUP values at most, so the list of large groups is short at any size
+    large = F.broadcast(materialize(
+        vals.groupBy(*keys).agg(F.count("*").alias("_n")).where(F.col("_n") > GROUP).select(*keys), "large-groups"))
+
+    counted = vals.join(large, keys, "left_semi").groupBy(*keys, "_v").agg(F.count("*").alias("_copies"))
+    placed = ordered_index(counted, [F.col("_v").asc()], groups=keys, name="_at", weight="_copies")
+    many = placed.join(placed.groupBy(*keys).agg(F.sum("_copies").alias("_n")), keys)
 
     def around(p: float) -> Column:
         place = (F.col("_n") - 1) * F.lit(float(p))
@@ -62,8 +71,19 @@ def exact_quantiles(df: DataFrame, value: str, probabilities: list[float],
     wanted = F.filter(F.array(*[around(p) for p in probabilities]),
                       lambda q: held(F.floor(q["place"])) | held(F.ceil(q["place"])))
     below, share = held(F.floor("q.place")), F.col("q.place") - F.floor("q.place")
-    found = placed.join(sizes, ["_all", *groups]).select("*", F.explode(wanted).alias("q")).select(
-        *groups, "q.p", share.alias("_share"), F.when(below, F.col("_v")).alias("_low"),
+    found = many.select("*", F.explode(wanted).alias("q")).select(
+        *keys, "q.p", share.alias("_share"), F.when(below, F.col("_v")).alias("_low"),
         F.when(held(F.ceil("q.place")), F.col("_v")).alias("_high"))
     low, high = F.max("_low"), F.max("_high")
-    return found.groupBy(*groups, "p").agg((low + (high - low) * F.max("_share")).alias("quantile"))
+    of_many = found.groupBy(*keys, "p").agg((low + (high - low) * F.max("_share")).alias("quantile")).select(*groups, "p", "quantile")
+
+    # in a small group, every value knows its place and the next value from one sort
+    ascending = Window.partitionBy(*keys).orderBy("_v")
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    few = vals.join(large, keys, "left_anti").select(
+        "*", (F.row_number().over(ascending) - 1).alias("_at"), F.lead("_v").over(ascending).alias("_next"), F.count("*").over(whole).alias("_n"))
+    at = F.filter(F.array(*[around(p) for p in probabilities]), lambda q: F.floor(q["place"]) == F.col("_at"))
+    above = F.when(share > 0, F.col("_next")).otherwise(F.col("_v"))
+    of_few = few.select("*", F.explode(at).alias("q")).select(
+        *groups, "q.p", (F.col("_v") + (above - F.col("_v")) * share).alias("quantile"))
+    return of_few.unionByName(of_many)

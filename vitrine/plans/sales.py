@@ -38,6 +38,7 @@ from vitrine.operators.dedup import distinct_rows, one_row_per_key
 from vitrine.operators.ordering import ordered_index
 from vitrine.operators.stats import exact_quantiles
 from vitrine.operators.versions import ITEM_TIE_BREAK, item_snapshot
+from vitrine.session import materialize
 from vitrine.sources.tables import Tables
 
 ROWS_PER_TASK = 1_000_000  # of purchases whose repeats one task drops
@@ -516,7 +517,8 @@ def seller_monthly_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly seller scorecard: volume, reach, fulfilment and cancellations.
 
     Purchases are reduced to one row per order first (rows sharing an order
-    id are copies), so the monthly counts are plain counts.  The median
+    id are copies), so the monthly counts are plain counts.  Counts and medians
+    both start from these rows, which are stored once with only what they need.  The median
     shipping time is exact and interpolated, computed with the distributed
     quantile operator: a very busy seller's month is not gathered into one
     task.
@@ -524,17 +526,17 @@ def seller_monthly_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     orders = one_row_per_key(t.purchases, "order_id", ["order_id", "buyer_id", "seller_id", "ordered_at",
                                                          "shipped_at", "status", "cancelled_at"])
-    orders = orders.select("*", *year_month("ordered_at"))
     cancelled = F.coalesce(_status() == "cancelled", F.lit(False)) | F.col("cancelled_at").isNotNull()
+    hours = F.timestamp_diff("MICROSECOND", F.col("ordered_at"), F.col("shipped_at")) / F.lit(3600e6)
+    orders = materialize(orders.select("seller_id", *year_month("ordered_at"), "buyer_id", cancelled.alias("cancelled"),
+                                       F.col("shipped_at").isNotNull().alias("shipped"), hours.alias("hours")), "seller-orders")
     keys = ["seller_id", "year", "month"]
     per_month = (orders.groupBy(*keys)
                  .agg(F.count(F.lit(1)).alias("order_count"),
                       F.count_distinct("buyer_id").alias("buyer_count"),
-                      F.count_if(cancelled).alias("cancelled_count"),
-                      F.count_if(F.col("shipped_at").isNotNull()).alias("shipped_count")))
-    hours = F.timestamp_diff("MICROSECOND", F.col("ordered_at"), F.col("shipped_at")) / F.lit(3600e6)
-    shipped = orders.where(F.col("shipped_at").isNotNull()).select(*keys, hours.alias("hours"))
-    medians = exact_quantiles(shipped, "hours", [0.5], groups=keys).select(
+                      F.count_if("cancelled").alias("cancelled_count"),
+                      F.count_if("shipped").alias("shipped_count")))
+    medians = exact_quantiles(orders.where("shipped"), "hours", [0.5], groups=keys).select(
         *keys, F.col("quantile").alias("median_ship_hours"))
     known = one_row_per_key(t.shoppers, "customer_id", ["customer_id"]).select(
         F.col("customer_id").alias("seller_id"), F.lit(True).alias("seller_known"))
