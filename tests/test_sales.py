@@ -4,8 +4,10 @@ import datetime as dt
 from decimal import Decimal
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
+from vitrine.operators import asof
 from vitrine.operators.versions import item_snapshot
 from vitrine.plans import sales
 from vitrine.plans.sales_facts import wide_sales
@@ -82,7 +84,9 @@ def test_snapshot_does_not_depend_on_row_order(spark):
     assert a == b
 
 
-def test_asof_price_matches_brute_force(spark):
+@pytest.mark.parametrize("most", [asof.ROWS_PER_KEY, 39, 0])  # no item is hot, two are, all are
+def test_asof_price_matches_brute_force(spark, monkeypatch, most):
+    monkeypatch.setattr(asof, "ROWS_PER_KEY", most)
     vt = [(1, "10.00", 1, dt.datetime(2020, 1, 1)), (1, "12.00", 1, dt.datetime(2020, 1, 5, 12)),
           (1, "11.00", 1, dt.datetime(2020, 1, 5, 12), "z"), (1, "15.00", 1, dt.datetime(2020, 2, 1)),
           (2, "3.00", 1, dt.datetime(2020, 1, 10))]
@@ -90,9 +94,11 @@ def test_asof_price_matches_brute_force(spark):
     from vitrine.operators.asof import asof_lookup
     from vitrine.operators.versions import ITEM_TIE_BREAK
     log = versions(spark, vt)
-    events = spark.createDataFrame(ot, "order_id long, item_id long, ordered_at timestamp_ntz")
+    incomplete = [(200, None, T0), (201, 1, None), (202, None, None)]
+    events = spark.createDataFrame(ot + incomplete, "order_id long, item_id long, ordered_at timestamp_ntz")
     got = {r.order_id: r.v for r in asof_lookup(events, log, "item_id", "ordered_at", "updated_at",
                                                 list(ITEM_TIE_BREAK), "v").collect()}
+    assert len(got) == 122 and got[200] is got[201] is got[202] is None
     vpd = pd.DataFrame([(r[0], r[4] if len(r) > 4 else "item", r[3], Decimal(r[1])) for r in vt],
                        columns=["item", "name", "t", "price"])
     for order_id, item_id, at in ot:

sales_fact_table: most items' orders find their version in one shuffle

Symptom: sales_fact_table shuffled far more than it reads.
Evidence: 653 MB were written to shuffles and 939 MB read for 2.5 million purchases. To find the version in force, every item was cut into days, and a version was carried to each day with orders. The distinct orders were worked out three times.
Fix: Orders and versions of an item are put in one order by time. Only items with more than 100,000 orders or versions are still cut into days, and only their short list is broadcast. Distinct orders are stored once.
Effect: at 1 GB of input CPU 1170 -> 966 s, shuffle 7.43 -> 5.19 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 1.55 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 4403 -> 3501 s, shuffle 45.41 -> 32.22 GB, spill 0.35 -> 0.30 GB, read 9.27 -> 9.46 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 1109 -> 908 MB; with hot keys, at 1 GB of input CPU 978 -> 881 s, shuffle 7.20 -> 5.03 GB, spill 0.21 -> 0.21 GB, read 1.48 -> 1.51 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 806 -> 806 MB.

@@ -2,7 +2,9 @@
 
 Spark has no as-of join, and an equi-join on the key with a time condition
 compares every event of a key with every version of it, which explodes on a
-hot key.  Instead events and versions are cut into day buckets per key:
+hot key.  Instead events and versions of a key are put in one order by time,
+and each event takes the last version before it.  A key with very many rows is
+cut into day buckets first:
 
 1. versions are reduced to one winner per (key, time) and per (key, day),
    both with partial aggregation;
@@ -22,6 +24,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.session import materialize
+
+ROWS_PER_KEY = 100_000  # events or versions that one task may put in order
+
 
 def asof_lookup(events: DataFrame, versions: DataFrame, key: str, event_time: str,
                 version_time: str, version_fields: list[str],
@@ -42,17 +48,39 @@ def asof_lookup(events: DataFrame, versions: DataFrame, key: str, event_time: st
     per_time = (vers.groupBy(key, version_time).agg(F.max(vstruct).alias("_v"))
                 .select(key, F.to_date(F.col(version_time)).alias("_day"),
                         F.col(version_time).alias("_t"), "_v"))
-    per_day = per_time.groupBy(key, "_day").agg(F.max("_v").alias("_dv"))
 
     ev_cols = events.columns
+    events = materialize(events, "asof-events")
     ev = events.select(F.col(key).alias("_k"), F.to_date(F.col(event_time)).alias("_day"),
                        F.col(event_time).alias("_t"), F.struct(*[F.col(c) for c in ev_cols]).alias("_e"))
     valid = F.col("_k").isNotNull() & F.col("_t").isNotNull()
     unmatched = ev.where(~valid)
     ev = ev.where(valid)
+    null_e = F.lit(None).cast(ev.schema["_e"].dataType)
+    null_v = F.lit(None).cast(per_time.schema["_v"].dataType)
+
+    # one row for every ROWS_PER_KEY events or versions at most, so the list of hot keys is short at any size
+    many = F.count("*") > ROWS_PER_KEY
+    hot = F.broadcast(materialize(ev.groupBy("_k").agg(many.alias("_many")).where("_many").select("_k").unionByName(
+        vers.groupBy(F.col(key).alias("_k")).agg(many.alias("_many")).where("_many").select("_k")).distinct(), "hot-keys"))
+    versions_of = per_time.withColumnRenamed(key, "_k")
+
+    def in_order(ev: DataFrame, per_time: DataFrame) -> DataFrame:
+        return (ev.select("_k", "_day", "_t", F.lit(2).alias("_kind"), "_e", null_v.alias("_v"))
+                .unionByName(per_time.select("_k", "_day", "_t", F.lit(1).alias("_kind"), null_e.alias("_e"), "_v")))
+
+    def in_force(rows: DataFrame, *bucket: str) -> DataFrame:
+        upto = (Window.partitionBy(*bucket).orderBy(F.col("_t").asc_nulls_first(), "_kind")
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        return rows.withColumn(out, F.last("_v", ignorenulls=True).over(upto)).where(F.col("_kind") == 2).select("_e", out)
+
+    usual = in_force(in_order(ev.join(hot, "_k", "left_anti"), versions_of.join(hot, "_k", "left_anti")), "_k")
+
+    ev, per_time = ev.join(hot, "_k", "left_semi"), versions_of.join(hot, "_k", "left_semi")
+    per_day = per_time.groupBy("_k", "_day").agg(F.max("_v").alias("_dv"))
     event_days = ev.select("_k", "_day").distinct()
 
-    days = (per_day.select(F.col(key).alias("_k"), "_day", "_dv")
+    days = (per_day
             .unionByName(event_days.withColumn("_dv", F.lit(None).cast(per_day.schema["_dv"].dataType))))
     earlier = Window.partitionBy("_k").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     carried = (days.groupBy("_k", "_day").agg(F.max("_dv").alias("_dv"))
@@ -60,19 +88,10 @@ def asof_lookup(events: DataFrame, versions: DataFrame, key: str, event_time: st
                .join(event_days, ["_k", "_day"], "left_semi")
                .where(F.col("_carry").isNotNull()))
 
-    null_e = F.lit(None).cast(ev.schema["_e"].dataType)
-    null_v = F.lit(None).cast(per_time.schema["_v"].dataType)
-    rows = (ev.select("_k", "_day", "_t", F.lit(2).alias("_kind"), "_e", null_v.alias("_v"))
-            .unionByName(per_time.select(F.col(key).alias("_k"), "_day", "_t", F.lit(1).alias("_kind"),
-                                         null_e.alias("_e"), "_v"))
-            .unionByName(carried.select("_k", "_day", F.lit(None).cast("timestamp_ntz").alias("_t"),
-                                        F.lit(0).alias("_kind"), null_e.alias("_e"),
-                                        F.col("_carry").alias("_v"))))
-    upto = (Window.partitionBy("_k", "_day")
-            .orderBy(F.col("_t").asc_nulls_first(), "_kind")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    in_force = F.last("_v", ignorenulls=True).over(upto)
-    resolved = (rows.withColumn(out, in_force).where(F.col("_kind") == 2).select("_e", out)
+    rows = in_order(ev, per_time).unionByName(
+        carried.select("_k", "_day", F.lit(None).cast("timestamp_ntz").alias("_t"), F.lit(0).alias("_kind"),
+                       null_e.alias("_e"), F.col("_carry").alias("_v")))
+    resolved = (usual.unionByName(in_force(rows, "_k", "_day"))
                 .unionByName(unmatched.select("_e", null_v.alias(out))))
     return resolved.select(*[F.col(f"_e.{c}").alias(c) for c in ev_cols], F.col(out))
 
